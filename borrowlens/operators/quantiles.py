@@ -147,29 +147,31 @@ def _sketch_pass(vals: DataFrame, targets: list[_Target]) -> None:
 
 
 def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
-    """Count each band's distinct values exactly and read off the wanted rank.
+    """Count each band's distinct values exactly and read off the wanted ranks.
 
-    Returns the targets whose band turned out not to hold the rank.
+    Targets on the same column and band share one set of counts. Returns the
+    targets whose band turned out not to hold their rank.
     """
+    bands: dict[tuple, int] = {}
+    for t in targets:
+        bands.setdefault((t.column, t.lo, t.hi), len(bands))
     parts = []
-    for i, t in enumerate(targets):
-        v = F.col(t.column)
-        below = (v < F.lit(t.lo)) if t.lo is not None else F.lit(False)
-        keep = v.isNotNull() & (below | _in_band(v, t))
-        parts.append(
-            F.when(keep, F.struct(F.lit(i).alias("t"), F.when(~below, v).alias("v")))
-        )
+    for (column, lo, hi), i in bands.items():
+        v = F.col(column)
+        probe = _Target(column, 0, lo, hi)
+        below = (v < F.lit(lo)) if lo is not None else F.lit(False)
+        keep = v.isNotNull() & (below | _in_band(v, probe))
+        parts.append(F.when(keep, F.struct(F.lit(i).alias("t"), F.when(~below, v).alias("v"))))
     pairs = vals.select(F.explode(F.array(*parts)).alias("p")).filter(F.col("p").isNotNull())
     counts = pairs.groupBy(F.col("p.t").alias("t"), F.col("p.v").alias("v")).agg(F.count(F.lit(1)).alias("n"))
-    by_target: dict[int, list] = {}
+    by_band: dict[int, list] = {}
     for r in counts.collect():
-        by_target.setdefault(r["t"], []).append((r["v"], r["n"]))
+        by_band.setdefault(r["t"], []).append((r["v"], r["n"]))
     failed = []
-    for i, t in enumerate(targets):
-        rows = by_target.get(i, [])
+    for t in targets:
+        rows = by_band.get(bands[(t.column, t.lo, t.hi)], [])
         below = sum(n for v, n in rows if v is None)
-        seen = below
-        found = None
+        seen, found = below, None
         for v, n in sorted((v, n) for v, n in rows if v is not None):
             seen += n
             if seen >= t.k:
@@ -182,19 +184,26 @@ def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
     return failed
 
 
-def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, int]]) -> list[float | None]:
+def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, int]], sizes: dict[str, int] | None = None) -> list[float | None]:
     """Value at 1-based rank k of each (column, k) over the column's non-NULL values.
 
-    ``vals`` holds double columns with NaN already removed. k outside 1..n gives None.
+    ``vals`` holds double columns with NaN already removed; ``sizes`` may give each
+    column's value count when it is already known. k outside 1..n gives None.
     """
     targets = [_Target(c, k) for c, k in wanted]
     pending = [t for t in targets if t.k >= 1]
-    if pending:
+    if pending and sizes is None:
         # First pass: the band is the whole column.
         _sketch_pass(vals, pending)
+    elif pending:
         for t in pending:
-            if t.k > t.size:
-                t.done = True
+            t.size = sizes[t.column]
+        large = [t for t in pending if t.size > RESOLVE_ROWS and t.k <= t.size]
+        if large:
+            _sketch_pass(vals, large)
+    for t in pending:
+        if t.k > t.size:
+            t.done = True
     pending = [t for t in pending if not t.done]
     passes = 0
     while pending:
@@ -238,7 +247,7 @@ def exact_quantile_values(df: DataFrame, cols, probs=(0.25, 0.75)) -> dict[str,
         for p in probs:
             slots.append((c, p))
             wanted.append((c, rank_for(p, n) if n else 0))
-    values = exact_rank_values(vals, wanted)
+    values = exact_rank_values(vals, wanted, {c: counts[c] for c in cols})
     out = {c: (counts[c], []) for c in cols}
     for (c, _p), v in zip(slots, values):
         out[c][1].append(v)

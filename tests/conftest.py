@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import os
 import tempfile
@@ -89,3 +91,11 @@ def assert_same_rows(spark_df, con, sql: str, numeric_text_columns=()):
     assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
     diff = [(a, b) for a, b in zip(got, want) if a != b]
     assert not diff, f"{len(diff)} rows differ, e.g. {diff[:3]}"
+
+
+def physical_plan(df) -> str:
+    """The formatted physical plan text of a DataFrame."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
