@@ -38,17 +38,37 @@ def is_json_object(value) -> Column:
     return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
 
 
-def decoded_fields(value, fields=spec.MESSAGE_FIELDS) -> list[Column]:
+def _number_literal(text: Column, wire: str) -> Column:
+    """The literal text of a bare JSON number under key ``wire``, or NULL.
+
+    Spark's JSON reader re-renders numbers (42.50 becomes 42.5); the key is matched
+    unescaped, so a key spelled inside a string value does not count.
+    """
+    pattern = r'(?<!\\)"' + wire + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
+def decoded_fields(value, fields=spec.MESSAGE_FIELDS, number_literals: bool = True) -> list[Column]:
     """Text fields of a message value, one column per field, named in lower case.
 
     Field names match exactly and case-sensitively. A JSON string gives its text, a
-    JSON number its text, JSON null or an absent field NULL; unknown fields are
+    JSON number its literal text, JSON null or an absent field NULL; unknown fields are
     ignored. A payload that is not one JSON object gives NULL in every field.
+    Without ``number_literals`` a bare number comes as Spark renders it, which casts
+    to the same value and spares a scan of the payload per field.
     """
     raw = _col(value)
-    parsed = F.from_json(raw.cast("string"), message_schema(fields))
+    text = raw.cast("string")
+    parsed = F.from_json(text, message_schema(fields))
     ok = is_json_object(raw)
-    return [F.when(ok, parsed.getField(spec.WIRE_NAMES[f])).alias(f) for f in fields]
+    out = []
+    for f in fields:
+        wire = spec.WIRE_NAMES[f]
+        field = parsed.getField(wire)
+        if number_literals:
+            field = F.when(field.isNotNull(), F.coalesce(_number_literal(text, wire), field))
+        out.append(F.when(ok, field).alias(f))
+    return out
 
 
 def message_json(fields=spec.MESSAGE_FIELDS) -> Column:

@@ -28,8 +28,10 @@ from borrowlens import spec
 GRID = [i / 100 for i in range(101)]
 GRID_ACCURACY = 10_000
 GRID_ERROR = 1.0 / GRID_ACCURACY
-# A band with at most this many rows is resolved by exact counting.
+# A band with at most this many rows, or a column with at most this many distinct
+# values, is resolved by exact counting of its distinct values.
 RESOLVE_ROWS = 20_000
+RESOLVE_DISTINCT = 20_000
 MAX_PASSES = 12
 
 
@@ -184,11 +186,18 @@ def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
     return failed
 
 
-def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, int]], sizes: dict[str, int] | None = None) -> list[float | None]:
+def exact_rank_values(
+    vals: DataFrame,
+    wanted: list[tuple[str, int]],
+    sizes: dict[str, int] | None = None,
+    distinct: dict[str, int] | None = None,
+) -> list[float | None]:
     """Value at 1-based rank k of each (column, k) over the column's non-NULL values.
 
     ``vals`` holds double columns with NaN already removed; ``sizes`` may give each
-    column's value count when it is already known. k outside 1..n gives None.
+    column's value count and ``distinct`` an estimate of its distinct values when
+    already known. A column with few distinct values is resolved at once, whatever
+    its row count. k outside 1..n gives None.
     """
     targets = [_Target(c, k) for c, k in wanted]
     pending = [t for t in targets if t.k >= 1]
@@ -196,9 +205,10 @@ def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, int]], sizes: dic
         # First pass: the band is the whole column.
         _sketch_pass(vals, pending)
     elif pending:
+        few = {c for c, d in (distinct or {}).items() if d <= RESOLVE_DISTINCT}
         for t in pending:
             t.size = sizes[t.column]
-        large = [t for t in pending if t.size > RESOLVE_ROWS and t.k <= t.size]
+        large = [t for t in pending if t.size > RESOLVE_ROWS and t.k <= t.size and t.column not in few]
         if large:
             _sketch_pass(vals, large)
     for t in pending:
@@ -210,8 +220,8 @@ def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, int]], sizes: dic
         passes += 1
         if passes > MAX_PASSES:
             raise RuntimeError("exact quantile search did not converge")
-        small = [t for t in pending if t.size <= RESOLVE_ROWS]
-        large = [t for t in pending if t.size > RESOLVE_ROWS]
+        small = [t for t in pending if t.size <= RESOLVE_ROWS or t.grid is None]
+        large = [t for t in pending if t.size > RESOLVE_ROWS and t.grid is not None]
         missed = _resolve_pass(vals, small) if small else []
         for t in missed:
             # The band did not hold the rank after all: start again from the whole column.
@@ -240,14 +250,20 @@ def rank_for(p: float, n: int) -> int:
 def exact_quantile_values(df: DataFrame, cols, probs=(0.25, 0.75)) -> dict[str, tuple[int, list]]:
     """{column: (n, [value at each p])} with exact discrete quantiles."""
     vals = df.select([clean_double(c).alias(c) for c in cols])
-    counts = vals.agg(*[F.count(c).alias(c) for c in cols]).collect()[0]
+    stats = vals.agg(
+        *[F.count(c).alias(c) for c in cols],
+        *[F.approx_count_distinct(c, 0.05).alias(f"{c}__distinct") for c in cols],
+    ).collect()[0]
+    counts = {c: stats[c] for c in cols}
     wanted, slots = [], []
     for c in cols:
         n = counts[c]
         for p in probs:
             slots.append((c, p))
             wanted.append((c, rank_for(p, n) if n else 0))
-    values = exact_rank_values(vals, wanted, {c: counts[c] for c in cols})
+    # Estimates may be low by a few percent; the margin keeps the exact count bounded.
+    distinct = {c: int(stats[f"{c}__distinct"] * 1.2) for c in cols}
+    values = exact_rank_values(vals, wanted, counts, distinct)
     out = {c: (counts[c], []) for c in cols}
     for (c, _p), v in zip(slots, values):
         out[c][1].append(v)

@@ -20,54 +20,51 @@ OFFSET_BLOCK = 1 << 20
 BLOCK_BROADCAST_LIMIT = 1_000_000
 
 
-def late_flags(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
-    """(partition_id, msg_offset, late) for every message."""
-    rows = messages.select("partition_id", "msg_offset", "msg_ts").withColumn("block", F.floor(F.col("msg_offset") / block))
-    block_max = rows.groupBy("partition_id", "block").agg(F.max("msg_ts").alias("block_max"))
-    earlier = Window.partitionBy("partition_id").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = block_max.select("partition_id", "block", F.max("block_max").over(earlier).alias("before_block"))
+def with_late_flag(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
+    """The messages with a boolean ``late`` column."""
+    rows = messages.withColumn("__block", F.floor(F.col("msg_offset") / block))
+    block_max = rows.groupBy("partition_id", "__block").agg(F.max("msg_ts").alias("__block_max"))
+    earlier = Window.partitionBy("partition_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = block_max.select("partition_id", "__block", F.max("__block_max").over(earlier).alias("__before_block"))
     if prefix.count() <= BLOCK_BROADCAST_LIMIT:
         prefix = F.broadcast(prefix)
-    inside = Window.partitionBy("partition_id", "block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
-    flagged = rows.withColumn("before_in_block", F.max("msg_ts").over(inside)).join(prefix, ["partition_id", "block"], "left")
-    latest_before = F.greatest(F.col("before_block"), F.col("before_in_block"))
-    return flagged.select("partition_id", "msg_offset", F.coalesce(latest_before > F.col("msg_ts"), F.lit(False)).alias("late"))
+    inside = Window.partitionBy("partition_id", "__block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
+    flagged = rows.withColumn("__before_in_block", F.max("msg_ts").over(inside)).join(prefix, ["partition_id", "__block"], "left")
+    latest_before = F.greatest(F.col("__before_block"), F.col("__before_in_block"))
+    late = F.coalesce(latest_before > F.col("msg_ts"), F.lit(False))
+    return flagged.withColumn("late", late).drop("__block", "__before_block", "__before_in_block")
 
 
 def parse_report(messages: DataFrame) -> DataFrame:
     """One row: n_messages, n_corrupt, n_null_id, n_incomplete, n_repeated_payload, n_late.
 
     Repeated payloads are counted by SHA-256 digest and length, which keeps the
-    shuffle to a fixed 40 bytes per message whatever the payload size.
+    shuffle to a fixed 40 bytes per message whatever the payload size. All counts
+    come from one aggregate over the flagged messages.
     """
-    fields = decoded_fields(F.col("msg_value"))
+    fields = decoded_fields(F.col("msg_value"), number_literals=False)
     is_obj = is_json_object(F.col("msg_value"))
     by_name = {f: col for f, col in zip(spec.MESSAGE_FIELDS, fields)}
     incomplete = F.lit(False)
     for f in spec.FEATURES:
         incomplete = incomplete | by_name[f].isNull() | (by_name[f] == "")
-    checked = messages.select(
-        "partition_id",
-        "msg_offset",
-        is_obj.alias("is_obj"),
-        by_name[spec.ID].isNull().alias("no_id"),
-        incomplete.alias("incomplete"),
-        F.sha2(F.col("msg_value"), 256).alias("digest"),
-        F.length("msg_value").alias("size"),
+    checked = with_late_flag(
+        messages.select(
+            "partition_id",
+            "msg_offset",
+            "msg_ts",
+            is_obj.alias("is_obj"),
+            by_name[spec.ID].isNull().alias("no_id"),
+            incomplete.alias("incomplete"),
+            F.sha2(F.col("msg_value"), 256).alias("digest"),
+            F.length("msg_value").alias("size"),
+        )
     )
-    counts = checked.agg(
+    return checked.agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.count(F.when(~F.col("is_obj"), 1)).alias("n_corrupt"),
         F.count(F.when(F.col("is_obj") & F.col("no_id"), 1)).alias("n_null_id"),
         F.count(F.when(F.col("is_obj") & F.col("incomplete"), 1)).alias("n_incomplete"),
-        F.count("digest").alias("n_payloads"),
-    )
-    distinct = checked.filter(F.col("digest").isNotNull()).select("digest", "size").distinct().agg(F.count(F.lit(1)).alias("n_distinct"))
-    late = late_flags(messages).agg(F.count(F.when(F.col("late"), 1)).alias("n_late"))
-    c, d, lt = counts.collect()[0], distinct.collect()[0], late.collect()[0]
-    spark = messages.sparkSession
-    row = (c["n_messages"], c["n_corrupt"], c["n_null_id"], c["n_incomplete"], c["n_payloads"] - d["n_distinct"], lt["n_late"])
-    return spark.createDataFrame(
-        [row],
-        "n_messages bigint, n_corrupt bigint, n_null_id bigint, n_incomplete bigint, n_repeated_payload bigint, n_late bigint",
+        (F.count("digest") - F.count_distinct("digest", "size")).alias("n_repeated_payload"),
+        F.count(F.when(F.col("late"), 1)).alias("n_late"),
     )

@@ -106,13 +106,18 @@ def holdout_flag(id_col: str = spec.ID) -> F.Column:
     return F.coalesce(F.pmod(value, F.lit(5)) == 0, F.lit(False))
 
 
-def evaluate_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
-    """Accuracy on held-out rows against always guessing the holdout's commonest label."""
+def _holdout_fit(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, PipelineModel]:
+    """(training rows, held-out rows, forest fitted on the training rows)."""
     rows = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared_with_ids"), keep_id=True, show=0)
     rows = rows.withColumn("holdout", holdout_flag())
     train_rows = rows.filter(~F.col("holdout"))
     holdout = rows.filter(F.col("holdout"))
-    model = train(train_rows)
+    return train_rows, holdout, train(train_rows)
+
+
+def evaluate_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy on held-out rows against always guessing the holdout's commonest label."""
+    train_rows, holdout, model = _holdout_fit(spark, folder)
     scored = score(holdout, model)
     acc = scored.agg(
         F.count(F.lit(1)).alias("holdout_rows"),
@@ -128,6 +133,19 @@ def evaluate_holdout_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def holdout_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """(credit_score_numeric, prediction, n): true against predicted class on held-out rows."""
+    _train_rows, holdout, model = _holdout_fit(spark, folder)
+    return score(holdout, model).groupBy(spec.LABEL, "prediction").agg(F.count(F.lit(1)).alias("n"))
+
+
+def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """(position, feature, importance) of the trained credit forest; importances sum to 1."""
+    importances = credit_model(spark, folder).stages[-1].featureImportances.toArray()
+    rows = [(i, name, float(importances[i])) for i, name in enumerate(spec.FEATURES)]
+    return spark.createDataFrame(rows, "position int, feature string, importance double")
+
+
 def predict_score_requests(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Backfill: score the whole request file and append the rows to a prediction table."""
     model = credit_model(spark, folder)

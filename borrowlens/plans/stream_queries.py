@@ -26,7 +26,7 @@ from borrowlens.streaming.jobs import (
     score_available,
     scoring_job,
 )
-from borrowlens.streaming.scoring import decode_typed, score_messages, to_console
+from borrowlens.streaming.scoring import decode_typed, score_messages, to_console, wait_until_idle
 
 TOPIC_FILE = f"{SCORING_MESSAGES}.parquet"
 
@@ -66,7 +66,7 @@ def console_scoring_view(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_messages(topic_source(folder).stream(spark), model)
     query = to_console(scored, sinks.checkpoint("console"))
     try:
-        query.processAllAvailable()
+        wait_until_idle(query)
     finally:
         query.stop()
     return score_messages(scoring_messages(spark, folder), model)

@@ -4,10 +4,11 @@
 overwrite on write, and either a declared schema or type inference on read.
 
 ``parse_intake`` turns raw intake lines (file_name, line_no, line) into typed
-borrower records. Every line is parsed on its own with column expressions: a CSV
-record never spans lines here, so an unbalanced quote simply marks the line as
-malformed. Fields are mapped by the file's own header, so files may order their
-columns differently. Malformed lines are returned separately for quarantine.
+borrower records. Every line is parsed on its own by Spark's CSV reader
+(``from_csv``): a record never spans lines here, so an unbalanced quote simply
+marks the line as malformed. Fields are mapped by the file's own header, so files
+may order their columns differently. Malformed lines are returned separately for
+quarantine.
 """
 
 from __future__ import annotations
@@ -19,8 +20,8 @@ from pyspark.sql import types as T
 from borrowlens import spec
 from borrowlens.functions.casts import INTEGER_PATTERN, lenient_float, strip_space
 
-# A comma outside double quotes: an even number of quotes follows it to the end of the line.
-FIELD_SEPARATOR = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A double-quoted segment; a doubled quote inside a field splits it into two segments.
+QUOTED_SEGMENT = r'"[^"]*"'
 # Files with at most this many headers are joined by broadcast.
 HEADER_BROADCAST_LIMIT = 100_000
 
@@ -42,14 +43,6 @@ def _strip_cr(c) -> F.Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def _unquote(field) -> F.Column:
-    """A quoted field loses its outer quotes and doubled quotes become one; empty is NULL."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.substring(field, 2, 1 << 30), '"$', "")
-    text = F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-    return F.nullif(text, F.lit(""))
-
-
 def _typed(field, dtype) -> F.Column:
     if isinstance(dtype, T.IntegerType):
         t = strip_space(field)
@@ -78,21 +71,39 @@ def parse_intake(lines: DataFrame, schema: T.StructType = spec.RAW_SCHEMA) -> tu
     body = text.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     body = body.filter((F.trim(F.col("text")) != "") & ~F.col("text").eqNullSafe(F.col("header_text")))
     quotes = F.length(F.col("text")) - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    fields = F.split(F.col("text"), FIELD_SEPARATOR, -1)
-    body = body.withColumns({"fields": fields, "odd_quotes": quotes % 2 == 1})
+    unquoted = F.regexp_replace(F.col("text"), QUOTED_SEGMENT, "")
+    n_fields = F.length(unquoted) - F.length(F.replace(unquoted, F.lit(","), F.lit(""))) + 1
+    body = body.withColumns({"n_fields": n_fields, "odd_quotes": quotes % 2 == 1})
     reason = (
         F.when(F.col("header").isNull(), F.lit("no header"))
         .when(F.col("odd_quotes"), F.lit("unbalanced quote"))
-        .when(F.size("fields") != F.size("header"), F.lit("field count"))
-        .when(F.size("fields") != F.lit(len(schema.fields)), F.lit("field count"))
+        .when(F.col("n_fields") != F.size("header"), F.lit("field count"))
+        .when(F.col("n_fields") != F.lit(len(schema.fields)), F.lit("field count"))
     )
     body = body.withColumn("reason", reason)
     malformed = body.filter(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason")
     good = body.filter(F.col("reason").isNull())
-    columns = []
-    for wire, name in wire_to_column.items():
-        pos = F.array_position(F.col("header"), F.lit(wire))
-        raw = F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
-        columns.append(_typed(_unquote(raw), schema[name].dataType).cast(schema[name].dataType).alias(name))
-    records = good.select("file_name", "line_no", *columns)
+    # Each step is its own projection so that every line is parsed once and every
+    # field looked up once, not once per use.
+    positional = "struct<" + ",".join(f"c{i}:string" for i in range(len(schema.fields))) + ">"
+    parsed = F.from_csv(F.col("text"), positional, {"escape": '"', "mode": "PERMISSIVE"})
+    cells = good.select("file_name", "line_no", "header", parsed.alias("parsed")).select(
+        "file_name",
+        "line_no",
+        "header",
+        F.array(*[F.nullif(F.col(f"parsed.c{i}"), F.lit("")) for i in range(len(schema.fields))]).alias("cells"),
+    )
+    texts = cells.select(
+        "file_name",
+        "line_no",
+        *[
+            F.try_element_at(F.col("cells"), F.array_position(F.col("header"), F.lit(wire)).cast("int")).alias(name)
+            for wire, name in wire_to_column.items()
+        ],
+    )
+    records = texts.select(
+        "file_name",
+        "line_no",
+        *[_typed(F.col(f.name), f.dataType).cast(f.dataType).alias(f.name) for f in schema.fields],
+    )
     return records, malformed

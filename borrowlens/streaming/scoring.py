@@ -14,6 +14,7 @@ that scores what has arrived and stops.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
@@ -28,14 +29,14 @@ from borrowlens.operators.requests import model_ready, score_rows
 POSITION = ("partition_id", "msg_offset")
 
 
-def decode_messages(messages: DataFrame, keep=POSITION) -> DataFrame:
+def decode_messages(messages: DataFrame, keep=POSITION, number_literals: bool = True) -> DataFrame:
     """(partition_id, msg_offset, id, 20 features as text) per message."""
-    return messages.select(*keep, *decoded_fields(F.col("msg_value")))
+    return messages.select(*keep, *decoded_fields(F.col("msg_value"), number_literals=number_literals))
 
 
 def decode_typed(messages: DataFrame, keep=POSITION) -> DataFrame:
     """Decoded messages cast to scoring types, NULL and NaN features set to 0."""
-    return model_ready(decode_messages(messages, keep), keep=(*keep, spec.ID))
+    return model_ready(decode_messages(messages, keep, number_literals=False), keep=(*keep, spec.ID))
 
 
 def score_messages(messages: DataFrame, model: PipelineModel, keep=()) -> DataFrame:
@@ -87,10 +88,24 @@ def fan_out(stream: DataFrame, sinks: list[Callable[[DataFrame], StreamingQuery]
     return [sink(stream) for sink in sinks]
 
 
+def wait_until_idle(query: StreamingQuery, timeout: float = 60.0, poll: float = 0.2) -> None:
+    """Wait until a query has finished at least one batch and no batch is running.
+
+    Unlike ``processAllAvailable`` this does not wait for a later trigger, so a
+    query on a slow processing-time trigger can be stopped as soon as it caught up.
+    """
+    deadline = time.monotonic() + timeout
+    while query.isActive and time.monotonic() < deadline:
+        status = query.status
+        if query.lastProgress is not None and not status["isTriggerActive"] and not status["isDataAvailable"]:
+            return
+        time.sleep(poll)
+
+
 def run_until_first_stop(spark: SparkSession, queries: list[StreamingQuery], drain: bool = False, timeout: float | None = None) -> None:
     """Block until any query stops, then stop the others; re-raise a query's failure.
 
-    With ``drain`` the other queries first finish what is already available, so a
+    With ``drain`` the other queries first finish the batch they are on, so a
     bounded run leaves every sink complete.
     """
     try:
@@ -102,7 +117,7 @@ def run_until_first_stop(spark: SparkSession, queries: list[StreamingQuery], dra
         if drain and not failed:
             for q in queries:
                 if q.isActive:
-                    q.processAllAvailable()
+                    wait_until_idle(q)
     finally:
         for q in queries:
             if q.isActive:

@@ -82,7 +82,8 @@ def test_encode_is_exact_and_never_null(spark):
 
 # Message payloads below are made up for the test.
 PAYLOADS = [
-    (b'{"ID": "a1", "Age": "42.0", "Annual_Income": 1234.5, "Extra": "x"}', True, "a1", "42.0", "1234.5"),
+    (b'{"ID": "a1", "Age": "42.0", "Annual_Income": 1234.50, "Extra": "x"}', True, "a1", "42.0", "1234.50"),
+    (b'{"Note": "\\"Age\\": 5,", "Age": 1e3, "Annual_Income": 7}', True, None, "1e3", "7"),
     (b'{"id": "a2", "Age": ""}', True, None, "", None),
     (b'[{"ID": "a3"}]', False, None, None, None),
     (b"null", False, None, None, None),
