@@ -25,6 +25,12 @@ def encode(c, codes: dict[str, int], default: int) -> Column:
     return F.coalesce(F.try_element_at(lookup, _col(c)), F.lit(default)).cast("int")
 
 
+def replace_where(c, is_bad: Column, replacement) -> Column:
+    """``replacement`` where ``is_bad`` holds, unless the replacement is NULL; else the value."""
+    col = _col(c)
+    return F.coalesce(F.when(is_bad, replacement), col)
+
+
 def is_listed(c, values) -> Column:
     """True where the text is exactly one of ``values``; NULL stays NULL."""
     return _col(c).isin(list(values))

@@ -98,3 +98,17 @@ def history_months(df: DataFrame, col: str = "credit_history_age", out: str = "c
     fn = {"positional": history_months_positional, "units": history_months_units}[grammar]
     df = df.withColumn(out, fn(F.col(col)))
     return df.drop(col) if drop_source else df
+
+
+def flatten(df: DataFrame, struct_col: str, keep=()) -> DataFrame:
+    """Replace a struct column by its fields, keeping the ``keep`` columns in front."""
+    return df.select(*keep, f"{struct_col}.*")
+
+
+def describe_schema(df: DataFrame) -> list[tuple[int, str, str]]:
+    """(position, column name, type) of every column, vectors reported as array<double>."""
+    out = []
+    for i, f in enumerate(df.schema.fields):
+        dtype = f.dataType.simpleString()
+        out.append((i, f.name, "array<double>" if dtype == "vector" else dtype))
+    return out

@@ -3,10 +3,11 @@
 Sequential removal follows the credit preparation: for each numeric column in a
 fixed order, the quartiles are computed on the rows that survived the previous
 columns, and rows outside that column's fences go. Column order therefore changes
-the result. Each step is one aggregate over the (persisted) input with the earlier
-filters applied; only two numbers per column reach the driver, and they return to
-the plan as literals, so the final plan is a chain of narrow filters that Catalyst
-fuses into one codegen stage.
+the result. Each step is one aggregate over the persisted numeric columns with the
+earlier filters applied; only two numbers per column reach the driver, and they
+return to the plan as literals, so the final plan is a chain of narrow filters that
+Catalyst fuses into one codegen stage. A lost cached block is recomputed from the
+short lineage (scan, fill, cast), so the steps survive losing executors.
 """
 
 from __future__ import annotations
@@ -62,7 +63,9 @@ def compute_fences(
     Sequential fences are computed one column at a time on the survivors of the
     earlier columns; otherwise all are computed once on the whole input.
     """
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the fenced columns are kept: the steps never look at anything else, and
+    # at scale this is a fraction of the rows' width.
+    cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = []
         if sequential:

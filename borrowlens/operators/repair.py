@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from borrowlens import spec
 from borrowlens.functions.casts import lenient_float
+from borrowlens.functions.codes import replace_where
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def repair(df: DataFrame, repairs: list[Repair], order: Column) -> DataFrame:
     for r in repairs:
         d = found[r.column]
         if d is not None:
-            updates[r.column] = F.when(r.bad, F.lit(d)).otherwise(F.col(r.column))
+            updates[r.column] = replace_where(r.column, r.bad, F.lit(d))
     return df.withColumns(updates) if updates else df
 
 

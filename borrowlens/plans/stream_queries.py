@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from borrowlens import spec
+from borrowlens.operators.columns import describe_schema
 from borrowlens.operators.requests import score_rows
 from borrowlens.plans.model_queries import credit_model, model_path, train_job
 from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare_job
@@ -126,9 +127,5 @@ def schema_report(spark: SparkSession, folder: str) -> DataFrame:
         ("decoded", decode_typed(messages)),
         ("predictions", score_rows(decode_typed(messages, keep=()), credit_model(spark, folder))),
     ]
-    rows = [
-        (name, i, f.name, f.dataType.simpleString())
-        for name, df in datasets
-        for i, f in enumerate(df.schema.fields)
-    ]
+    rows = [(name, i, column, dtype) for name, df in datasets for i, column, dtype in describe_schema(df)]
     return spark.createDataFrame(rows, "dataset string, position int, column_name string, data_type string")

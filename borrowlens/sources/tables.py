@@ -2,7 +2,13 @@
 
 A table is ``<folder>/<name>.parquet`` (a file or a folder of part files). Reading
 with a declared schema skips the footer merge and keeps types fixed whatever the
-files say; Catalyst then prunes columns and pushes filters into the scan.
+files say; Catalyst then prunes columns and pushes filters into the scan (both pass
+through the round-robin spread below).
+
+A small table stored as one row group yields one input split, so every job on it
+would run in a single task. Such a table is spread over the session's cores right
+after the scan; a table with at least that many splits is left as it is, so large
+inputs never pay for the extra exchange.
 """
 
 from __future__ import annotations
@@ -71,9 +77,15 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's cores if it has fewer partitions than that."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read one project table from ``folder`` with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name)))
 
 
 def borrower_records(spark: SparkSession, folder: str) -> DataFrame:

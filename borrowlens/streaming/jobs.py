@@ -18,6 +18,7 @@ from borrowlens.sources.messages import message_stream
 from borrowlens.streaming.scoring import (
     corrupt_messages,
     decode_typed,
+    fan_out,
     run_until_first_stop,
     score_messages,
     to_console,
@@ -69,10 +70,10 @@ def start_scoring(
     model = load_model(model_path)
     scored = score_messages(source.stream(spark), model)
     spark.streams.resetTerminated()
-    queries = [to_table(scored, sinks.table, sinks.checkpoint("table"), sinks.format, table_trigger)]
+    outputs = [lambda s: to_table(s, sinks.table, sinks.checkpoint("table"), sinks.format, table_trigger)]
     if console:
-        queries.append(to_console(scored, sinks.checkpoint("console"), console_trigger))
-    return queries
+        outputs.append(lambda s: to_console(s, sinks.checkpoint("console"), console_trigger))
+    return fan_out(scored, outputs)
 
 
 def scoring_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, console: bool = True, bounded: bool = False) -> None:

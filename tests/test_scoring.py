@@ -12,7 +12,7 @@ from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare
 from borrowlens.session import fresh_dir
 from borrowlens.sources.csv_files import parse_intake
 from borrowlens.sources.predictions import read_predictions
-from borrowlens.sources.tables import borrower_records, scoring_messages
+from borrowlens.sources.tables import MESSAGES_SCHEMA, SCORING_MESSAGES, borrower_records, scoring_messages, table_path
 from borrowlens.streaming.jobs import score_available
 from borrowlens.streaming.scoring import score_messages
 from tests.conftest import physical_plan, table_dir
@@ -92,8 +92,10 @@ def test_backfill_equals_stream_for_same_texts(spark):
 
 def test_scoring_plan_has_no_shuffle(spark):
     folder = table_dir(SMALL)
-    plan = physical_plan(score_messages(scoring_messages(spark, folder), credit_model(spark, folder)))
-    assert "Exchange" not in plan and "BatchEvalPython" not in plan
+    # A micro-batch is scored as read: no exchange and no Python anywhere in the plan.
+    batch = spark.read.schema(MESSAGES_SCHEMA).parquet(table_path(folder, SCORING_MESSAGES))
+    plan = physical_plan(score_messages(batch, credit_model(spark, folder)))
+    assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_csv_roundtrip_keeps_rows(spark):
