@@ -85,15 +85,16 @@ def junk_value_report(spark: SparkSession, folder: str) -> DataFrame:
     return junk_values(borrower_records(spark, folder))
 
 
-def validate_raw_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
-    """Rows that break a rule, with the sorted reasons; written to a quarantine table.
+def validate_raw_records(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Rows that break a rule, with the sorted reasons, written to a quarantine table.
 
-    Rows without a reason pass on unchanged (the second result of ``validate``).
+    Rows without a reason pass on unchanged to a clean table beside it.
     """
-    _passed, failed = validate(borrower_records(spark, folder))
-    quarantine = quarantine or fresh_dir(spark, "raw_quarantine")
-    failed.write.mode("overwrite").parquet(quarantine)
-    return spark.read.parquet(quarantine)
+    passed, failed = validate(borrower_records(spark, folder))
+    run = run or fresh_dir(spark, "raw_validation")
+    failed.write.mode("overwrite").parquet(f"{run}/quarantine")
+    passed.write.mode("overwrite").parquet(f"{run}/clean")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def label_mix_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
