@@ -253,3 +253,37 @@ NUMERIC_COLUMNS_SQL = "SELECT * FROM (VALUES " + ", ".join(
         (c, "float" if c in DIRTY else _RAW_TYPES[c]) for c in spec.RAW_COLUMNS if c in KEPT and (c in DIRTY or _RAW_TYPES[c] != "string")
     )
 ) + ") AS t(position, column_name, data_type)"
+
+
+def _prepared_with_exact_fences_sql() -> str:
+    """The whole preparation with exact quartiles: fill, cast, fence, repair, encode."""
+    filled = "SELECT id, " + ", ".join(f"COALESCE({c}, {_mode_value(c)}) AS {c}" for c in KEPT) + " FROM borrower_records"
+    cast = "SELECT id, " + ", ".join(f"{lenient_float_sql(c)} AS {c}" if c in DIRTY else c for c in KEPT) + " FROM filled"
+    ctes = [f"filled AS MATERIALIZED ({filled})", f"s0 AS MATERIALIZED ({cast})"]
+    for i, c in enumerate(NUMERIC):
+        ctes.append(f"s{i + 1} AS MATERIALIZED (SELECT * FROM s{i} WHERE {_fenced(f's{i}', c)})")
+    last = f"s{len(NUMERIC)}"
+    order = "age DESC NULLS LAST, id DESC"
+    occ_donor = f"(SELECT occupation FROM {last} WHERE occupation IS NOT NULL ORDER BY {order} LIMIT 1)"
+    pb_donor = f"(SELECT payment_behaviour FROM {last} WHERE payment_behaviour IS NOT NULL ORDER BY {order} LIMIT 1)"
+    ctes.append(
+        f"repaired AS (SELECT * REPLACE ("
+        f"CASE WHEN {_OCC_BAD} THEN COALESCE({occ_donor}, occupation) ELSE occupation END AS occupation, "
+        f"CASE WHEN {_PB_BAD} THEN COALESCE({pb_donor}, payment_behaviour) ELSE payment_behaviour END AS payment_behaviour"
+        f") FROM {last})"
+    )
+    encoded = {
+        "occupation_numeric": f"CAST({OCCUPATION_CASE} AS INTEGER)",
+        "credit_history_age_numeric": history_positional_sql("credit_history_age"),
+        "payment_of_min_amount_numeric": f"CAST({MIN_PAYMENT_CASE} AS INTEGER)",
+        "payment_behaviour_numeric": f"CAST({BEHAVIOUR_CASE} AS INTEGER)",
+        "credit_score_numeric": f"CAST({CREDIT_SCORE_CASE} AS INTEGER)",
+    }
+    cols = ["id"] + [encoded.get(c, c) + (f" AS {c}" if c in encoded else "") for c in spec.FEATURES + [spec.LABEL]]
+    return (
+        "WITH " + ", ".join(ctes) + " SELECT " + ", ".join(cols) + " FROM repaired WHERE "
+        + history_positional_sql("credit_history_age") + " IS NOT NULL"
+    )
+
+
+PREPARED_WITH_EXACT_FENCES_SQL = _prepared_with_exact_fences_sql()

@@ -41,3 +41,13 @@ CASES = [
 def test_job_matches_reference_sql(spark, folder, job, reference, numeric_text):
     path = table_dir(folder)
     assert_same_rows(job(spark, path), duck(path), reference, numeric_text)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_preparation_with_exact_fences_matches_reference_sql(spark, folder):
+    from borrowlens.plans.prepare import prepare
+    from borrowlens.sources.tables import borrower_records
+
+    path = table_dir(folder)
+    prepared = prepare(borrower_records(spark, path), keep_id=True, method="exact")
+    assert_same_rows(prepared, duck(path), sql.PREPARED_WITH_EXACT_FENCES_SQL)
