@@ -68,3 +68,25 @@ def parse_report(messages: DataFrame) -> DataFrame:
         (F.count("digest") - F.count_distinct("digest", "size")).alias("n_repeated_payload"),
         F.count(F.when(F.col("late"), 1)).alias("n_late"),
     )
+
+
+def partition_offsets(messages: DataFrame) -> DataFrame:
+    """Per topic partition: first and last offset, messages, and offsets missing in between.
+
+    A dense partition has n_missing 0; gaps point at messages lost to retention or
+    compaction before the stream read them.
+    """
+    per_partition = messages.groupBy("topic", "partition_id").agg(
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.count(F.lit(1)).alias("n_messages"),
+        F.count_distinct("msg_offset").alias("n_offsets"),
+    )
+    return per_partition.select(
+        "topic",
+        "partition_id",
+        "first_offset",
+        "last_offset",
+        "n_messages",
+        (F.col("last_offset") - F.col("first_offset") + 1 - F.col("n_offsets")).alias("n_missing"),
+    )

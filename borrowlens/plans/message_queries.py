@@ -11,7 +11,7 @@ from borrowlens.operators.model import assemble
 from borrowlens.operators.predictions import class_mix, dedupe, validate_table
 from borrowlens.operators.quality import junk_values, label_mix, quality_profile, validate
 from borrowlens.operators.requests import cast_failures, decode_features, fill_missing_zero
-from borrowlens.operators.topic import parse_report
+from borrowlens.operators.topic import parse_report, partition_offsets
 from borrowlens.functions.codes import encode
 from borrowlens.session import fresh_dir
 from borrowlens.sources.messages import publish_messages
@@ -76,6 +76,11 @@ def message_parse_report(spark: SparkSession, folder: str) -> DataFrame:
     return parse_report(scoring_messages(spark, folder))
 
 
+def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last offset, message count and missing offsets of each topic partition."""
+    return partition_offsets(scoring_messages(spark, folder))
+
+
 def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs, distinct and unusable values of every raw column."""
     return quality_profile(borrower_records(spark, folder))

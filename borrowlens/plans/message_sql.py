@@ -125,3 +125,9 @@ FROM prediction_history
 """
 
 DEDUPE_PREDICTIONS_SQL = "SELECT DISTINCT * FROM prediction_history"
+
+TOPIC_PARTITION_OFFSETS_SQL = """
+SELECT topic, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset, count(*) AS n_messages,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS n_missing
+FROM scoring_messages GROUP BY topic, partition_id
+"""

@@ -19,6 +19,7 @@ CASES = [
     (q.prediction_class_mix, sql.PREDICTION_CLASS_MIX_SQL),
     (q.validate_prediction_table, sql.VALIDATE_PREDICTION_TABLE_SQL),
     (q.dedupe_predictions, sql.DEDUPE_PREDICTIONS_SQL),
+    (q.topic_partition_offsets, sql.TOPIC_PARTITION_OFFSETS_SQL),
 ]
 
 
