@@ -7,10 +7,9 @@ written micro-batch; with ``format="delta"`` the Delta log gives the same guaran
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
+from borrowlens.session import fresh_dir
 from borrowlens.sources.tables import PREDICTIONS_SCHEMA
 
 
@@ -31,14 +30,14 @@ def replace_table(df: DataFrame, path: str, format: str = "parquet", staging: st
     """Overwrite the table at ``path`` with ``df``, which may be read from that same table.
 
     Delta overwrites atomically in one step. For plain files the result is first
-    written to ``staging`` (next to the table by default), so the source is fully
-    read before the table is replaced.
+    written to ``staging`` (a new folder under the checkpoint root by default), so
+    the source is fully read before the table is replaced.
     """
     spark = df.sparkSession
     if format == "delta":
         df.write.format("delta").mode("overwrite").save(path)
         return path
-    staging = staging or f"{path.rstrip('/')}__staging_{uuid.uuid4().hex[:12]}"
+    staging = staging or fresh_dir(spark, "table_staging")
     df.write.format(format).mode("overwrite").save(staging)
     spark.read.format(format).load(staging).write.format(format).mode("overwrite").save(path)
     return path

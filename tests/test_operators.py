@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from borrowlens.operators import quantiles
 from borrowlens.operators.outliers import remove_outliers
-from borrowlens.operators.quantiles import exact_quantile_values, exact_quartiles, exact_rank_values, fences
+from borrowlens.operators.quantiles import exact_quartiles, exact_rank_values, fences
 from borrowlens.operators.repair import invalid_repair, order_key, repair, sentinel_repair
 from borrowlens.operators.stats import column_modes, impute_mode, top_values, value_counts
 

@@ -9,7 +9,6 @@ from borrowlens import spec
 from borrowlens.plans import message_queries, model_queries, preparation_queries, stream_queries
 from borrowlens.plans.model_queries import credit_model
 from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare
-from borrowlens.session import fresh_dir
 from borrowlens.sources.csv_files import parse_intake
 from borrowlens.sources.predictions import read_predictions
 from borrowlens.sources.tables import MESSAGES_SCHEMA, SCORING_MESSAGES, borrower_records, scoring_messages, table_path
