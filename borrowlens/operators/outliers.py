@@ -63,9 +63,10 @@ def compute_fences(
     Sequential fences are computed one column at a time on the survivors of the
     earlier columns; otherwise all are computed once on the whole input.
     """
-    # Only the fenced columns are kept: the steps never look at anything else, and
-    # at scale this is a fraction of the rows' width.
-    cached = df.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # Only the fenced columns are kept, widened (exactly) to double: the steps never
+    # look at anything else, and plain column-against-literal fences let the cached
+    # columnar scan skip whole batches by their min/max statistics.
+    cached = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         result = []
         if sequential:

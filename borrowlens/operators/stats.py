@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Number of hash buckets per column for the first stage of a top-k pick.
-TOP_K_BUCKETS = 64
+# Hash buckets per column for the first stage of a top-k pick: a column with billions
+# of distinct values still leaves every first-stage window group small.
+TOP_K_BUCKETS = 1024
 
 
 def _is_numeric(dtype) -> bool:
