@@ -99,6 +99,8 @@ class _Target:
     size: int = 0  # rows with a value in the band
     grid: list | None = None  # sketch of the band
     margin: float = 1.0  # widening factor after a failed band
+    distinct: int | None = None  # estimated distinct values in the band, when known
+    saved: tuple | None = None  # last verified band, restored when a new one misses
     value: float | None = None
     done: bool = False
 
@@ -112,8 +114,8 @@ def _in_band(v, t: _Target):
     return cond
 
 
-def _choose_band(t: _Target) -> tuple[float | None, float | None]:
-    """Band within the current one that must hold rank ``t.k`` given the sketch error.
+def _choose_band(t: _Target) -> tuple[float | None, float | None, float]:
+    """Band within the current one that must hold rank ``t.k``, and its expected rows.
 
     A grid value at fraction f of the band has a rank within ``GRID_ERROR * m`` of
     f*m, so the largest one safely below the wanted rank bounds the band from below
@@ -121,18 +123,19 @@ def _choose_band(t: _Target) -> tuple[float | None, float | None]:
     """
     m, r = t.size, t.k - t.below
     slack = t.margin * (GRID_ERROR * m + 1)
-    lo, hi = t.lo, t.hi
+    lo, hi, f_lo, f_hi = t.lo, t.hi, 0.0, 1.0
     for f, g in zip(GRID, t.grid):
         if g is not None and f * m + slack < r:
-            lo = g
+            lo, f_lo = g, f
     for f, g in reversed(list(zip(GRID, t.grid))):
         if g is not None and f * m - slack >= r:
-            hi = g
-    return lo, hi
+            hi, f_hi = g, f
+    return lo, hi, (f_hi - f_lo) * m + 2 * slack
 
 
-def _sketch_pass(vals: DataFrame, targets: list[_Target]) -> None:
-    """One scan: rows below and inside each candidate band, and a sketch of the band."""
+def _sketch_pass(vals: DataFrame, targets: list[_Target], distinct: bool = False) -> None:
+    """One scan: rows below and inside each band, a sketch of the band and, optionally,
+    an estimate of its distinct values."""
     aggs = []
     for i, t in enumerate(targets):
         v = F.col(t.column)
@@ -143,9 +146,13 @@ def _sketch_pass(vals: DataFrame, targets: list[_Target]) -> None:
             F.count(F.when(inside, 1)).alias(f"m{i}"),
             F.percentile_approx(F.when(inside, v), GRID, GRID_ACCURACY).alias(f"g{i}"),
         ]
+        if distinct:
+            aggs.append(F.approx_count_distinct(F.when(inside, v), 0.05).alias(f"d{i}"))
     row = vals.agg(*aggs).collect()[0]
     for i, t in enumerate(targets):
         t.below, t.size, t.grid = row[f"b{i}"], row[f"m{i}"], row[f"g{i}"]
+        # Estimates may be low by a few percent; the margin keeps exact counts bounded.
+        t.distinct = int(row[f"d{i}"] * 1.2) if distinct else None
 
 
 def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
@@ -186,60 +193,54 @@ def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
     return failed
 
 
-def exact_rank_values(
-    vals: DataFrame,
-    wanted: list[tuple[str, int]],
-    sizes: dict[str, int] | None = None,
-    distinct: dict[str, int] | None = None,
-) -> list[float | None]:
-    """Value at 1-based rank k of each (column, k) over the column's non-NULL values.
+def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, float]]) -> tuple[dict[str, int], list[float | None]]:
+    """Exact discrete quantiles: for each (column, p), the value at 1-based rank ceil(p*n).
 
-    ``vals`` holds double columns with NaN already removed; ``sizes`` may give each
-    column's value count and ``distinct`` an estimate of its distinct values when
-    already known. A column with few distinct values is resolved at once, whatever
-    its row count. k outside 1..n gives None.
+    ``vals`` holds double columns with NaN already removed; n counts a column's
+    non-NULL values. Returns ({column: n}, [value per (column, p)]), None where the
+    column has no values. The first scan counts, sketches and estimates distinct
+    values of every column; a column with few rows or few distinct values is then
+    counted exactly, and any other band is narrowed until it is small enough to count.
     """
-    targets = [_Target(c, k) for c, k in wanted]
-    pending = [t for t in targets if t.k >= 1]
-    if pending and sizes is None:
-        # First pass: the band is the whole column.
-        _sketch_pass(vals, pending)
-    elif pending:
-        few = {c for c, d in (distinct or {}).items() if d <= RESOLVE_DISTINCT}
-        for t in pending:
-            t.size = sizes[t.column]
-        large = [t for t in pending if t.size > RESOLVE_ROWS and t.k <= t.size and t.column not in few]
-        if large:
-            _sketch_pass(vals, large)
-    for t in pending:
-        if t.k > t.size:
-            t.done = True
-    pending = [t for t in pending if not t.done]
+    targets = [_Target(c, 0) for c, _p in wanted]
+    if targets:
+        _sketch_pass(vals, targets, distinct=True)
+    sizes = {t.column: t.size for t in targets}
+    for t, (_c, p) in zip(targets, wanted):
+        t.k = rank_for(p, t.size)
+        t.done = not (1 <= t.k <= t.size)
+    pending = [t for t in targets if not t.done]
     passes = 0
     while pending:
         passes += 1
         if passes > MAX_PASSES:
             raise RuntimeError("exact quantile search did not converge")
-        small = [t for t in pending if t.size <= RESOLVE_ROWS or t.grid is None]
-        large = [t for t in pending if t.size > RESOLVE_ROWS and t.grid is not None]
-        missed = _resolve_pass(vals, small) if small else []
+        resolve, narrow = [], []
+        for t in pending:
+            if t.size <= RESOLVE_ROWS or (t.distinct is not None and t.distinct <= RESOLVE_DISTINCT):
+                resolve.append(t)
+                continue
+            t.saved = (t.lo, t.hi, t.below, t.size, t.grid)
+            t.lo, t.hi, expected = _choose_band(t)
+            t.distinct = None
+            (resolve if expected <= RESOLVE_ROWS else narrow).append(t)
+        missed = _resolve_pass(vals, resolve) if resolve else []
         for t in missed:
-            # The band did not hold the rank after all: start again from the whole column.
-            t.lo = t.hi = None
+            # The band did not hold the rank: go back to the last verified band, wider.
+            t.lo, t.hi, t.below, t.size, t.grid = t.saved if t.saved else (None, None, 0, t.size, t.grid)
             t.margin *= 4
-        previous = {id(t): (t.lo, t.hi, t.below, t.size, t.grid) for t in large}
-        for t in large:
-            t.lo, t.hi = _choose_band(t)
-        if large or missed:
-            _sketch_pass(vals, large + missed)
-        for t in large:
+            t.saved = None
+        fresh = list(narrow)
+        if narrow or missed:
+            _sketch_pass(vals, narrow + missed)
+        for t in fresh:
             if not (t.below < t.k <= t.below + t.size):
-                t.lo, t.hi, t.below, t.size, t.grid = previous[id(t)]
+                t.lo, t.hi, t.below, t.size, t.grid = t.saved
                 t.margin *= 4
             elif t.lo is not None and t.lo == t.hi:
                 t.value, t.done = t.lo, True
         pending = [t for t in pending if not t.done]
-    return [t.value for t in targets]
+    return sizes, [t.value for t in targets]
 
 
 def rank_for(p: float, n: int) -> int:
@@ -250,22 +251,10 @@ def rank_for(p: float, n: int) -> int:
 def exact_quantile_values(df: DataFrame, cols, probs=(0.25, 0.75)) -> dict[str, tuple[int, list]]:
     """{column: (n, [value at each p])} with exact discrete quantiles."""
     vals = df.select([clean_double(c).alias(c) for c in cols])
-    stats = vals.agg(
-        *[F.count(c).alias(c) for c in cols],
-        *[F.approx_count_distinct(c, 0.05).alias(f"{c}__distinct") for c in cols],
-    ).collect()[0]
-    counts = {c: stats[c] for c in cols}
-    wanted, slots = [], []
-    for c in cols:
-        n = counts[c]
-        for p in probs:
-            slots.append((c, p))
-            wanted.append((c, rank_for(p, n) if n else 0))
-    # Estimates may be low by a few percent; the margin keeps the exact count bounded.
-    distinct = {c: int(stats[f"{c}__distinct"] * 1.2) for c in cols}
-    values = exact_rank_values(vals, wanted, counts, distinct)
-    out = {c: (counts[c], []) for c in cols}
-    for (c, _p), v in zip(slots, values):
+    wanted = [(c, p) for c in cols for p in probs]
+    sizes, values = exact_rank_values(vals, wanted)
+    out = {c: (sizes.get(c, 0), []) for c in cols}
+    for (c, _p), v in zip(wanted, values):
         out[c][1].append(v)
     return out
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,17 +60,22 @@ def test_exact_quartiles_example(spark):
     assert fences(3.0, 8.0) == (-4.5, 15.5)
 
 
-@pytest.mark.parametrize("seed", [1, 2, 3])
-def test_exact_rank_search_matches_sorting(spark, monkeypatch, seed):
-    # Force the narrowing passes on small data by lowering the exact-count threshold.
+@pytest.mark.parametrize("seed,trust_sketch", [(1, False), (2, False), (3, False), (4, True), (5, True)])
+def test_exact_rank_search_matches_sorting(spark, monkeypatch, seed, trust_sketch):
+    # Force the narrowing passes on small data by lowering the exact-count threshold;
+    # trusting the sketch as exact makes some bands miss and exercises the fallback.
     monkeypatch.setattr(quantiles, "RESOLVE_ROWS", 50)
+    monkeypatch.setattr(quantiles, "RESOLVE_DISTINCT", 50)
+    if trust_sketch:
+        monkeypatch.setattr(quantiles, "GRID_ERROR", 0.0)
     rng = random.Random(seed)
     hot = rng.random()
     values = [hot if rng.random() < 0.33 else round(rng.gauss(0, 100), rng.choice([0, 2, 5])) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "x double")
     ranks = [1, 2, 750, 751, 1500, 2250, 2999, 3000]
-    got = exact_rank_values(df, [("x", k) for k in ranks])
+    sizes, got = exact_rank_values(df, [("x", Fraction(k, len(values))) for k in ranks])
     ordered = sorted(values)
+    assert sizes == {"x": len(values)}
     assert got == [ordered[k - 1] for k in ranks]
 
 
