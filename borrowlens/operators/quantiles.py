@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from borrowlens import spec
 
-# Sketch settings for the narrowing passes: 101 grid points, rank error 1e-4 of the band.
+# Sketch settings for the narrowing passes: 101 grid points, rank error 1e-3 of the band
+# (small next to the 1% grid spacing, so a narrowed band keeps about 2% of the rows).
 GRID = [i / 100 for i in range(101)]
-GRID_ACCURACY = 10_000
+GRID_ACCURACY = 1_000
 GRID_ERROR = 1.0 / GRID_ACCURACY
 # A band with at most this many rows, or a column with at most this many distinct
 # values, is resolved by exact counting of its distinct values.
