@@ -141,3 +141,26 @@ def test_prepare_csv_intake_runs(spark):
     out = preparation_queries.prepare_csv_intake(spark, table_dir(SMALL))
     assert out.columns == PREPARED_COLUMNS
     assert out.filter(F.col("credit_history_age_numeric").isNull()).count() == 0
+
+
+def test_scheduled_runs_score_only_new_files(spark, tmp_path):
+    folder = table_dir(SMALL)
+    messages = scoring_messages(spark, folder)
+    landing = str(tmp_path / "landing")
+    # The topic arrives in two slices, by message time, between scheduled runs.
+    first = messages.filter("msg_ts < timestamp'2026-04-01 00:00:00'")
+    second = messages.filter("msg_ts >= timestamp'2026-04-01 00:00:00'")
+    first.write.parquet(f"{landing}/slice=1")
+    source = stream_queries.MessageSource(path=landing, options={"recursiveFileLookup": "true"})
+    sinks = stream_queries.Sinks(table=str(tmp_path / "table"), checkpoints=str(tmp_path / "checkpoints"))
+    path = model_queries.model_path(spark, folder)
+    credit_model(spark, folder)
+    score_available(spark, source, path, sinks)
+    assert read_predictions(spark, sinks.table).count() == first.count()
+    second.write.parquet(f"{landing}/slice=2")
+    score_available(spark, source, path, sinks)
+    assert score_available(spark, source, path, sinks) == 0
+    table = read_predictions(spark, sinks.table)
+    batch = score_messages(messages, credit_model(spark, folder))
+    assert table.count() == messages.count()
+    assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
