@@ -53,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv=None) -> None:
+    """Parse the command line and run one job in a new or existing session."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"borrowlens-{args.job}").getOrCreate()
     if args.job == "prepare":

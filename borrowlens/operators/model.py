@@ -49,6 +49,7 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a saved pipeline (assembler and forest)."""
     return PipelineModel.load(path)
 
 
@@ -70,6 +71,7 @@ def score(df: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def forest_stage(model: PipelineModel):
+    """The fitted forest of a credit pipeline."""
     return model.stages[-1]
 
 

@@ -42,19 +42,23 @@ def order_key(age: str = "age", record_id: str = spec.ID, age_is_text: bool = Fa
 
 
 def occupation_is_bad(c: str = "occupation") -> Column:
+    """True where the occupation is exactly the placeholder."""
     return F.col(c) == F.lit(spec.OCCUPATION_SENTINEL)
 
 
 def behaviour_is_bad(c: str = "payment_behaviour") -> Column:
+    """True where the payment behaviour is present but not one of the six valid values."""
     return F.col(c).isNotNull() & ~F.col(c).isin(spec.VALID_PAYMENT_BEHAVIOURS)
 
 
 def sentinel_repair(c: str = "occupation", ignore_nulls: bool = True, valid_donor: bool = False) -> Repair:
+    """Repair of the occupation placeholder; the donor may be any non-NULL, any or only a valid value."""
     donor = F.col(c).isin(spec.VALID_OCCUPATIONS) if valid_donor else (F.col(c).isNotNull() if ignore_nulls else None)
     return Repair(c, occupation_is_bad(c), donor)
 
 
 def invalid_repair(c: str = "payment_behaviour", ignore_nulls: bool = True, valid_donor: bool = False) -> Repair:
+    """Repair of invalid payment behaviours; the donor may be any non-NULL, any or only a valid value."""
     donor = F.col(c).isin(spec.VALID_PAYMENT_BEHAVIOURS) if valid_donor else (F.col(c).isNotNull() if ignore_nulls else None)
     return Repair(c, behaviour_is_bad(c), donor)
 

@@ -84,18 +84,22 @@ def _encoded(spark: SparkSession, folder: str, source: str, target: str) -> Data
 
 
 def encode_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupation codes 1 to 15 from the fixed titles, -1 for anything else."""
     return _encoded(spark, folder, "occupation", "occupation_numeric")
 
 
 def encode_min_payment(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum-payment codes: Yes 1, No 2, NM 3, anything else 0."""
     return _encoded(spark, folder, "payment_of_min_amount", "payment_of_min_amount_numeric")
 
 
 def encode_payment_behaviour(spark: SparkSession, folder: str) -> DataFrame:
+    """Payment-behaviour codes 1 to 6, anything else (junk and NULL) 0."""
     return _encoded(spark, folder, "payment_behaviour", "payment_behaviour_numeric")
 
 
 def encode_credit_score(spark: SparkSession, folder: str) -> DataFrame:
+    """Class numbers of the label: Good 1, Standard 2, Poor 3, anything else 0."""
     return _encoded(spark, folder, "credit_score", "credit_score_numeric")
 
 
@@ -107,12 +111,14 @@ def encode_with_code_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credit_history_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit history in months by token position, as the preparation reads it."""
     return borrower_records(spark, folder).select(
         spec.ID, history_months_positional(F.col("credit_history_age")).alias("credit_history_age_numeric")
     )
 
 
 def credit_history_months_units(spark: SparkSession, folder: str) -> DataFrame:
+    """Credit history in months, reading each number with its unit word."""
     return borrower_records(spark, folder).select(spec.ID, history_months_units(F.col("credit_history_age")).alias("months"))
 
 
@@ -143,10 +149,12 @@ def impute_mode_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_quartiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch quartiles (rank error 0.01) of the 16 numeric columns after the casts."""
     return approx_quartiles(_cast_records(spark, folder), spec.NUMERIC_COLUMNS)
 
 
 def exact_quartiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact discrete quartiles of the 16 numeric columns after the casts."""
     return exact_quartiles(_cast_records(spark, folder), spec.NUMERIC_COLUMNS)
 
 

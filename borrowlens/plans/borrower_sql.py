@@ -15,11 +15,13 @@ FLOAT_RE = "[+-]?(([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|NaN|Infinity)"
 
 
 def lenient_float_sql(expr: str, to: str = "FLOAT") -> str:
+    """SQL for the lenient float rule."""
     t = f"trim({expr}, {WS})"
     return f"(CASE WHEN regexp_full_match({t}, '{FLOAT_RE}') THEN TRY_CAST({t} AS {to}) END)"
 
 
 def lenient_int_sql(expr: str) -> str:
+    """SQL for the lenient, truncating int rule."""
     t = f"trim({expr}, {WS})"
     return (
         f"(CASE WHEN regexp_full_match({t}, '[+-]?[0-9]+') THEN TRY_CAST({t} AS INTEGER) "
@@ -43,6 +45,7 @@ def _int_token(expr: str) -> str:
 
 
 def history_positional_sql(expr: str) -> str:
+    """SQL for the positional credit-history reading."""
     parts = f"string_split({expr}, ' ')"
     years = f"(CASE WHEN contains({parts}[2], 'Years') THEN {_int_token(f'{parts}[1]')} ELSE 0 END)"
     months = f"(CASE WHEN contains({parts}[4], 'Months') THEN {_int_token(f'{parts}[3]')} ELSE 0 END)"
@@ -53,6 +56,7 @@ def history_positional_sql(expr: str) -> str:
 
 
 def history_units_sql(expr: str) -> str:
+    """SQL for the unit-word credit-history reading."""
     t = f"trim({expr}, {WS})"
     has_y = f"regexp_matches({t}, '\\bYears?\\b')"
     has_m = f"regexp_matches({t}, '\\bMonths?\\b')"

@@ -73,6 +73,7 @@ def decode_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def message_parse_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Unreadable, incomplete, repeated and late messages on the topic, in one row."""
     return parse_report(scoring_messages(spark, folder))
 
 
@@ -87,6 +88,7 @@ def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def junk_value_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct unusable value of the text numbers, occupation and payment behaviour, with its count."""
     return junk_values(borrower_records(spark, folder))
 
 
@@ -112,10 +114,12 @@ def label_mix_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prediction_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored predictions per class: count, share and mean confidence."""
     return class_mix(prediction_history(spark, folder))
 
 
 def validate_prediction_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of stored rows that break each law of the scoring job."""
     return validate_table(prediction_history(spark, folder))
 
 

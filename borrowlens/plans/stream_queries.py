@@ -33,10 +33,12 @@ TOPIC_FILE = f"{SCORING_MESSAGES}.parquet"
 
 
 def topic_source(folder: str) -> MessageSource:
+    """The topic table of a data folder as a message landing folder."""
     return MessageSource(path=folder, glob=TOPIC_FILE)
 
 
 def run_sinks(spark: SparkSession, name: str) -> Sinks:
+    """A new table and checkpoint folder for one run of a streaming job."""
     run = fresh_dir(spark, name)
     return Sinks(table=f"{run}/table", checkpoints=f"{run}/checkpoints")
 

@@ -74,6 +74,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of a project table inside a data folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
@@ -89,24 +90,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def borrower_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw monthly borrower export."""
     return read_table(spark, folder, BORROWER_RECORDS)
 
 
 def borrower_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw CSV intake files, one row per physical line."""
     return read_table(spark, folder, BORROWER_CSV_LINES)
 
 
 def score_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The request file the message producer replays."""
     return read_table(spark, folder, SCORE_REQUESTS)
 
 
 def scoring_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The message topic as delivered, one row per message."""
     return read_table(spark, folder, SCORING_MESSAGES)
 
 
 def prediction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The prediction table as earlier scoring runs appended it."""
     return read_table(spark, folder, PREDICTION_HISTORY)
 
 
 def code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """The fixed category code table."""
     return read_table(spark, folder, CODE_DICTIONARY)
