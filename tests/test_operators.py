@@ -151,3 +151,14 @@ def test_no_window_or_python_in_preparation_plan(spark):
 
     plan = physical_plan(prepare(borrower_records(spark, table_dir("sf0.001"))))
     assert "Window" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_empty_inputs(spark):
+    empty = spark.createDataFrame([], "id string, x double, s string")
+    assert column_modes(empty, ["x", "s"]).count() == 0
+    row = exact_quartiles(empty, ["x"]).collect()[0]
+    assert (row["n_values"], row["q1"], row["q3"]) == (0, None, None)
+    row = quantiles.approx_quartiles(empty, ["x"]).collect()[0]
+    assert (row["n_values"], row["q1"], row["q3"]) == (0, None, None)
+    assert remove_outliers(empty, ["x"]).count() == 0
+    assert impute_mode(empty, ["x", "s"]).count() == 0

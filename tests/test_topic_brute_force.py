@@ -107,3 +107,18 @@ def test_read_csv_intake(spark, folder):
     want = sorted(_python_intake(folder), key=repr)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_published_requests_decode_to_their_texts(spark):
+    from pyspark.sql import functions as F
+
+    from borrowlens.functions.messages import decoded_fields
+    from borrowlens.sources.tables import score_requests
+
+    folder = table_dir("sf0.001")
+    published = message_queries.publish_score_requests(spark, folder)
+    assert published.filter(F.col("msg_key").isNotNull()).count() == 0
+    decoded = published.select(*decoded_fields(F.col("msg_value")))
+    texts = score_requests(spark, folder).select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in spec.MESSAGE_FIELDS])
+    assert decoded.count() == texts.count()
+    assert decoded.exceptAll(texts).count() == 0 and texts.exceptAll(decoded).count() == 0
