@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from borrowlens.plans.model_queries import train_job
 from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare_job
-from borrowlens.sources.predictions import preview, read_predictions
+from borrowlens.plans.inspect import inspect_job
 from borrowlens.sources.tables import borrower_records
 from borrowlens.streaming.jobs import MessageSource, Sinks, score_available, scoring_job
 
@@ -73,7 +73,7 @@ def main(argv=None) -> None:
         else:
             scoring_job(spark, source, args.model, sinks, console=not args.no_console)
     elif args.job == "inspect":
-        preview(read_predictions(spark, args.table, args.format), args.rows).show(args.rows)
+        inspect_job(spark, args.table, args.rows, args.format)
 
 
 if __name__ == "__main__":

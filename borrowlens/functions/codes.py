@@ -88,3 +88,11 @@ def history_months_units(c) -> Column:
         .when(~(has_year | has_month), F.lit(None).cast("int"))
         .otherwise(_to_int(years * 12 + months))
     )
+
+
+def duration_months(c, grammar: str = "positional") -> Column:
+    """Credit history text to months: ``"positional"`` (token positions) or ``"units"``."""
+    readers = {"positional": history_months_positional, "units": history_months_units}
+    if grammar not in readers:
+        raise ValueError(f"unknown grammar: {grammar}")
+    return readers[grammar](c)

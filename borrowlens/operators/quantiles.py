@@ -266,3 +266,15 @@ def exact_quartiles(df: DataFrame, cols) -> DataFrame:
     spark = df.sparkSession
     rows = [(c, found[c][0], found[c][1][0], found[c][1][1]) for c in cols]
     return spark.createDataFrame(rows, "column_name string, n_values bigint, q1 double, q3 double")
+
+
+def quartiles(df: DataFrame, cols, relative_error: float = spec.QUANTILE_RELATIVE_ERROR) -> DataFrame:
+    """(column_name, n_values, q1, q3): sketch quartiles, or exact ones when the error is 0."""
+    if relative_error == 0:
+        return exact_quartiles(df, cols)
+    return approx_quartiles(df, cols, relative_error)
+
+
+def iqr_fences(df: DataFrame, cols, k: float = spec.IQR_MULTIPLIER, relative_error: float = spec.QUANTILE_RELATIVE_ERROR) -> DataFrame:
+    """(column_name, q1, q3, lo, hi): Tukey fences of each column, in double."""
+    return with_fences(quartiles(df, cols, relative_error), k).select("column_name", "q1", "q3", "lo", "hi")

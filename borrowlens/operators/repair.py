@@ -106,3 +106,25 @@ def repair_categories(
     if second_pass:
         out = repair(out, [sentinel_repair(ignore_nulls=False), invalid_repair(ignore_nulls=False)], order)
     return out
+
+
+def repair_sentinel(
+    df: DataFrame, col: str, sentinel: str, order: Column, ignore_nulls: bool = True, valid=None
+) -> DataFrame:
+    """Rows equal to ``sentinel`` take the last row's value in ``order``.
+
+    The donor is the last non-NULL value (``ignore_nulls``), the last value of all, or,
+    when ``valid`` lists the valid values, the last valid one.
+    """
+    donor = F.col(col).isin(list(valid)) if valid is not None else (F.col(col).isNotNull() if ignore_nulls else None)
+    return repair(df, [Repair(col, F.col(col) == F.lit(sentinel), donor)], order)
+
+
+def repair_invalid(
+    df: DataFrame, col: str, valid, order: Column, ignore_nulls: bool = True, valid_donor: bool = False
+) -> DataFrame:
+    """Non-NULL values outside ``valid`` take the last row's value in ``order``; NULL stays."""
+    valid = list(valid)
+    bad = F.col(col).isNotNull() & ~F.col(col).isin(valid)
+    donor = F.col(col).isin(valid) if valid_donor else (F.col(col).isNotNull() if ignore_nulls else None)
+    return repair(df, [Repair(col, bad, donor)], order)

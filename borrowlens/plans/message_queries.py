@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import spec
-from borrowlens.functions.messages import bytes_text
 from borrowlens.operators.model import assemble
 from borrowlens.operators.predictions import class_mix, dedupe, validate_table
 from borrowlens.operators.quality import junk_values, label_mix, quality_profile, validate
@@ -25,6 +24,7 @@ from borrowlens.sources.tables import (
     table_path,
 )
 from borrowlens.streaming.scoring import decode_messages as decode_topic
+from borrowlens.streaming.scoring import message_text as topic_text
 
 REQUEST_COLUMNS = [spec.ID] + spec.FEATURES
 
@@ -62,9 +62,7 @@ def publish_score_requests(spark: SparkSession, folder: str, target: str | None
 
 def message_text(spark: SparkSession, folder: str) -> DataFrame:
     """Key and value bytes of each message as UTF-8 text."""
-    return scoring_messages(spark, folder).select(
-        "partition_id", "msg_offset", bytes_text(F.col("msg_key")).alias("key_text"), bytes_text(F.col("msg_value")).alias("value_text")
-    )
+    return topic_text(scoring_messages(spark, folder))
 
 
 def decode_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,9 +21,10 @@ def read_predictions(spark: SparkSession, path: str, format: str = "parquet") ->
     return reader.load(path)
 
 
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Up to ``n`` rows, unordered (no sort, so no shuffle)."""
-    return df.limit(n)
+def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
+    """Up to ``n`` rows: unordered (no sort, no shuffle), or the first ``n`` in ``order_by``
+    (a top-n sort that keeps only ``n`` rows per task)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
 
 def replace_table(df: DataFrame, path: str, format: str = "parquet", staging: str | None = None) -> str:

@@ -29,6 +29,11 @@ from borrowlens.operators.requests import model_ready, score_rows
 POSITION = ("partition_id", "msg_offset")
 
 
+def message_text(messages: DataFrame, keep=POSITION) -> DataFrame:
+    """Key and value bytes as UTF-8 text (key_text, value_text); invalid bytes become U+FFFD."""
+    return messages.select(*keep, bytes_text(F.col("msg_key")).alias("key_text"), bytes_text(F.col("msg_value")).alias("value_text"))
+
+
 def decode_messages(messages: DataFrame, keep=POSITION, number_literals: bool = True) -> DataFrame:
     """(partition_id, msg_offset, id, 20 features as text) per message."""
     return messages.select(*keep, *decoded_fields(F.col("msg_value"), number_literals=number_literals))

@@ -162,3 +162,28 @@ def test_empty_inputs(spark):
     assert (row["n_values"], row["q1"], row["q3"]) == (0, None, None)
     assert remove_outliers(empty, ["x"]).count() == 0
     assert impute_mode(empty, ["x", "s"]).count() == 0
+
+
+def test_named_entry_points(spark):
+    from borrowlens import spec
+    from borrowlens.functions.codes import duration_months
+    from borrowlens.operators.quantiles import iqr_fences, quartiles
+    from borrowlens.operators.repair import repair_invalid, repair_sentinel
+    from borrowlens.sources.predictions import preview
+
+    rows = [("a", "20", "Doctor", "Low_spent_Small_value_payments"), ("b", "50", "_______", "!@9#%8"), ("c", "30", "Lawyer", None)]
+    df = _repair_frame(spark, rows)
+    order = order_key(age_is_text=True)
+    fixed = repair_invalid(repair_sentinel(df, "occupation", "_______", order), "payment_behaviour", spec.VALID_PAYMENT_BEHAVIOURS, order)
+    got = {r["id"]: (r["occupation"], r["payment_behaviour"]) for r in fixed.collect()}
+    assert got["b"] == ("_______", "!@9#%8")
+    fixed = repair_sentinel(df, "occupation", "_______", order, valid=spec.VALID_OCCUPATIONS)
+    assert {r["id"]: r["occupation"] for r in fixed.collect()}["b"] == "Lawyer"
+
+    nums = _frame(spark, [float(v) for v in list(range(1, 10)) + [100]], "double")
+    assert [tuple(r)[1:] for r in quartiles(nums, ["x"], relative_error=0).collect()] == [(10, 3.0, 8.0)]
+    assert [tuple(r)[1:] for r in iqr_fences(nums, ["x"], relative_error=0).collect()] == [(3.0, 8.0, -4.5, 15.5)]
+
+    texts = _frame(spark, ["22 Years and 1 Months"])
+    assert texts.select(duration_months("x"), duration_months("x", "units")).collect()[0] == (264, 265)
+    assert [r["x"] for r in preview(nums, 2, order_by=[F.col("x").desc()]).collect()] == [100.0, 9.0]
