@@ -53,17 +53,30 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(k).alias(v) for k, v in KAFKA_RENAMES.items()])
 
 
+# Per-micro-batch limits, so a backlog (a long-stopped stream, a first run over a full
+# landing folder) is scored in bounded batches; ``availableNow`` runs honour them too.
+MAX_OFFSETS_PER_TRIGGER = 5_000_000
+MAX_FILES_PER_TRIGGER = 1_000
+
+
 def message_stream(spark: SparkSession, path: str | None = None, format: str = "parquet", glob: str | None = None, **options) -> DataFrame:
-    """The topic as a stream, from the earliest offset.
+    """The topic as a stream, from the earliest offset, in bounded micro-batches.
 
     For Kafka, pass ``subscribe`` and ``kafka.bootstrap.servers``; offsets lost to
     retention are skipped rather than failing the query. For files, ``path`` is the
-    landing folder and ``glob`` an optional file-name filter.
+    landing folder and ``glob`` an optional file-name filter. Options override the
+    defaults, batch limits included.
     """
     if format == "kafka":
-        opts = {"startingOffsets": "earliest", "failOnDataLoss": "false", **options}
+        opts = {
+            "startingOffsets": "earliest",
+            "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER),
+            **options,
+        }
         return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
-    reader = spark.readStream.schema(MESSAGES_SCHEMA).format(format).options(**options)
+    opts = {"maxFilesPerTrigger": str(MAX_FILES_PER_TRIGGER), **options}
+    reader = spark.readStream.schema(MESSAGES_SCHEMA).format(format).options(**opts)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     return reader.load(path)

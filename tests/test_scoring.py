@@ -150,12 +150,13 @@ def test_scheduled_runs_score_only_new_files(spark, tmp_path):
     # The topic arrives in two slices, by message time, between scheduled runs.
     first = messages.filter("msg_ts < timestamp'2026-04-01 00:00:00'")
     second = messages.filter("msg_ts >= timestamp'2026-04-01 00:00:00'")
-    first.write.parquet(f"{landing}/slice=1")
-    source = stream_queries.MessageSource(path=landing, options={"recursiveFileLookup": "true"})
+    first.repartition(3).write.parquet(f"{landing}/slice=1")
+    # One file per micro-batch: a scheduled run works through a backlog in several batches.
+    source = stream_queries.MessageSource(path=landing, options={"recursiveFileLookup": "true", "maxFilesPerTrigger": "1"})
     sinks = stream_queries.Sinks(table=str(tmp_path / "table"), checkpoints=str(tmp_path / "checkpoints"))
     path = model_queries.model_path(spark, folder)
     credit_model(spark, folder)
-    score_available(spark, source, path, sinks)
+    assert score_available(spark, source, path, sinks) >= 3
     assert read_predictions(spark, sinks.table).count() == first.count()
     second.write.parquet(f"{landing}/slice=2")
     score_available(spark, source, path, sinks)
