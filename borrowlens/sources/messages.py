@@ -72,6 +72,8 @@ def message_stream(spark: SparkSession, path: str | None = None, format: str = "
             "startingOffsets": "earliest",
             "failOnDataLoss": "false",
             "maxOffsetsPerTrigger": str(MAX_OFFSETS_PER_TRIGGER),
+            # Split large offset ranges over all cores without a shuffle.
+            "minPartitions": str(spark.sparkContext.defaultParallelism),
             **options,
         }
         return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
