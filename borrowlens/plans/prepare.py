@@ -74,8 +74,9 @@ def prepare_job(
     Reading the written table back cuts the lineage, so later steps (training,
     publishing) start from the stored rows instead of repeating the preparation.
     """
-    write_prepared(prepare(raw, keep_id=keep_id, **options), output)
-    stored = spark.read.parquet(output)
+    prepared = prepare(raw, keep_id=keep_id, **options)
+    write_prepared(prepared, output)
+    stored = spark.read.schema(prepared.schema).parquet(output)
     if show:
         stored.show(show)
     return stored

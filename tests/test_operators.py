@@ -187,3 +187,12 @@ def test_named_entry_points(spark):
     texts = _frame(spark, ["22 Years and 1 Months"])
     assert texts.select(duration_months("x"), duration_months("x", "units")).collect()[0] == (264, 265)
     assert [r["x"] for r in preview(nums, 2, order_by=[F.col("x").desc()]).collect()] == [100.0, 9.0]
+
+
+def test_preparation_of_an_empty_export(spark, tmp_path):
+    from borrowlens import spec
+    from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare_job
+
+    empty = spark.createDataFrame([], spec.RAW_SCHEMA)
+    out = prepare_job(spark, empty, str(tmp_path / "prepared"), show=0)
+    assert out.columns == PREPARED_COLUMNS and out.count() == 0
