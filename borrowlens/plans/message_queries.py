@@ -56,8 +56,8 @@ def publish_score_requests(spark: SparkSession, folder: str, target: str | None
     Returns the published messages as read back from the folder.
     """
     target = target or fresh_dir(spark, "published_requests")
-    publish_messages(score_requests(spark, folder), target)
-    return spark.read.parquet(target).select("msg_key", "msg_value")
+    published = publish_messages(score_requests(spark, folder), target)
+    return spark.read.schema(published.schema).parquet(target)
 
 
 def message_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,7 +99,7 @@ def validate_raw_records(spark: SparkSession, folder: str, run: str | None = Non
     run = run or fresh_dir(spark, "raw_validation")
     failed.write.mode("overwrite").parquet(f"{run}/quarantine")
     passed.write.mode("overwrite").parquet(f"{run}/clean")
-    return spark.read.parquet(f"{run}/quarantine")
+    return spark.read.schema(failed.schema).parquet(f"{run}/quarantine")
 
 
 def label_mix_by_occupation(spark: SparkSession, folder: str) -> DataFrame:

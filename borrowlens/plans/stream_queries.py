@@ -27,7 +27,7 @@ from borrowlens.streaming.jobs import (
     score_available,
     scoring_job,
 )
-from borrowlens.streaming.scoring import decode_typed, score_messages, to_console, wait_until_idle
+from borrowlens.streaming.scoring import corrupt_messages, decode_typed, score_messages, to_console, wait_until_idle
 
 TOPIC_FILE = f"{SCORING_MESSAGES}.parquet"
 
@@ -95,7 +95,8 @@ def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the topic as a stream into typed, zero-filled rows (checkpointed)."""
     sinks = run_sinks(spark, "decoded_stream")
     decode_stream_job(spark, topic_source(folder), sinks)
-    return spark.read.parquet(sinks.table)
+    schema = decode_typed(scoring_messages(spark, folder)).schema
+    return spark.read.schema(schema).parquet(sinks.table)
 
 
 def stream_corrupt_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +104,9 @@ def stream_corrupt_messages(spark: SparkSession, folder: str) -> DataFrame:
     sinks = run_sinks(spark, "quarantine")
     quarantine = f"{sinks.table}_quarantine"
     quarantine_job(spark, topic_source(folder), _trained_model_path(spark, folder), sinks, quarantine)
-    return spark.read.parquet(quarantine).select("partition_id", "msg_offset", "msg_ts", "raw_text")
+    # A clean topic leaves the quarantine without files, so the schema is given.
+    schema = corrupt_messages(scoring_messages(spark, folder)).schema
+    return spark.read.schema(schema).parquet(quarantine)
 
 
 def raw_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
