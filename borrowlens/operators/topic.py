@@ -17,7 +17,8 @@ from borrowlens import spec
 from borrowlens.functions.messages import decoded_fields, is_json_object
 
 OFFSET_BLOCK = 1 << 20
-BLOCK_BROADCAST_LIMIT = 1_000_000
+# Offset blocks (partition, block, timestamp) broadcast when at most this many: a few MB.
+BLOCK_BROADCAST_LIMIT = 200_000
 
 
 def with_late_flag(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:

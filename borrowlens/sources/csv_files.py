@@ -22,8 +22,8 @@ from borrowlens.functions.casts import INTEGER_PATTERN, lenient_float, strip_spa
 
 # A double-quoted segment; a doubled quote inside a field splits it into two segments.
 QUOTED_SEGMENT = r'"[^"]*"'
-# Files with at most this many headers are joined by broadcast.
-HEADER_BROADCAST_LIMIT = 100_000
+# Files with at most this many headers (a few MB) are joined by broadcast.
+HEADER_BROADCAST_LIMIT = 10_000
 
 
 def write_csv(df: DataFrame, path: str) -> str:
