@@ -139,6 +139,31 @@ def holdout_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return score(holdout, model).groupBy(spec.LABEL, "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
+def label_vs_prediction_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per occupation code and credit class: share of rows with that label and share predicted.
+
+    (occupation_numeric, credit_class, n, label_share, predicted_share) over the prepared
+    rows scored by the trained forest; a class far more often predicted than true in one
+    occupation shows where the model leans on that code.
+    """
+    model = credit_model(spark, folder)
+    rows = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared"), show=0)
+    scored = score(rows, model).select(
+        "occupation_numeric", F.col(spec.LABEL).alias("label"), F.col("prediction").cast("int").alias("predicted")
+    )
+    labels = scored.groupBy("occupation_numeric", F.col("label").alias("credit_class")).agg(F.count(F.lit(1)).alias("n_label"))
+    predicted = scored.groupBy("occupation_numeric", F.col("predicted").alias("credit_class")).agg(F.count(F.lit(1)).alias("n_predicted"))
+    totals = scored.groupBy("occupation_numeric").agg(F.count(F.lit(1)).alias("n"))
+    mix = labels.join(predicted, ["occupation_numeric", "credit_class"], "full").join(totals, "occupation_numeric")
+    return mix.select(
+        "occupation_numeric",
+        "credit_class",
+        "n",
+        (F.coalesce("n_label", F.lit(0)) / F.col("n")).alias("label_share"),
+        (F.coalesce("n_predicted", F.lit(0)) / F.col("n")).alias("predicted_share"),
+    )
+
+
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """(position, feature, importance) of the trained credit forest; importances sum to 1."""
     importances = credit_model(spark, folder).stages[-1].featureImportances.toArray()

@@ -165,3 +165,14 @@ def test_scheduled_runs_score_only_new_files(spark, tmp_path):
     batch = score_messages(messages, credit_model(spark, folder))
     assert table.count() == messages.count()
     assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
+
+
+def test_label_and_prediction_shares_sum_to_one(spark):
+    rows = model_queries.label_vs_prediction_by_occupation(spark, table_dir(SMALL)).collect()
+    assert rows
+    by_code = {}
+    for r in rows:
+        label, pred = by_code.get(r["occupation_numeric"], (0.0, 0.0))
+        by_code[r["occupation_numeric"]] = (label + r["label_share"], pred + r["predicted_share"])
+    for label, pred in by_code.values():
+        assert label == pytest.approx(1.0) and pred == pytest.approx(1.0)
