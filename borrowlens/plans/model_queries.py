@@ -60,14 +60,13 @@ def credit_model(spark: SparkSession, folder: str) -> PipelineModel:
 
 def prepare_and_train(spark: SparkSession, folder: str) -> DataFrame:
     """Preparation and training in one job, with no intermediate CSV file."""
-    prepared = prepare(borrower_records(spark, folder)).persist()
-    try:
-        path = model_path(spark, folder)
-        model, summary = train_job(spark, prepared, path)
-        _TRAINED[(spark.sparkContext.applicationId, folder)] = path
-        return spark.createDataFrame(summary.collect(), summary.schema)
-    finally:
-        prepared.unpersist()
+    # Once its statistics are computed the prepared plan is a narrow scan, filter and
+    # projection, and the forest caches its own binned copy, so nothing is persisted here.
+    prepared = prepare(borrower_records(spark, folder))
+    path = model_path(spark, folder)
+    _model, summary = train_job(spark, prepared, path)
+    _TRAINED[(spark.sparkContext.applicationId, folder)] = path
+    return summary
 
 
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,9 +150,13 @@ def label_vs_prediction_by_occupation(spark: SparkSession, folder: str) -> DataF
     scored = score(rows, model).select(
         "occupation_numeric", F.col(spec.LABEL).alias("label"), F.col("prediction").cast("int").alias("predicted")
     )
-    labels = scored.groupBy("occupation_numeric", F.col("label").alias("credit_class")).agg(F.count(F.lit(1)).alias("n_label"))
-    predicted = scored.groupBy("occupation_numeric", F.col("predicted").alias("credit_class")).agg(F.count(F.lit(1)).alias("n_predicted"))
-    totals = scored.groupBy("occupation_numeric").agg(F.count(F.lit(1)).alias("n"))
+    # One scoring pass; the (code, label, prediction) counts are at most codes x 4 x 4
+    # rows, so they are brought back once and the marginals are taken from them.
+    counts = scored.groupBy("occupation_numeric", "label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    counts = spark.createDataFrame(counts.collect(), counts.schema)
+    labels = counts.groupBy("occupation_numeric", F.col("label").alias("credit_class")).agg(F.sum("n").alias("n_label"))
+    predicted = counts.groupBy("occupation_numeric", F.col("predicted").alias("credit_class")).agg(F.sum("n").alias("n_predicted"))
+    totals = counts.groupBy("occupation_numeric").agg(F.sum("n").alias("n"))
     mix = labels.join(predicted, ["occupation_numeric", "credit_class"], "full").join(totals, "occupation_numeric")
     return mix.select(
         "occupation_numeric",
