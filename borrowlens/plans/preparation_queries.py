@@ -25,6 +25,16 @@ def prepare_with_ids(spark: SparkSession, folder: str, output: str | None = None
     return prepare_job(spark, borrower_records(spark, folder), output, keep_id=True, show=0)
 
 
+def prepare_with_exact_fences(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The preparation with exact discrete quartiles for every fence, ids kept.
+
+    Deterministic: the unique answer that the sketch-based preparation approximates,
+    and the one to compare other engines with.
+    """
+    output = output or fresh_dir(spark, "prepared_exact")
+    return prepare_job(spark, borrower_records(spark, folder), output, keep_id=True, show=0, method="exact")
+
+
 def intake_records(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
     """Parse the CSV intake lines; malformed lines go to a quarantine table."""
     records, malformed = parse_intake(borrower_csv_lines(spark, folder))

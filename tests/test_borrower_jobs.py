@@ -48,6 +48,9 @@ def test_preparation_with_exact_fences_matches_reference_sql(spark, folder):
     from borrowlens.plans.prepare import prepare
     from borrowlens.sources.tables import borrower_records
 
+    from borrowlens.plans.preparation_queries import prepare_with_exact_fences
+
     path = table_dir(folder)
     prepared = prepare(borrower_records(spark, path), keep_id=True, method="exact")
     assert_same_rows(prepared, duck(path), sql.PREPARED_WITH_EXACT_FENCES_SQL)
+    assert_same_rows(prepare_with_exact_fences(spark, path), duck(path), sql.PREPARED_WITH_EXACT_FENCES_SQL)
