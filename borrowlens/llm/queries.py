@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import session
-from borrowlens.llm import byte_bpe, exact_dedup, packing, sharding, token_files, url_cascade, word_codec
+from borrowlens.llm import byte_bpe, exact_dedup, near_dedup, packing, sharding, token_files, url_cascade, word_codec
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -72,3 +72,8 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, word_codec.vocabulary_file("word_bpe_49k.json"), END_ID)
     digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(digests)
+
+
+def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with the oldest document (smallest id) that it reaches over near-duplicate links."""
+    return near_dedup.near_duplicates(table(spark, folder, "documents"))

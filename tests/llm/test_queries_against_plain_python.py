@@ -109,3 +109,30 @@ def test_packing_places_every_token_once(spark, folder):
             end += length
         assert end <= 4096
     assert sum(r.length for r in got) > 0.95 * 4096 * len(places)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_near_duplicates_match_all_pairs(spark, folder):
+    rows = read(folder, "documents", "doc_id, text")
+    sets, having = {}, defaultdict(set)
+    for doc_id, text in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text or ""))
+        size = min(5, len(words))
+        sets[doc_id] = {tuple(words[i : i + size]) for i in range(len(words) - size + 1)} if words else set()
+        for shingle in sets[doc_id]:
+            having[shingle].add(doc_id)
+    parent = {i: i for i in sets}
+
+    def root(i):
+        while parent[i] != i:
+            i = parent[i]
+        return i
+
+    for i, own in sets.items():
+        for j in set().union(*(having[s] for s in own)):
+            if j != i and 100 * len(own & sets[j]) >= 75 * len(own | sets[j]):
+                low, high = sorted((root(i), root(j)))
+                parent[high] = low
+    want = [(i, len(sets[i]), root(i), root(i) == i) for i, _ in rows]
+    assert sorted(map(tuple, queries.find_near_duplicates(spark, folder).collect())) == sorted(want)
+    assert sum(kept for *_, kept in want) < len(want)
