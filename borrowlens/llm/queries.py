@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import session
-from borrowlens.llm import byte_bpe, exact_dedup, near_dedup, packing, sharding, token_files, url_cascade, word_codec
+from borrowlens.llm import byte_bpe, digests, exact_dedup, near_dedup, packing, page_text, sharding, token_files, toxicity, url_cascade, word_codec
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -77,3 +77,32 @@ def packed_pieces(docs: DataFrame) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document with the oldest document (smallest id) that it reaches over near-duplicate links."""
     return near_dedup.near_duplicates(table(spark, folder, "documents"))
+
+
+def digest_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's digest, held against that of an edited text and that of the next document."""
+    return digests.digest_with_edits(table(spark, folder, "documents")).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
+
+
+def extract_page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text with its length in code points."""
+    return page_text.extract_articles(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.ToxicityModel:
+    """The classifier, fitted on the labelled documents that aren't held out."""
+    labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~toxicity.held_out(F.col("doc_id")))
+    return toxicity.train(table(spark, folder, "documents").select("doc_id", "text"), labels)
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity score; a third of all documents is held out from training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(spark, folder)).select(
+        "doc_id",
+        toxicity.held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
+    )

@@ -136,3 +136,49 @@ def test_near_duplicates_match_all_pairs(spark, folder):
     want = [(i, len(sets[i]), root(i), root(i) == i) for i, _ in rows]
     assert sorted(map(tuple, queries.find_near_duplicates(spark, folder).collect())) == sorted(want)
     assert sum(kept for *_, kept in want) < len(want)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_digests_of_edited_texts(spark, folder):
+    rows = sorted(((i, t or "") for i, t in read(folder, "documents", "doc_id, text") if i is not None), reverse=True)
+    want = {}
+    for (doc_id, text), (_, following) in zip(rows, rows[1:] + rows[:1]):
+        cut = len(text) // 3
+        want[doc_id] = (len(text), hashlib.sha256((text[: len(text) - cut] + following[:cut]).encode()).hexdigest())
+    got = queries.digest_corpus(spark, folder).collect()
+    assert {r.doc_id: (r.n_chars, r.edited_sha256) for r in got} == want
+    assert len(got) == len(rows)
+    prints = defaultdict(set)
+    for r, text in ((r, dict(rows)[r.doc_id]) for r in got[:300]):
+        prints[text].add(r.fingerprint)
+    assert all(len(p) == 1 for p in prints.values())
+    long = [r for r in got if r.n_chars > 600]
+    assert sum(r.near_edited > r.near_next for r in long) > 0.98 * len(long)
+    assert all(0 <= x <= 1 for r in got for x in (r.near_edited, r.near_next))
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_page_articles(spark, folder):
+    import html
+
+    want = []
+    for page_id, url, page in read(folder, "pages", "page_id, url, html"):
+        found = re.search(r"(?s)<article>(.*)</article>", page or "")
+        # In these pages only b runs on within a line.
+        text = re.sub("<[^>]*>", " ", re.sub("</?b>", "", found[1])) if found else ""
+        text = " ".join(html.unescape(text).split())
+        want.append((page_id, url, text, len(text)))
+    assert sorted(map(tuple, queries.extract_page_articles(spark, folder).collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_toxicity_on_held_out_documents(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels = dict(read(folder, "labels", "doc_id, toxic"))
+    got = queries.score_toxicity(spark, folder).collect()
+    assert len(got) == len(read(folder, "documents", "doc_id"))
+    assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 3 == 1) and r.predicted == (r.score >= 0.7) for r in got)
+    judged = [(r.predicted, labels[r.doc_id]) for r in got if r.held_out and r.doc_id in labels]
+    toxic = [p for p, label in judged if label == 1]
+    clean = [p for p, label in judged if label == 0]
+    assert sum(toxic) > 0.75 * len(toxic)
+    assert sum(clean) < 0.02 * len(clean)
