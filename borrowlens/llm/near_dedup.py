@@ -210,7 +210,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "class_id", "block", F.xxhash64("hood", F.least("block", "other"), F.greatest("block", "other")).alias("task"), (F.col("block") != F.col("other")).alias("crossed")
     )
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), text_or_empty().alias("text"))
-    links = _compare_blocks(texts.join(tasks, "class_id").withColumnRenamed("class_id", "doc_id"))
+    # The members grow with the corpus, so they are never broadcast: one plan for every size.
+    links = _compare_blocks(texts.join(tasks.hint("merge"), "class_id").withColumnRenamed("class_id", "doc_id"))
     found = components(links)
 
     classed = features.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", "class_id"), "set_key", "left")
