@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borrowlens.llm.common import numbered, slices, text_or_empty
+from borrowlens.llm.common import numbered, slices, stored, text_or_empty
 from borrowlens.llm.word_codec import word_ids
 
 CAPACITY = 4096
@@ -91,6 +91,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     from 0 without gaps and end at ``capacity`` at most. Lengths must lie between 1 and
     ``capacity``. Pieces of one length are ranked by document and start.
     """
+    pieces = stored(pieces, "pieces")  # so that sampling for the range exchange doesn't encode them again
     ranked = numbered(pieces, ["length"], ["doc_id", "start"], "length_rank", "packing")
     histogram = dict(map(tuple, ranked.groupBy("length").count().collect()))
     if histogram and not 1 <= min(histogram) <= max(histogram) <= capacity:

@@ -9,6 +9,10 @@ import numpy as np
 
 from borrowlens.llm.common import WordIds
 
+#: Set between words that are encoded on one line; it is a token of its own in either vocabulary.
+MARK = " |"
+WORDS_PER_LINE = 64
+
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     """Path of a vocabulary file in ``tokenizer_dir`` (default: the folder TOKENIZER_DIR names)."""
@@ -28,7 +32,27 @@ def word_ids(path: str, spaces: bool) -> WordIds:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    (mark,) = tokenizer.encode(MARK, add_special_tokens=False).ids
 
-    return WordIds(encode_words, spaces)
+    def encode_lines(lines: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
+
+    def encode_words(words: list[str]) -> list[bytes]:
+        """Ids of each word. Most go through the library many at a time, on lines with a mark after each."""
+        alone = [i for i, w in enumerate(words) if "|" in w or (spaces and w[:1] != " ")]
+        taken = set(alone)
+        together = [i for i in range(len(words)) if i not in taken]
+        out = [b""] * len(words)
+        for i, ids in zip(alone, encode_lines([words[i] for i in alone])):
+            out[i] = ids.tobytes()
+        groups = [together[i : i + WORDS_PER_LINE] for i in range(0, len(together), WORDS_PER_LINE)]
+        join = (MARK if spaces else f"{MARK} ").join
+        for group, ids in zip(groups, encode_lines([join([*(words[i] for i in group), ""]) for group in groups])):
+            raw, ends = ids.tobytes(), (np.flatnonzero(ids == mark) * 4).tolist()
+            start = 0
+            for i, end in zip(group, ends, strict=True):
+                out[i] = raw[start:end]
+                start = end + 4
+        return out
+
+    return WordIds(encode_words, spaces, limit=300_000)
