@@ -57,7 +57,7 @@ def history_months_positional(c) -> Column:
         F.when(text.isNull(), F.lit(None).cast("int"))
         .when(text == "NA", F.lit(0))
         .when(F.size(tokens) < 4, F.lit(None).cast("int"))
-        .otherwise(_to_int(years * 12 + months))
+        .otherwise(_to_int(F.try_add(F.try_multiply(years, F.lit(12)), months)))
     )
 
 
@@ -86,7 +86,7 @@ def history_months_units(c) -> Column:
         F.when(text.isNull(), F.lit(None).cast("int"))
         .when(text == "NA", F.lit(0))
         .when(~(has_year | has_month), F.lit(None).cast("int"))
-        .otherwise(_to_int(years * 12 + months))
+        .otherwise(_to_int(F.try_add(F.try_multiply(years, F.lit(12)), months)))
     )
 
 

@@ -28,49 +28,73 @@ def message_schema(fields=spec.MESSAGE_FIELDS) -> T.StructType:
     return T.StructType([T.StructField(spec.WIRE_NAMES[f], T.StringType()) for f in fields])
 
 
-def is_json_object(value) -> Column:
-    """True where the bytes are valid UTF-8 holding one JSON object; False otherwise.
+#: Holds the text of a message that the JSON reader could not read to its end.
+UNREADABLE = "_unreadable"
+NESTED_OBJECT = r"(?<=[:\[,])\s*\{[^{}]*\}"
+
+
+def parsed_message(value, fields=spec.MESSAGE_FIELDS) -> Column:
+    """A message value parsed once, as a struct of texts; NULL unless it is one JSON value with keys.
 
-    NULL, empty text, invalid UTF-8, truncated JSON, arrays and scalars (the text
-    ``null`` included) are all False.
+    Select it in a projection of its own and take fields from there, so that each
+    payload is parsed once however many fields are used.
     """
     text = _col(value).cast("string")
-    return F.coalesce(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull(), F.lit(False))
+    single = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    schema = message_schema(fields).add(UNREADABLE, T.StringType())
+    parsed = F.from_json(text, schema, {"columnNameOfCorruptRecord": UNREADABLE})
+    return F.when(F.is_valid_utf8(text) & F.json_object_keys(text).isNotNull() & single, parsed)
+
+
+def is_readable(parsed: Column) -> Column:
+    """True where ``parsed_message`` found one JSON object, else False."""
+    return parsed.isNotNull() & parsed.getField(UNREADABLE).isNull()
+
 
+def is_json_object(value) -> Column:
+    """True where the bytes are valid UTF-8 holding one JSON object and nothing else; False otherwise.
+
+    NULL, empty text, invalid UTF-8, truncated JSON, raw control characters, text after
+    the object, arrays and scalars (the text ``null`` included) are all False.
+    """
+    return is_readable(parsed_message(value, spec.MESSAGE_FIELDS[:1]))
 
-def _number_literal(text: Column, wire: str) -> Column:
+
+def _number_literal(text: Column, wire: str, field: Column) -> Column:
     """The literal text of a bare JSON number under key ``wire``, or NULL.
 
-    Spark's JSON reader re-renders numbers (42.50 becomes 42.5); the key is matched
-    unescaped, so a key spelled inside a string value does not count.
+    Spark's JSON reader re-renders numbers (42.50 becomes 42.5). ``text`` has nested
+    objects taken out, and a literal counts only if it equals the field as a number.
     """
     pattern = r'(?<!\\)"' + wire + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
-    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+    literal = F.regexp_extract(text, pattern, 1)
+    return F.when(literal.try_cast("double") == field.try_cast("double"), literal)
 
 
-def decoded_fields(value, fields=spec.MESSAGE_FIELDS, number_literals: bool = True) -> list[Column]:
-    """Text fields of a message value, one column per field, named in lower case.
+def fields_of(parsed: Column, value=None, fields=spec.MESSAGE_FIELDS) -> list[Column]:
+    """Text fields of a ``parsed_message``, one column per field, named in lower case.
 
-    Field names match exactly and case-sensitively. A JSON string gives its text, a
-    JSON number its literal text, JSON null or an absent field NULL; unknown fields are
-    ignored. A payload that is not one JSON object gives NULL in every field.
-    Without ``number_literals`` a bare number comes as Spark renders it, which casts
-    to the same value and spares a scan of the payload per field.
+    Field names match exactly and case-sensitively. A JSON string gives its text, JSON
+    null or an absent field NULL; unknown fields are ignored. A payload that is not one
+    JSON object gives NULL in every field. A bare number comes as Spark renders it, or
+    as its literal text if the message ``value`` is given too.
     """
-    raw = _col(value)
-    text = raw.cast("string")
-    parsed = F.from_json(text, message_schema(fields))
-    ok = is_json_object(raw)
-    out = []
+    ok, out = is_readable(parsed), []
+    text = None if value is None else F.regexp_replace(_col(value).cast("string"), NESTED_OBJECT, "null")
     for f in fields:
         wire = spec.WIRE_NAMES[f]
         field = parsed.getField(wire)
-        if number_literals:
-            field = F.when(field.isNotNull(), F.coalesce(_number_literal(text, wire), field))
+        if text is not None:
+            field = F.when(field.isNotNull(), F.coalesce(_number_literal(text, wire, field), field))
         out.append(F.when(ok, field).alias(f))
     return out
 
 
+def decoded_fields(value, fields=spec.MESSAGE_FIELDS) -> list[Column]:
+    """``fields_of`` a message value, numbers with their literal text, as plain expressions."""
+    return fields_of(parsed_message(value, fields), value, fields)
+
+
 def message_json(fields=spec.MESSAGE_FIELDS) -> Column:
     """One JSON object of strings per row: each field under its wire name, NULL as ''."""
     return F.to_json(

@@ -66,16 +66,13 @@ def encode_categories(df: DataFrame, encodings=spec.ENCODINGS, drop_source: bool
     return df.drop(*[src for src, *_ in present]) if drop_source else df
 
 
-def encode_with_dictionary(df: DataFrame, dictionary: DataFrame, encodings=spec.ENCODINGS, broadcast_limit: int = 10_000) -> DataFrame:
+def encode_with_dictionary(df: DataFrame, dictionary: DataFrame, encodings=spec.ENCODINGS) -> DataFrame:
     """Encode by joining a code table (dictionary, code_text, code) instead of literal maps.
 
     Each column takes the code of the row whose code_text equals the value exactly,
-    else the code of its dictionary's row with NULL code_text. The code table is
-    broadcast only after its size is checked against ``broadcast_limit``; a larger
-    one goes through an ordinary shuffle join.
+    else the code of its dictionary's row with NULL code_text. Adaptive execution picks
+    the join by the code table's real size.
     """
-    size = dictionary.count()
-    small = size <= broadcast_limit
     # One fallback code per dictionary: a handful of scalars, read once.
     defaults = {
         r["dictionary"]: r["code"]
@@ -85,7 +82,6 @@ def encode_with_dictionary(df: DataFrame, dictionary: DataFrame, encodings=spec.
         entries = dictionary.filter((F.col("dictionary") == name) & F.col("code_text").isNotNull()).select(
             F.col("code_text").alias(f"__{dst}_text"), F.col("code").alias(f"__{dst}_code")
         ).distinct()
-        entries = F.broadcast(entries) if small else entries
         df = df.join(entries, df[src] == entries[f"__{dst}_text"], "left")
         df = df.withColumn(dst, F.coalesce(F.col(f"__{dst}_code"), F.lit(defaults.get(name))).cast("int")).drop(
             f"__{dst}_text", f"__{dst}_code"
@@ -100,11 +96,6 @@ def history_months(df: DataFrame, col: str = "credit_history_age", out: str = "c
     return df.drop(col) if drop_source else df
 
 
-def flatten(df: DataFrame, struct_col: str, keep=()) -> DataFrame:
-    """Replace a struct column by its fields, keeping the ``keep`` columns in front."""
-    return df.select(*keep, f"{struct_col}.*")
-
-
 def describe_schema(df: DataFrame) -> list[tuple[int, str, str]]:
     """(position, column name, type) of every column, vectors reported as array<double>."""
     out = []

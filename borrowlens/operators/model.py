@@ -38,7 +38,13 @@ def forest(label: str = spec.LABEL, seed: int = spec.FOREST_SEED, **params) -> R
 
 
 def train(df: DataFrame, features=spec.FEATURES, label: str = spec.LABEL, seed: int = spec.FOREST_SEED, **params) -> PipelineModel:
-    """Fit assembler and forest as one pipeline on every row of ``df``."""
+    """Fit assembler and forest as one pipeline on every row of ``df``.
+
+    The label is declared with all its classes, so a class without rows keeps its place in
+    the forest's probabilities.
+    """
+    classes = {"ml_attr": {"name": label, "type": "nominal", "vals": [str(i) for i in range(spec.NUM_CLASSES)]}}
+    df = df.withMetadata(label, classes)
     return Pipeline(stages=[assembler(features), forest(label, seed, **params)]).fit(df)
 
 

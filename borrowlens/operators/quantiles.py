@@ -16,6 +16,7 @@ targets together; only band boundaries and the final small bands reach the drive
 from __future__ import annotations
 
 import math
+import sys
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -33,7 +34,6 @@ GRID_ERROR = 1.0 / GRID_ACCURACY
 # values, is resolved by exact counting of its distinct values.
 RESOLVE_ROWS = 20_000
 RESOLVE_DISTINCT = 20_000
-MAX_PASSES = 12
 
 
 def clean_double(c) -> F.Column:
@@ -98,13 +98,23 @@ class _Target:
     hi: float | None = None
     below: int = 0  # rows with a value < lo
     size: int = 0  # rows with a value in the band
-    grid: list | None = None  # sketch of the band
-    margin: float = 1.0  # widening factor after a failed band
+    grid: list | None = None  # sketch of the last band scanned, edges included
+    grid_below: int = 0  # rows below that band
+    grid_size: int = 0  # rows in it
+    outer: tuple = (None, None)  # band that surely holds the rank
     distinct: int | None = None  # estimated distinct values in the band, when known
-    saved: tuple | None = None  # last verified band, restored when a new one misses
     value: float | None = None
     done: bool = False
 
+    def settle(self, value: float) -> None:
+        self.value, self.done = value, True
+
+    def step_aside(self, down: bool) -> None:
+        """The band missed the rank: go on in what the outer band has on that side of it."""
+        low, high = self.outer
+        self.lo, self.hi = (low, math.nextafter(self.lo, -math.inf)) if down else (math.nextafter(self.hi, math.inf), high)
+        self.grid, self.size, self.distinct = None, sys.maxsize, None
+
 
 def _in_band(v, t: _Target):
     cond = v.isNotNull()
@@ -122,14 +132,14 @@ def _choose_band(t: _Target) -> tuple[float | None, float | None, float]:
     f*m, so the largest one safely below the wanted rank bounds the band from below
     and the smallest one safely above bounds it from above.
     """
-    m, r = t.size, t.k - t.below
-    slack = t.margin * (GRID_ERROR * m + 1)
+    m, r = t.grid_size, t.k - t.grid_below
+    slack = GRID_ERROR * m + 1
     lo, hi, f_lo, f_hi = t.lo, t.hi, 0.0, 1.0
     for f, g in zip(GRID, t.grid):
-        if g is not None and f * m + slack < r:
+        if g is not None and f * m + slack < r and (t.lo is None or g >= t.lo):
             lo, f_lo = g, f
     for f, g in reversed(list(zip(GRID, t.grid))):
-        if g is not None and f * m - slack >= r:
+        if g is not None and f * m - slack >= r and (t.hi is None or g <= t.hi):
             hi, f_hi = g, f
     return lo, hi, (f_hi - f_lo) * m + 2 * slack
 
@@ -145,6 +155,8 @@ def _sketch_pass(vals: DataFrame, targets: list[_Target], distinct: bool = False
         aggs += [
             F.count(F.when(below, 1)).alias(f"b{i}"),
             F.count(F.when(inside, 1)).alias(f"m{i}"),
+            F.count(F.when(v == F.lit(t.lo), 1)).alias(f"lo{i}"),
+            F.count(F.when(v == F.lit(t.hi), 1)).alias(f"hi{i}"),
             F.percentile_approx(F.when(inside, v), GRID, GRID_ACCURACY).alias(f"g{i}"),
         ]
         if distinct:
@@ -154,13 +166,36 @@ def _sketch_pass(vals: DataFrame, targets: list[_Target], distinct: bool = False
         t.below, t.size, t.grid = row[f"b{i}"], row[f"m{i}"], row[f"g{i}"]
         # Estimates may be low by a few percent; the margin keeps exact counts bounded.
         t.distinct = int(row[f"d{i}"] * 1.2) if distinct else None
+        t.grid_below, t.grid_size = t.below, t.size
+        if not distinct:
+            _narrow(t, row[f"lo{i}"], row[f"hi{i}"])
 
 
-def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
+def _narrow(t: _Target, at_lo: int, at_hi: int) -> None:
+    """Use a band's exact counts: the rank is outside, at an edge, or strictly between the edges.
+
+    Without its edges a band has no very common value left that the last sketch saw, so
+    each pass leaves fewer rows.
+    """
+    if t.k <= t.below:
+        t.step_aside(down=True)
+    elif t.k > t.below + t.size:
+        t.step_aside(down=False)
+    elif t.k <= t.below + at_lo:
+        t.settle(t.lo)
+    elif t.k > t.below + t.size - at_hi:
+        t.settle(t.hi)
+    else:
+        t.below, t.size = t.below + at_lo, t.size - at_lo - at_hi
+        t.lo = None if t.lo is None else math.nextafter(t.lo, math.inf)
+        t.hi = None if t.hi is None else math.nextafter(t.hi, -math.inf)
+
+
+def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> None:
     """Count each band's distinct values exactly and read off the wanted ranks.
 
-    Targets on the same column and band share one set of counts. Returns the
-    targets whose band turned out not to hold their rank.
+    Targets on the same column and band share one set of counts. A target whose band
+    turns out not to hold its rank goes on beside that band.
     """
     bands: dict[tuple, int] = {}
     for t in targets:
@@ -177,7 +212,6 @@ def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
     by_band: dict[int, list] = {}
     for r in counts.collect():
         by_band.setdefault(r["t"], []).append((r["v"], r["n"]))
-    failed = []
     for t in targets:
         rows = by_band.get(bands[(t.column, t.lo, t.hi)], [])
         below = sum(n for v, n in rows if v is None)
@@ -188,10 +222,9 @@ def _resolve_pass(vals: DataFrame, targets: list[_Target]) -> list[_Target]:
                 found = v
                 break
         if found is None or below >= t.k:
-            failed.append(t)
+            t.step_aside(down=below >= t.k)
         else:
-            t.value, t.done = found, True
-    return failed
+            t.settle(found)
 
 
 def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, float]]) -> tuple[dict[str, int], list[float | None]]:
@@ -211,35 +244,19 @@ def exact_rank_values(vals: DataFrame, wanted: list[tuple[str, float]]) -> tuple
         t.k = rank_for(p, t.size)
         t.done = not (1 <= t.k <= t.size)
     pending = [t for t in targets if not t.done]
-    passes = 0
     while pending:
-        passes += 1
-        if passes > MAX_PASSES:
-            raise RuntimeError("exact quantile search did not converge")
-        resolve, narrow = [], []
+        resolve, scan = [], []
         for t in pending:
-            if t.size <= RESOLVE_ROWS or (t.distinct is not None and t.distinct <= RESOLVE_DISTINCT):
-                resolve.append(t)
-                continue
-            t.saved = (t.lo, t.hi, t.below, t.size, t.grid)
-            t.lo, t.hi, expected = _choose_band(t)
-            t.distinct = None
-            (resolve if expected <= RESOLVE_ROWS else narrow).append(t)
-        missed = _resolve_pass(vals, resolve) if resolve else []
-        for t in missed:
-            # The band did not hold the rank: go back to the last verified band, wider.
-            t.lo, t.hi, t.below, t.size, t.grid = t.saved if t.saved else (None, None, 0, t.size, t.grid)
-            t.margin *= 4
-            t.saved = None
-        fresh = list(narrow)
-        if narrow or missed:
-            _sketch_pass(vals, narrow + missed)
-        for t in fresh:
-            if not (t.below < t.k <= t.below + t.size):
-                t.lo, t.hi, t.below, t.size, t.grid = t.saved
-                t.margin *= 4
-            elif t.lo is not None and t.lo == t.hi:
-                t.value, t.done = t.lo, True
+            small = t.size <= RESOLVE_ROWS or (t.distinct is not None and t.distinct <= RESOLVE_DISTINCT)
+            t.outer = (t.lo, t.hi)
+            if not small and t.grid is not None:
+                t.lo, t.hi, expected = _choose_band(t)
+                small, t.distinct = expected <= RESOLVE_ROWS, None
+            (resolve if small else scan).append(t)
+        if resolve:
+            _resolve_pass(vals, resolve)
+        if scan:
+            _sketch_pass(vals, scan)
         pending = [t for t in pending if not t.done]
     return sizes, [t.value for t in targets]
 

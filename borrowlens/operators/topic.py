@@ -14,11 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borrowlens import spec
-from borrowlens.functions.messages import decoded_fields, is_json_object
+from borrowlens.functions.messages import fields_of, is_readable, parsed_message
 
 OFFSET_BLOCK = 1 << 20
-# Offset blocks (partition, block, timestamp) broadcast when at most this many: a few MB.
-BLOCK_BROADCAST_LIMIT = 200_000
 
 
 def with_late_flag(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -27,8 +25,6 @@ def with_late_flag(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
     block_max = rows.groupBy("partition_id", "__block").agg(F.max("msg_ts").alias("__block_max"))
     earlier = Window.partitionBy("partition_id").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     prefix = block_max.select("partition_id", "__block", F.max("__block_max").over(earlier).alias("__before_block"))
-    if prefix.count() <= BLOCK_BROADCAST_LIMIT:
-        prefix = F.broadcast(prefix)
     inside = Window.partitionBy("partition_id", "__block").orderBy("msg_offset").rowsBetween(Window.unboundedPreceding, -1)
     flagged = rows.withColumn("__before_in_block", F.max("msg_ts").over(inside)).join(prefix, ["partition_id", "__block"], "left")
     latest_before = F.greatest(F.col("__before_block"), F.col("__before_in_block"))
@@ -43,14 +39,14 @@ def parse_report(messages: DataFrame) -> DataFrame:
     shuffle to a fixed 40 bytes per message whatever the payload size. All counts
     come from one aggregate over the flagged messages.
     """
-    fields = decoded_fields(F.col("msg_value"), number_literals=False)
-    is_obj = is_json_object(F.col("msg_value"))
+    fields = fields_of(F.col("parsed_message"))
+    is_obj = is_readable(F.col("parsed_message"))
     by_name = {f: col for f, col in zip(spec.MESSAGE_FIELDS, fields)}
     incomplete = F.lit(False)
     for f in spec.FEATURES:
         incomplete = incomplete | by_name[f].isNull() | (by_name[f] == "")
     checked = with_late_flag(
-        messages.select(
+        messages.withColumn("parsed_message", parsed_message(F.col("msg_value"))).select(
             "partition_id",
             "msg_offset",
             "msg_ts",

@@ -7,8 +7,6 @@ every job that scores with it, as the scoring service loads the saved model.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +15,7 @@ from borrowlens import spec
 from borrowlens.operators.model import load_model, save_model, score, train, training_summary
 from borrowlens.operators.requests import model_ready, score_rows
 from borrowlens.plans.prepare import prepare, prepare_job
-from borrowlens.session import fresh_dir, work_dir
+from borrowlens.session import fresh_dir
 from borrowlens.sources.predictions import read_predictions
 from borrowlens.sources.tables import borrower_records, score_requests
 
@@ -25,9 +23,11 @@ _TRAINED: dict[tuple[str, str], str] = {}
 
 
 def model_path(spark: SparkSession, folder: str) -> str:
-    """Where the forest trained on ``folder``'s export is saved."""
-    digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
-    return work_dir(spark, "models", f"credit_forest-{digest}")
+    """Where the forest trained on ``folder``'s export is saved; trains it if this application has not yet."""
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _TRAINED:
+        train_credit_model(spark, folder)
+    return _TRAINED[key]
 
 
 def train_job(spark: SparkSession, prepared: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
@@ -44,28 +44,26 @@ def train_credit_model(spark: SparkSession, folder: str) -> DataFrame:
     training_rows, training_accuracy.
     """
     prepared = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared"), show=0)
-    path = model_path(spark, folder)
+    path = fresh_dir(spark, "credit_forest")
     _model, summary = train_job(spark, prepared, path)
-    _TRAINED[(spark.sparkContext.applicationId, folder)] = path
+    _TRAINED[(spark.sparkContext.applicationId, folder)] = path  # scoring jobs switch once it is complete
     return summary
 
 
 def credit_model(spark: SparkSession, folder: str) -> PipelineModel:
     """The saved forest for ``folder``, trained first if this application has not yet."""
-    key = (spark.sparkContext.applicationId, folder)
-    if key not in _TRAINED:
-        train_credit_model(spark, folder)
-    return load_model(_TRAINED[key])
+    return load_model(model_path(spark, folder))
 
 
 def prepare_and_train(spark: SparkSession, folder: str) -> DataFrame:
-    """Preparation and training in one job, with no intermediate CSV file."""
+    """Preparation and training in one job, with no intermediate CSV file.
+
+    The forest gets a folder of its own; scoring jobs go on with ``train_credit_model``'s.
+    """
     # Once its statistics are computed the prepared plan is a narrow scan, filter and
     # projection, and the forest caches its own binned copy, so nothing is persisted here.
     prepared = prepare(borrower_records(spark, folder))
-    path = model_path(spark, folder)
-    _model, summary = train_job(spark, prepared, path)
-    _TRAINED[(spark.sparkContext.applicationId, folder)] = path
+    _model, summary = train_job(spark, prepared, fresh_dir(spark, "prepare_and_train"))
     return summary
 
 

@@ -27,7 +27,7 @@ from borrowlens.streaming.jobs import (
     score_available,
     scoring_job,
 )
-from borrowlens.streaming.scoring import corrupt_messages, decode_typed, score_messages, to_console, wait_until_idle
+from borrowlens.streaming.scoring import corrupt_messages, decode_typed, score_messages, to_console
 
 TOPIC_FILE = f"{SCORING_MESSAGES}.parquet"
 
@@ -43,22 +43,17 @@ def run_sinks(spark: SparkSession, name: str) -> Sinks:
     return Sinks(table=f"{run}/table", checkpoints=f"{run}/checkpoints")
 
 
-def _trained_model_path(spark: SparkSession, folder: str) -> str:
-    credit_model(spark, folder)
-    return model_path(spark, folder)
-
-
 def score_message_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Score the whole topic into a new prediction table (table and console sinks)."""
     sinks = run_sinks(spark, "score_stream")
-    scoring_job(spark, topic_source(folder), _trained_model_path(spark, folder), sinks, console=True, bounded=True)
+    scoring_job(spark, topic_source(folder), model_path(spark, folder), sinks, console=True, bounded=True)
     return read_predictions(spark, sinks.table)
 
 
 def fan_out_scoring(spark: SparkSession, folder: str) -> DataFrame:
     """One scored stream into two independent sinks; returns the table sink's content."""
     sinks = run_sinks(spark, "fan_out")
-    scoring_job(spark, topic_source(folder), _trained_model_path(spark, folder), sinks, console=True, bounded=True)
+    scoring_job(spark, topic_source(folder), model_path(spark, folder), sinks, console=True, bounded=True)
     return read_predictions(spark, sinks.table)
 
 
@@ -69,7 +64,7 @@ def console_scoring_view(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_messages(topic_source(folder).stream(spark), model)
     query = to_console(scored, sinks.checkpoint("console"))
     try:
-        wait_until_idle(query)
+        query.processAllAvailable()
     finally:
         query.stop()
     return score_messages(scoring_messages(spark, folder), model)
@@ -78,7 +73,7 @@ def console_scoring_view(spark: SparkSession, folder: str) -> DataFrame:
 def score_available_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Two scheduled runs on one checkpoint: the first scores the topic, the second adds nothing."""
     sinks = run_sinks(spark, "daily_scoring")
-    path = _trained_model_path(spark, folder)
+    path = model_path(spark, folder)
     score_available(spark, topic_source(folder), path, sinks)
     score_available(spark, topic_source(folder), path, sinks)
     return read_predictions(spark, sinks.table)
@@ -87,7 +82,7 @@ def score_available_messages(spark: SparkSession, folder: str) -> DataFrame:
 def resume_scoring_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the scoring stream twice at arbitrary points, resume it, and read the table."""
     sinks = run_sinks(spark, "resumed_scoring")
-    interrupt_and_resume(spark, topic_source(folder), _trained_model_path(spark, folder), sinks)
+    interrupt_and_resume(spark, topic_source(folder), model_path(spark, folder), sinks)
     return read_predictions(spark, sinks.table)
 
 
@@ -103,7 +98,7 @@ def stream_corrupt_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine messages that are not one JSON object while every message is scored."""
     sinks = run_sinks(spark, "quarantine")
     quarantine = f"{sinks.table}_quarantine"
-    quarantine_job(spark, topic_source(folder), _trained_model_path(spark, folder), sinks, quarantine)
+    quarantine_job(spark, topic_source(folder), model_path(spark, folder), sinks, quarantine)
     # A clean topic leaves the quarantine without files, so the schema is given.
     schema = corrupt_messages(scoring_messages(spark, folder)).schema
     return spark.read.schema(schema).parquet(quarantine)

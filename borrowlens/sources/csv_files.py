@@ -22,8 +22,6 @@ from borrowlens.functions.casts import INTEGER_PATTERN, lenient_float, strip_spa
 
 # A double-quoted segment; a doubled quote inside a field splits it into two segments.
 QUOTED_SEGMENT = r'"[^"]*"'
-# Files with at most this many headers (a few MB) are joined by broadcast.
-HEADER_BROADCAST_LIMIT = 10_000
 
 
 def write_csv(df: DataFrame, path: str) -> str:
@@ -65,9 +63,6 @@ def parse_intake(lines: DataFrame, schema: T.StructType = spec.RAW_SCHEMA) -> tu
     headers = text.filter(F.col("line_no") == 1).select(
         "file_name", F.col("text").alias("header_text"), F.split(F.col("text"), ",", -1).alias("header")
     )
-    n_files = headers.count()
-    if n_files <= HEADER_BROADCAST_LIMIT:
-        headers = F.broadcast(headers)
     body = text.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
     body = body.filter((F.trim(F.col("text")) != "") & ~F.col("text").eqNullSafe(F.col("header_text")))
     quotes = F.length(F.col("text")) - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))

@@ -19,7 +19,7 @@ from borrowlens.streaming.scoring import (
     corrupt_messages,
     decode_typed,
     fan_out,
-    run_until_first_stop,
+    run_until_stopped,
     score_messages,
     to_console,
     to_table,
@@ -79,11 +79,11 @@ def start_scoring(
 def scoring_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, console: bool = True, bounded: bool = False) -> None:
     """Run the scoring stream until either sink stops; a failure stops both.
 
-    ``bounded`` scores what is available now, lets the console catch up, then stops:
-    the shape of a scheduled run or a test.
+    ``bounded`` scores and shows what is available now, then stops: the shape of a
+    scheduled run.
     """
-    queries = start_scoring(spark, source, model_path, sinks, console, "availableNow" if bounded else None)
-    run_until_first_stop(spark, queries, drain=bounded)
+    triggers = ("availableNow", "availableNow") if bounded else (None, CONSOLE_TRIGGER)
+    run_until_stopped(start_scoring(spark, source, model_path, sinks, console, *triggers), all_of_them=bounded)
 
 
 def score_available(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks) -> int:
@@ -133,11 +133,4 @@ def quarantine_job(spark: SparkSession, source: MessageSource, model_path: str,
         to_table(score_messages(stream, model), sinks.table, sinks.checkpoint("table"), sinks.format, trigger),
         to_table(corrupt_messages(stream), quarantine, sinks.checkpoint("quarantine"), sinks.format, trigger),
     ]
-    if bounded:
-        for q in queries:
-            q.awaitTermination()
-        for q in queries:
-            if q.exception() is not None:
-                raise q.exception()
-    else:
-        run_until_first_stop(spark, queries)
+    run_until_stopped(queries, all_of_them=bounded)

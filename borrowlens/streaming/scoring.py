@@ -14,16 +14,15 @@ that scores what has arrived and stops.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from borrowlens import spec
-from borrowlens.functions.messages import bytes_text, decoded_fields, is_json_object
+from borrowlens.functions.messages import bytes_text, fields_of, is_json_object, parsed_message
 from borrowlens.operators.requests import model_ready, score_rows
 
 POSITION = ("partition_id", "msg_offset")
@@ -36,7 +35,9 @@ def message_text(messages: DataFrame, keep=POSITION) -> DataFrame:
 
 def decode_messages(messages: DataFrame, keep=POSITION, number_literals: bool = True) -> DataFrame:
     """(partition_id, msg_offset, id, 20 features as text) per message."""
-    return messages.select(*keep, *decoded_fields(F.col("msg_value"), number_literals=number_literals))
+    value = F.col("msg_value")
+    parsed = messages.select(*keep, value, parsed_message(value).alias("parsed_message"))
+    return parsed.select(*keep, *fields_of(F.col("parsed_message"), value if number_literals else None))
 
 
 def decode_typed(messages: DataFrame, keep=POSITION) -> DataFrame:
@@ -93,41 +94,22 @@ def fan_out(stream: DataFrame, sinks: list[Callable[[DataFrame], StreamingQuery]
     return [sink(stream) for sink in sinks]
 
 
-def wait_until_idle(query: StreamingQuery, timeout: float = 60.0, poll: float = 0.2) -> None:
-    """Wait until a query has finished at least one batch and no batch is running.
+def run_until_stopped(queries: list[StreamingQuery], all_of_them: bool = False) -> None:
+    """Block until one of the queries stops, then stop the others; re-raise a query's failure.
 
-    Unlike ``processAllAvailable`` this does not wait for a later trigger, so a
-    query on a slow processing-time trigger can be stopped as soon as it caught up.
-    """
-    deadline = time.monotonic() + timeout
-    while query.isActive and time.monotonic() < deadline:
-        status = query.status
-        if query.lastProgress is not None and not status["isTriggerActive"] and not status["isDataAvailable"]:
-            return
-        time.sleep(poll)
-
-
-def run_until_first_stop(spark: SparkSession, queries: list[StreamingQuery], drain: bool = False, timeout: float | None = None) -> None:
-    """Block until any query stops, then stop the others; re-raise a query's failure.
-
-    With ``drain`` the other queries first finish the batch they are on, so a
-    bounded run leaves every sink complete.
+    With ``all_of_them``, for queries that end by themselves once all input is read, wait
+    for each, however many batches that takes; only a failure stops the others.
     """
     try:
-        if timeout is None:
-            spark.streams.awaitAnyTermination()
-        else:
-            spark.streams.awaitAnyTermination(timeout)
-        failed = [q for q in queries if not q.isActive and q.exception() is not None]
-        if drain and not failed:
-            for q in queries:
-                if q.isActive:
-                    wait_until_idle(q)
+        while active := [q for q in queries if q.isActive]:
+            ended = [q for q in queries if not q.isActive]
+            if ended and (not all_of_them or any(q.exception() is not None for q in ended)):
+                break
+            active[0].awaitTermination(1)
     finally:
         for q in queries:
             if q.isActive:
                 q.stop()
-        spark.streams.resetTerminated()
     for q in queries:
         if q.exception() is not None:
             raise q.exception()
