@@ -37,15 +37,15 @@ def forest(label: str = spec.LABEL, seed: int = spec.FOREST_SEED, **params) -> R
     return RandomForestClassifier(featuresCol=VECTOR, labelCol=label, seed=seed, **settings)
 
 
-def train(df: DataFrame, features=spec.FEATURES, label: str = spec.LABEL, seed: int = spec.FOREST_SEED, **params) -> PipelineModel:
-    """Fit assembler and forest as one pipeline on every row of ``df``.
-
-    The label is declared with all its classes, so a class without rows keeps its place in
-    the forest's probabilities.
-    """
+def with_classes(df: DataFrame, label: str = spec.LABEL) -> DataFrame:
+    """Declare the label with all its classes, so that one without rows keeps its place in the probabilities."""
     classes = {"ml_attr": {"name": label, "type": "nominal", "vals": [str(i) for i in range(spec.NUM_CLASSES)]}}
-    df = df.withMetadata(label, classes)
-    return Pipeline(stages=[assembler(features), forest(label, seed, **params)]).fit(df)
+    return df.withMetadata(label, classes)
+
+
+def train(df: DataFrame, features=spec.FEATURES, label: str = spec.LABEL, seed: int = spec.FOREST_SEED, **params) -> PipelineModel:
+    """Fit assembler and forest as one pipeline on every row of ``df``."""
+    return Pipeline(stages=[assembler(features), forest(label, seed, **params)]).fit(with_classes(df, label))
 
 
 def save_model(model: PipelineModel, path: str) -> str:

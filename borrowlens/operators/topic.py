@@ -10,6 +10,8 @@ the maximum of all earlier blocks from a small per-block aggregate, joined back
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from borrowlens import spec
 from borrowlens.functions.messages import fields_of, is_readable, parsed_message
 
 OFFSET_BLOCK = 1 << 20
+RUN_BLOCK = 1 << 14
 
 
 def with_late_flag(messages: DataFrame, block: int = OFFSET_BLOCK) -> DataFrame:
@@ -67,6 +70,36 @@ def parse_report(messages: DataFrame) -> DataFrame:
     )
 
 
+def start_positions(messages: DataFrame, since: datetime | None = None) -> DataFrame:
+    """(partition_id, start_offset): where scoring starts in each topic partition.
+
+    That is the first message stamped at or after ``since``; without one, or without
+    ``since``, the end of the partition.
+    """
+    first = F.min(F.when(F.col("msg_ts") >= F.lit(since).cast("timestamp"), F.col("msg_offset")))
+    return messages.groupBy("partition_id").agg(F.coalesce(first, F.max("msg_offset") + 1).alias("start_offset"))
+
+
+def rows_per_run(runs: DataFrame, messages: DataFrame, block: int = RUN_BLOCK) -> DataFrame:
+    """(run_id, started_at, message_day, rows_appended): what each scoring run appended, by UTC day.
+
+    A run's offset ranges are cut into blocks, so a message only meets the runs that touched
+    its block. A message in several runs counts in each; a run that appended nothing has one
+    row without a day.
+    """
+    started = runs.groupBy("run_id").agg(F.min("started_at").alias("started_at"))
+    ranges = runs.where(F.col("first_offset") <= F.col("last_offset"))
+    blocks = F.sequence(F.floor(F.col("first_offset") / block), F.floor(F.col("last_offset") / block))
+    ranges = ranges.select("run_id", "partition_id", "first_offset", "last_offset", F.explode(blocks).alias("block"))
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("msg_ts") / 86_400).cast("int"))
+    placed = messages.select("partition_id", "msg_offset", day.alias("message_day"), F.floor(F.col("msg_offset") / block).alias("block"))
+    scored = placed.join(ranges, ["partition_id", "block"]).where(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")))
+    appended = scored.groupBy("run_id", "message_day").agg(F.count(F.lit(1)).alias("rows_appended"))
+    return started.join(appended, "run_id", "left").select(
+        "run_id", "started_at", "message_day", F.coalesce("rows_appended", F.lit(0).cast("long")).alias("rows_appended")
+    )
+
+
 def partition_offsets(messages: DataFrame) -> DataFrame:
     """Per topic partition: first and last offset, messages, and offsets missing in between.
 

@@ -23,7 +23,7 @@ from borrowlens.operators.outliers import fence_filter, remove_outliers
 from borrowlens.operators.quantiles import approx_quartiles, exact_quantile_values, exact_quartiles, fences, with_fences
 from borrowlens.operators.repair import invalid_repair, order_key, repair, sentinel_repair
 from borrowlens.operators.stats import column_modes, impute_mode, top_values, value_counts
-from borrowlens.sources.tables import borrower_records, code_dictionary
+from borrowlens.sources.tables import BORROWER_RECORDS, borrower_records, code_dictionary, table_path
 
 # Text or int columns kept by the preparation (the double columns are left out).
 TEXT_OR_INT_COLUMNS = [
@@ -65,7 +65,7 @@ def coerce_dirty_numbers_query(spark: SparkSession, folder: str) -> DataFrame:
 
 def numeric_columns_query(spark: SparkSession, folder: str) -> DataFrame:
     """Columns that count as numeric for outlier removal, in table order."""
-    df = coerce_dirty_numbers(drop_columns(borrower_records(spark, folder)))
+    df = coerce_dirty_numbers(drop_columns(spark.read.parquet(table_path(folder, BORROWER_RECORDS))))
     rows = [(i, name, dtype) for i, (name, dtype) in enumerate(numeric_columns(df))]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 

@@ -10,17 +10,18 @@ from borrowlens.operators.model import assemble
 from borrowlens.operators.predictions import class_mix, dedupe, validate_table
 from borrowlens.operators.quality import junk_values, label_mix, quality_profile, validate
 from borrowlens.operators.requests import cast_failures, decode_features, fill_missing_zero
-from borrowlens.operators.topic import parse_report, partition_offsets
+from borrowlens.operators.topic import parse_report, partition_offsets, rows_per_run
 from borrowlens.functions.codes import encode
 from borrowlens.session import fresh_dir
 from borrowlens.sources.messages import publish_messages
-from borrowlens.sources.predictions import preview, read_predictions, replace_table
+from borrowlens.sources.predictions import append_predictions, clean_predictions, preview, read_predictions
 from borrowlens.sources.tables import (
     PREDICTION_HISTORY,
     borrower_records,
     prediction_history,
     score_requests,
     scoring_messages,
+    scoring_runs,
     table_path,
 )
 from borrowlens.streaming.scoring import decode_messages as decode_topic
@@ -80,6 +81,11 @@ def topic_partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
     return partition_offsets(scoring_messages(spark, folder))
 
 
+def prediction_table_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows each scheduled scoring run appended, per day of message time."""
+    return rows_per_run(scoring_runs(spark, folder), scoring_messages(spark, folder))
+
+
 def raw_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, NULLs, distinct and unusable values of every raw column."""
     return quality_profile(borrower_records(spark, folder))
@@ -129,13 +135,11 @@ def inspect_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_predictions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Replace the prediction table with its distinct rows.
 
-    The stored table is ``table`` when given; otherwise the table in ``folder`` is
-    taken as the source and the de-duplicated table is written to a new folder,
-    since the source may be read-only.
+    Without a ``table``, a new one is made from the history in ``folder``, which may be
+    read-only.
     """
-    if table is not None:
-        replace_table(dedupe(read_predictions(spark, table)), table)
-        return read_predictions(spark, table)
-    target = fresh_dir(spark, "prediction_table")
-    dedupe(prediction_history(spark, folder)).write.mode("overwrite").parquet(target)
-    return read_predictions(spark, target)
+    if table is None:
+        table = fresh_dir(spark, "prediction_table")
+        append_predictions(prediction_history(spark, folder), table)
+    clean_predictions(spark, table, dedupe)
+    return read_predictions(spark, table)

@@ -131,3 +131,13 @@ SELECT topic, partition_id, min(msg_offset) AS first_offset, max(msg_offset) AS
        max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS n_missing
 FROM scoring_messages GROUP BY topic, partition_id
 """
+
+PREDICTION_TABLE_GROWTH_SQL = """
+SELECT run_id, started_at AT TIME ZONE 'UTC' AS started_at, message_day, COALESCE(rows_appended, 0) AS rows_appended
+FROM (SELECT run_id, MIN(started_at) AS started_at FROM scoring_runs GROUP BY run_id)
+LEFT JOIN (
+    SELECT run_id, CAST(msg_ts AT TIME ZONE 'UTC' AS DATE) AS message_day, COUNT(*) AS rows_appended
+    FROM scoring_runs r JOIN scoring_messages m ON r.partition_id = m.partition_id AND m.msg_offset BETWEEN r.first_offset AND r.last_offset
+    GROUP BY ALL
+) USING (run_id)
+"""

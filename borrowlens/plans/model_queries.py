@@ -7,18 +7,23 @@ every job that scores with it, as the scoring service loads the saved model.
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import spec
-from borrowlens.operators.model import load_model, save_model, score, train, training_summary
+from borrowlens.operators.model import assembler, forest, load_model, save_model, score, train, training_summary, with_classes
 from borrowlens.operators.requests import model_ready, score_rows
-from borrowlens.plans.prepare import prepare, prepare_job
+from borrowlens.plans.prepare import prepare_job
+from borrowlens.plans.preparation_queries import prepare_csv_files
 from borrowlens.session import fresh_dir
-from borrowlens.sources.predictions import read_predictions
+from borrowlens.sources.csv_files import read_csv_lines
+from borrowlens.sources.predictions import append_predictions, read_predictions
 from borrowlens.sources.tables import borrower_records, score_requests
 
+TUNING_FOLDS = 3
 _TRAINED: dict[tuple[str, str], str] = {}
 
 
@@ -60,13 +65,28 @@ def prepare_and_train(spark: SparkSession, folder: str) -> DataFrame:
 
     The forest gets a folder of its own; scoring jobs go on with ``train_credit_model``'s.
     """
-    # Once its statistics are computed the prepared plan is a narrow scan, filter and
-    # projection, and the forest caches its own binned copy, so nothing is persisted here.
-    prepared = prepare(borrower_records(spark, folder))
+    prepared = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared"), show=0)
     _model, summary = train_job(spark, prepared, fresh_dir(spark, "prepare_and_train"))
     return summary
 
 
+def train_from_csv_files(spark: SparkSession, files: str) -> DataFrame:
+    """From a folder of raw CSV files to a saved forest, with a CSV hand-off in between.
+
+    One row: files, parsed records and malformed lines, then the forest's summary.
+    """
+    run = fresh_dir(spark, "train_from_csv")
+    prepared, records, malformed = prepare_csv_files(spark, files, f"{run}/prepared_csv")
+    _model, summary = train_job(spark, prepared, f"{run}/model")
+    _lines, headers = read_csv_lines(spark, files)
+    return summary.select(
+        F.lit(headers.count()).cast("long").alias("n_files"),
+        F.lit(records.count()).cast("long").alias("n_records"),
+        F.lit(malformed.count()).cast("long").alias("n_malformed"),
+        "training_rows", "num_trees", "num_features", "num_classes", "training_accuracy",
+    )
+
+
 def model_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Score the request file with the model in memory and with a saved-and-loaded copy."""
     prepared = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared"), show=0)
@@ -96,11 +116,46 @@ def score_prepared_batch(spark: SparkSession, folder: str) -> DataFrame:
     return score(rows, model).select(spec.ID, spec.LABEL, "raw_prediction", "probability", "prediction")
 
 
-def holdout_flag(id_col: str = spec.ID) -> F.Column:
-    """True when the id, read as hexadecimal after its 0x prefix, is divisible by 5."""
+def id_remainder(divisor: int, id_col: str = spec.ID) -> F.Column:
+    """The id, read as hexadecimal after its 0x prefix, modulo ``divisor``; NULL for other ids."""
     digits = F.regexp_extract(F.col(id_col), r"^0[xX]([0-9a-fA-F]+)$", 1)
     value = F.conv(F.nullif(digits, F.lit("")), 16, 10).cast("decimal(38,0)")
-    return F.coalesce(F.pmod(value, F.lit(5)) == 0, F.lit(False))
+    return F.pmod(value, F.lit(divisor)).cast("int")
+
+
+def tune_credit_forest(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean accuracy of each forest size and depth over three folds; the best is fitted on all rows.
+
+    The chosen forest is saved in a folder of its own; scoring jobs keep their model.
+    """
+    rows = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared_with_ids"), keep_id=True, show=0)
+    rows = with_classes(rows.withColumn("fold", F.coalesce(id_remainder(TUNING_FOLDS), F.lit(0))))
+    classifier = forest()
+    grid = ParamGridBuilder().addGrid(classifier.numTrees, [20, 50]).addGrid(classifier.maxDepth, [5, 10]).build()
+    # The validator keeps the first of equally good settings.
+    grid.sort(key=lambda setting: (setting[classifier.numTrees], setting[classifier.maxDepth]))
+    validator = CrossValidator(
+        estimator=Pipeline(stages=[assembler(), classifier]),
+        estimatorParamMaps=grid,
+        evaluator=MulticlassClassificationEvaluator(labelCol=spec.LABEL, metricName="accuracy"),
+        numFolds=TUNING_FOLDS,
+        foldCol="fold",
+    )
+    tuned = validator.fit(rows)
+    save_model(tuned.bestModel, fresh_dir(spark, "tuned_credit_forest"))
+    accuracies, n = [float(a) for a in tuned.avgMetrics], rows.count()
+    return spark.createDataFrame(
+        [
+            (setting[classifier.numTrees], setting[classifier.maxDepth], n, accuracy, i == accuracies.index(max(accuracies)))
+            for i, (setting, accuracy) in enumerate(zip(grid, accuracies))
+        ],
+        "num_trees int, max_depth int, scored_rows bigint, mean_accuracy double, selected boolean",
+    )
+
+
+def holdout_flag(id_col: str = spec.ID) -> F.Column:
+    """True when the id, read as hexadecimal after its 0x prefix, is divisible by 5."""
+    return F.coalesce(id_remainder(5, id_col) == 0, F.lit(False))
 
 
 def _holdout_fit(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, PipelineModel]:
@@ -176,6 +231,5 @@ def predict_score_requests(spark: SparkSession, folder: str, table: str | None =
     """Backfill: score the whole request file and append the rows to a prediction table."""
     model = credit_model(spark, folder)
     table = table or fresh_dir(spark, "prediction_table")
-    scored = score_rows(model_ready(score_requests(spark, folder)), model)
-    scored.write.mode("append").parquet(table)
+    append_predictions(score_rows(model_ready(score_requests(spark, folder)), model), table)
     return read_predictions(spark, table)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from borrowlens import spec
 from borrowlens.operators.quantiles import clean_double
 from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare, prepare_job
-from borrowlens.session import fresh_dir
-from borrowlens.sources.csv_files import parse_intake, read_csv, write_csv
+from borrowlens.session import fresh_dir, stored
+from borrowlens.sources.csv_files import parse_intake, read_csv, read_csv_lines, write_csv
 from borrowlens.sources.tables import borrower_csv_lines, borrower_records, prediction_history
 
 
@@ -60,6 +60,17 @@ def prepare_csv_intake(spark: SparkSession, folder: str, output: str | None = No
     return prepare_job(spark, spark.read.schema(spec.RAW_SCHEMA).parquet(parsed), output, show=0)
 
 
+def prepare_csv_files(spark: SparkSession, files: str, output: str, **options) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Prepare the borrower records of a folder of CSV files and hand them over as CSV in ``output``.
+
+    Returns the prepared rows read back from there, the parsed records and the malformed lines.
+    """
+    records, malformed = parse_intake(*read_csv_lines(spark, files))
+    records = stored(records, "csv_records")
+    write_csv(prepare(records.select(*spec.RAW_COLUMNS), **options), output)
+    return read_csv(spark, output), records, stored(malformed, "csv_quarantine")
+
+
 def csv_roundtrip(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write the prepared rows as CSV with a header, then read them back with inferred types."""
     target = target or fresh_dir(spark, "prepared_csv")

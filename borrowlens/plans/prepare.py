@@ -25,6 +25,7 @@ from borrowlens.operators.columns import coerce_dirty_numbers, drop_columns, enc
 from borrowlens.operators.outliers import remove_outliers
 from borrowlens.operators.repair import order_key, repair_categories
 from borrowlens.operators.stats import impute_mode
+from borrowlens.session import stored
 
 PREPARED_COLUMNS = spec.FEATURES + [spec.LABEL]
 IDENTITY_COLUMNS = [c for c in spec.DROPPED_COLUMNS if c != spec.ID]
@@ -46,13 +47,17 @@ def prepare(
     """
     df = drop_columns(raw, IDENTITY_COLUMNS)
     df = impute_mode(df, spec.KEPT_COLUMNS)
-    df = coerce_dirty_numbers(df)
+    # Stored, so that texts are read as numbers once and the fences reach the Parquet reader.
+    df = stored(coerce_dirty_numbers(df), "typed_records")
     df = remove_outliers(df, spec.NUMERIC_COLUMNS, method=method, relative_error=relative_error)
     df = repair_categories(df, order_key("age", spec.ID), valid_donor=valid_donor)
-    df = encode_categories(df)
-    df = history_months(df, grammar=grammar).filter(F.col("credit_history_age_numeric").isNotNull())
+    return encoded(df, keep_id, grammar).filter(F.col("credit_history_age_numeric").isNotNull())
+
+
+def encoded(df: DataFrame, keep_id: bool = False, grammar: str = "positional") -> DataFrame:
+    """Typed records as features and label: categories as codes, credit history in months."""
     cols = ([spec.ID] if keep_id else []) + PREPARED_COLUMNS
-    return df.select(*cols)
+    return history_months(encode_categories(df), grammar=grammar).select(*cols)
 
 
 def write_prepared(df: DataFrame, path: str, format: str = "parquet") -> str:
@@ -76,7 +81,7 @@ def prepare_job(
     """
     prepared = prepare(raw, keep_id=keep_id, **options)
     write_prepared(prepared, output)
-    stored = spark.read.schema(prepared.schema).parquet(output)
+    written = spark.read.schema(prepared.schema).parquet(output)
     if show:
-        stored.show(show)
-    return stored
+        written.show(show)
+    return written

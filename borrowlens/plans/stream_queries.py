@@ -7,29 +7,42 @@ folder under the shared checkpoint root, holding its table and sink checkpoints.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from borrowlens import spec
-from borrowlens.operators.columns import describe_schema
-from borrowlens.operators.requests import score_rows
+from borrowlens.operators.columns import coerce_dirty_numbers, describe_schema
 from borrowlens.plans.model_queries import credit_model, model_path, train_job
-from borrowlens.plans.prepare import PREPARED_COLUMNS, prepare, prepare_job
+from borrowlens.plans.prepare import PREPARED_COLUMNS, encoded, prepare_job
 from borrowlens.session import fresh_dir
 from borrowlens.sources.messages import publish_messages
 from borrowlens.sources.predictions import read_predictions
-from borrowlens.sources.tables import SCORING_MESSAGES, borrower_records, scoring_messages
+from borrowlens.sources.tables import (
+    BORROWER_RECORDS,
+    MESSAGES_SCHEMA,
+    PREDICTIONS_SCHEMA,
+    SCORING_MESSAGES,
+    borrower_records,
+    scoring_messages,
+    table_path,
+)
 from borrowlens.streaming.jobs import (
     MessageSource,
     Sinks,
+    current_scores_job,
     decode_stream_job,
-    interrupt_and_resume,
     quarantine_job,
+    read_current_scores,
     score_available,
     scoring_job,
 )
-from borrowlens.streaming.scoring import corrupt_messages, decode_typed, score_messages, to_console
+from borrowlens.streaming.scoring import POSITION, corrupt_messages, decode_typed, score_messages, to_console
 
 TOPIC_FILE = f"{SCORING_MESSAGES}.parquet"
+# When the first scoring run over new arrivals started.
+FIRST_RUN = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 
 def topic_source(folder: str) -> MessageSource:
@@ -79,11 +92,25 @@ def score_available_messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_predictions(spark, sinks.table)
 
 
-def resume_scoring_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the scoring stream twice at arbitrary points, resume it, and read the table."""
-    sinks = run_sinks(spark, "resumed_scoring")
-    interrupt_and_resume(spark, topic_source(folder), model_path(spark, folder), sinks)
-    return read_predictions(spark, sinks.table)
+def score_new_arrivals(spark: SparkSession, folder: str, start: str | datetime = FIRST_RUN) -> DataFrame:
+    """Score only what arrives from ``start`` on, in two scheduled runs on one checkpoint.
+
+    Returns the scores with the messages' places on the topic. The second run goes on where
+    the first ended, whatever the topic's end is by then.
+    """
+    sinks = run_sinks(spark, "new_arrivals")
+    path = model_path(spark, folder)
+    for _ in range(2):
+        score_available(spark, topic_source(folder), path, sinks, start, keep=POSITION)
+    places = [MESSAGES_SCHEMA[c] for c in POSITION]
+    return read_predictions(spark, sinks.table, schema=T.StructType(places + PREDICTIONS_SCHEMA.fields))
+
+
+def current_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest score of every record id on the topic."""
+    sinks = run_sinks(spark, "current_scores")
+    current_scores_job(spark, topic_source(folder), model_path(spark, folder), sinks)
+    return read_current_scores(spark, sinks.table)
 
 
 def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,12 +145,17 @@ def raw_to_predictions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Names and types of the prepared table, the decoded stream and the prediction table."""
-    messages = scoring_messages(spark, folder)
+    """Names and types of the prepared table, the decoded stream and the prediction table.
+
+    They follow from the types of the stored tables; no rows are read.
+    """
+    records = spark.read.parquet(table_path(folder, BORROWER_RECORDS))
+    decoded = decode_typed(spark.read.parquet(table_path(folder, SCORING_MESSAGES)))
+    predictions = T.StructType(decoded.drop(*POSITION).schema.fields + [PREDICTIONS_SCHEMA[c] for c in spec.MODEL_COLUMNS])
     datasets = [
-        ("prepared", prepare(borrower_records(spark, folder))),
-        ("decoded", decode_typed(messages)),
-        ("predictions", score_rows(decode_typed(messages, keep=()), credit_model(spark, folder))),
+        ("prepared", describe_schema(encoded(coerce_dirty_numbers(records)))),
+        ("decoded", describe_schema(decoded)),
+        ("predictions", describe_schema(spark.createDataFrame([], predictions))),
     ]
-    rows = [(name, i, column, dtype) for name, df in datasets for i, column, dtype in describe_schema(df)]
+    rows = [(name, *column) for name, columns in datasets for column in columns]
     return spark.createDataFrame(rows, "dataset string, position int, column_name string, data_type string")

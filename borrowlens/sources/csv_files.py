@@ -37,6 +37,23 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.csv(path)
 
 
+def read_csv_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(lines, headers) of the CSV files in a folder, for ``parse_intake``.
+
+    Large files are split over many tasks. ``line_no`` therefore only rises within a file,
+    and a file's header is the first line of its first split.
+    """
+    text = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"),
+        F.col("value").alias("line"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+    )
+    headers = lines.groupBy("file_name").agg(F.min_by("line", F.struct("split_start", "line_no")).alias("line"))
+    return lines.drop("split_start"), headers
+
+
 def _strip_cr(c) -> F.Column:
     return F.regexp_replace(c, "\r$", "")
 
@@ -50,20 +67,20 @@ def _typed(field, dtype) -> F.Column:
     return field
 
 
-def parse_intake(lines: DataFrame, schema: T.StructType = spec.RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
+def parse_intake(lines: DataFrame, headers: DataFrame | None = None, schema: T.StructType = spec.RAW_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """(records, malformed) from raw CSV lines.
 
     records: one row per data line, with ``schema``'s names and types in its order,
     plus file_name and line_no. Blank lines and copies of the header are skipped.
     malformed: (file_name, line_no, line, reason) for lines with an odd number of
     quotes or a field count other than the header's.
+    ``headers`` gives each file's header line; by default it is the line numbered 1.
     """
     wire_to_column = {spec.WIRE_NAMES.get(f.name, f.name): f.name for f in schema.fields}
     text = lines.select("file_name", "line_no", "line", _strip_cr(F.col("line")).alias("text"))
-    headers = text.filter(F.col("line_no") == 1).select(
-        "file_name", F.col("text").alias("header_text"), F.split(F.col("text"), ",", -1).alias("header")
-    )
-    body = text.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
+    headers = (lines.filter(F.col("line_no") == 1) if headers is None else headers).select("file_name", _strip_cr(F.col("line")).alias("header_text"))
+    headers = headers.withColumn("header", F.split(F.col("header_text"), ",", -1))
+    body = text.join(headers, "file_name", "left")
     body = body.filter((F.trim(F.col("text")) != "") & ~F.col("text").eqNullSafe(F.col("header_text")))
     quotes = F.length(F.col("text")) - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
     unquoted = F.regexp_replace(F.col("text"), QUOTED_SEGMENT, "")

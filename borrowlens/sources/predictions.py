@@ -1,44 +1,98 @@
-"""The prediction table: read its latest snapshot, replace it with a cleaned copy.
+"""The prediction table: appended by streams and backfills, cleaned up, read at any time.
 
-The table is appended by the scoring stream. With the Parquet file sink, readers
-that load the folder go through the sink's commit log and never see a partly
-written micro-batch; with ``format="delta"`` the Delta log gives the same guarantee.
+A stored table is a folder with two parts. ``rows/<write>`` holds what one write added, and
+``commits/write=<write>`` holds one row about it, written once its rows are complete. Readers
+take the rows of committed writes only. A clean-up is a write that names the writes it
+replaces, so its commit switches readers from the old rows to the new ones in one step. Files
+of replaced writes stay where they are: running readers still need them.
+
+Any number of writers may append at once; run one clean-up at a time. With
+``format="delta"`` the Delta log gives the same guarantees and its own layout is used.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
-from borrowlens.session import fresh_dir
 from borrowlens.sources.tables import PREDICTIONS_SCHEMA
 
+COMMIT_SCHEMA = "batch string, replaces array<string>, write string"
 
-def read_predictions(spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
-    """The latest committed content of the prediction table."""
-    reader = spark.read.format(format)
-    if format == "parquet":
-        reader = reader.schema(PREDICTIONS_SCHEMA)
-    return reader.load(path)
 
+def _commits(spark: SparkSession, path: str) -> list | None:
+    """The table's commits, a small row for each write; None where no such table is stored."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits").collect()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def _current(commits: list) -> list[str]:
+    """The writes whose rows readers see."""
+    replaced = {write for commit in commits for write in commit["replaces"]}
+    return sorted({commit["write"] for commit in commits} - replaced)
+
+
+def _rows_of(spark: SparkSession, path: str, writes: list[str], schema: T.StructType | str) -> DataFrame:
+    if not writes:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{path}/rows/{write}" for write in writes])
+
+
+def _write(df: DataFrame, path: str, batch: str | None, replaces: list[str]) -> None:
+    write = uuid.uuid4().hex
+    df.write.parquet(f"{path}/rows/{write}")
+    commit = df.sparkSession.createDataFrame([(batch, replaces)], "batch string, replaces array<string>")
+    commit.coalesce(1).write.parquet(f"{path}/commits/write={write}")
 
-def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
-    """Up to ``n`` rows: unordered (no sort, no shuffle), or the first ``n`` in ``order_by``
-    (a top-n sort that keeps only ``n`` rows per task)."""
-    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)
 
+def read_predictions(spark: SparkSession, path: str, format: str = "parquet", schema: T.StructType | str = PREDICTIONS_SCHEMA) -> DataFrame:
+    """The latest committed content of a prediction table, or of a plain Parquet file or folder."""
+    if format != "parquet":
+        return spark.read.format(format).load(path)
+    commits = _commits(spark, path)
+    if commits is None:
+        return spark.read.schema(schema).parquet(path)
+    return _rows_of(spark, path, _current(commits), schema)
 
-def replace_table(df: DataFrame, path: str, format: str = "parquet", staging: str | None = None) -> str:
-    """Overwrite the table at ``path`` with ``df``, which may be read from that same table.
 
-    Delta overwrites atomically in one step. For plain files the result is first
-    written to ``staging`` (a new folder under the checkpoint root by default), so
-    the source is fully read before the table is replaced.
+def create_predictions(spark: SparkSession, path: str, schema: T.StructType | str = PREDICTIONS_SCHEMA) -> None:
+    """Make an empty table unless there is one, so that it can be read before its first rows."""
+    if _commits(spark, path) is None:
+        _write(spark.createDataFrame([], schema), path, None, [])
+
+
+def append_predictions(df: DataFrame, path: str, format: str = "parquet", batch: str | None = None) -> None:
+    """Add ``df``'s rows to the table, which is made if need be.
+
+    ``batch`` names a write that may be tried again: once committed, it is not repeated,
+    even if a clean-up has replaced its rows since.
     """
-    spark = df.sparkSession
-    if format == "delta":
-        df.write.format("delta").mode("overwrite").save(path)
-        return path
-    staging = staging or fresh_dir(spark, "table_staging")
-    df.write.format(format).mode("overwrite").save(staging)
-    spark.read.format(format).load(staging).write.format(format).mode("overwrite").save(path)
-    return path
+    if format != "parquet":
+        df.write.format(format).mode("append").save(path)
+        return
+    if batch is not None and any(c["batch"] == batch for c in _commits(df.sparkSession, path) or []):
+        return
+    _write(df, path, batch, [])
+
+
+def clean_predictions(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], format: str = "parquet", schema: T.StructType | str = PREDICTIONS_SCHEMA) -> None:
+    """Replace the table's rows by ``change(rows)``; rows appended meanwhile are kept as they are."""
+    if format != "parquet":
+        change(read_predictions(spark, path, format)).write.format(format).mode("overwrite").save(path)
+        return
+    writes = _current(_commits(spark, path) or [])
+    _write(change(_rows_of(spark, path, writes, schema)), path, None, writes)
+
+
+def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:
+    """Up to ``n`` rows: unordered (no sort, no shuffle), or the first ``n`` in ``order_by``
+    (a top-n sort that keeps only ``n`` rows per task)."""
+    return df.orderBy(*order_by).limit(n) if order_by else df.limit(n)

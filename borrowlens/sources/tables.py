@@ -18,6 +18,7 @@ SCORE_REQUESTS = "score_requests"
 SCORING_MESSAGES = "scoring_messages"
 PREDICTION_HISTORY = "prediction_history"
 CODE_DICTIONARY = "code_dictionary"
+SCORING_RUNS = "scoring_runs"
 
 CSV_LINES_SCHEMA = T.StructType(
     [
@@ -64,6 +65,7 @@ SCHEMAS = {
     SCORING_MESSAGES: MESSAGES_SCHEMA,
     PREDICTION_HISTORY: PREDICTIONS_SCHEMA,
     CODE_DICTIONARY: CODE_DICTIONARY_SCHEMA,
+    SCORING_RUNS: "run_id bigint, started_at timestamp, partition_id int, first_offset bigint, last_offset bigint",
 }
 
 
@@ -102,6 +104,11 @@ def prediction_history(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PREDICTION_HISTORY)
 
 
+def scoring_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The offsets that each scheduled scoring run took from the topic."""
+    return read_table(spark, folder, SCORING_RUNS)
+
+
 def code_dictionary(spark: SparkSession, folder: str) -> DataFrame:
     """The fixed category code table."""
     return read_table(spark, folder, CODE_DICTIONARY)

@@ -8,24 +8,33 @@ folders resumes where it stopped.
 
 from __future__ import annotations
 
-import time
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from borrowlens.operators.model import load_model
-from borrowlens.sources.messages import message_stream
+from borrowlens.operators.topic import start_positions
+from borrowlens.sources.messages import message_stream, read_messages
+from borrowlens.sources.predictions import read_predictions
 from borrowlens.streaming.scoring import (
     corrupt_messages,
     decode_typed,
     fan_out,
+    latest_updates,
+    newest_scores,
     run_until_stopped,
     score_messages,
     to_console,
+    to_predictions,
     to_table,
 )
 
 CONSOLE_TRIGGER = "10 seconds"
+CURRENT_SCORES_SCHEMA = (
+    "id string, partition_id int, msg_offset bigint, msg_ts timestamp, n_messages bigint, probability array<double>, prediction double"
+)
 
 
 @dataclass(frozen=True)
@@ -40,6 +49,26 @@ class MessageSource:
     def stream(self, spark: SparkSession) -> DataFrame:
         return message_stream(spark, self.path, self.format, self.glob, **self.options)
 
+    def stream_from(self, spark: SparkSession, start: str | datetime, positions: str) -> DataFrame:
+        """The stream from ``start``: "earliest", "latest" or a moment.
+
+        Only the first run chooses: Kafka's start goes into the checkpoint, and for message
+        files the start offsets are kept in the folder ``positions``.
+        """
+        if start == "earliest":
+            return self.stream(spark)
+        moment = None if start == "latest" else start
+        if self.format == "kafka":
+            where = {"startingOffsets": "latest"} if moment is None else {
+                "startingTimestamp": str(int(moment.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"
+            }
+            return replace(self, options={**self.options, **where}).stream(spark)
+        delivered = read_messages(spark, self.path, self.format, self.glob)
+        start_positions(delivered, moment).coalesce(1).write.mode("ignore").parquet(positions)
+        known = spark.read.schema("partition_id int, start_offset bigint").parquet(positions)
+        rows = self.stream(spark).join(known, "partition_id", "left")
+        return rows.where(F.col("msg_offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
+
 
 @dataclass(frozen=True)
 class Sinks:
@@ -61,55 +90,54 @@ def start_scoring(
     console: bool = True,
     table_trigger: str | None = None,
     console_trigger: str | None = CONSOLE_TRIGGER,
+    start: str | datetime = "earliest",
+    keep=(),
 ):
     """Load the model once and start the table sink and, optionally, the console view.
 
     Returns the started queries. Each sink is an independent query that reads and
-    scores every message for itself.
+    scores every message for itself. ``start`` is where a first run begins; ``keep`` names
+    message columns to store with the scores.
     """
     model = load_model(model_path)
-    scored = score_messages(source.stream(spark), model)
+    scored = score_messages(source.stream_from(spark, start, sinks.checkpoint("start_positions")), model, keep)
     spark.streams.resetTerminated()
-    outputs = [lambda s: to_table(s, sinks.table, sinks.checkpoint("table"), sinks.format, table_trigger)]
+    outputs = [lambda s: to_predictions(s, sinks.table, sinks.checkpoint("table"), sinks.format, table_trigger)]
     if console:
         outputs.append(lambda s: to_console(s, sinks.checkpoint("console"), console_trigger))
     return fan_out(scored, outputs)
 
 
-def scoring_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, console: bool = True, bounded: bool = False) -> None:
+def scoring_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, console: bool = True, bounded: bool = False, start: str | datetime = "earliest") -> None:
     """Run the scoring stream until either sink stops; a failure stops both.
 
     ``bounded`` scores and shows what is available now, then stops: the shape of a
     scheduled run.
     """
     triggers = ("availableNow", "availableNow") if bounded else (None, CONSOLE_TRIGGER)
-    run_until_stopped(start_scoring(spark, source, model_path, sinks, console, *triggers), all_of_them=bounded)
+    run_until_stopped(start_scoring(spark, source, model_path, sinks, console, *triggers, start), all_of_them=bounded)
 
 
-def score_available(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks) -> int:
-    """One scheduled run: score every message since the last run, append, stop.
-
-    Returns the number of micro-batches this run committed (0 when nothing was new).
-    """
-    (query,) = start_scoring(spark, source, model_path, sinks, console=False, table_trigger="availableNow")
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return sum(1 for p in query.recentProgress if p.get("numInputRows", 0) > 0)
+def score_available(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, start: str | datetime = "earliest", keep=()) -> None:
+    """One scheduled run: score every message since the last run, append, stop."""
+    queries = start_scoring(spark, source, model_path, sinks, console=False, table_trigger="availableNow", start=start, keep=keep)
+    run_until_stopped(queries, all_of_them=True)
 
 
-def interrupt_and_resume(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, stops: int = 2, wait: float = 0.5) -> None:
-    """Start the scoring stream, stop it after ``wait`` seconds, ``stops`` times, then finish.
+def current_scores_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, bounded: bool = True) -> None:
+    """Keep the newest score of every record id, updated as messages arrive.
 
-    A stop may land inside a micro-batch; the file sink's commit log and the
-    checkpoint make the resumed query neither lose nor repeat a message.
+    Each batch appends the rows of the ids it touched; ``read_current_scores`` shows the
+    latest of each.
     """
-    for _ in range(stops):
-        (query,) = start_scoring(spark, source, model_path, sinks, console=False, table_trigger=None)
-        time.sleep(wait)
-        query.stop()
-    (query,) = start_scoring(spark, source, model_path, sinks, console=False, table_trigger="availableNow")
-    query.awaitTermination()
+    scored = score_messages(source.stream(spark), load_model(model_path), keep=("partition_id", "msg_offset", "msg_ts"))
+    trigger = "availableNow" if bounded else None
+    run_until_stopped([to_predictions(newest_scores(scored), sinks.table, sinks.checkpoint("current"), trigger=trigger, mode="update")])
+
+
+def read_current_scores(spark: SparkSession, table: str) -> DataFrame:
+    """One row per record id, as of the last committed batch."""
+    return latest_updates(read_predictions(spark, table, schema=CURRENT_SCORES_SCHEMA))
 
 
 def decode_stream_job(spark: SparkSession, source: MessageSource, sinks: Sinks, bounded: bool = True) -> None:
@@ -130,7 +158,7 @@ def quarantine_job(spark: SparkSession, source: MessageSource, model_path: str,
     trigger = "availableNow" if bounded else None
     spark.streams.resetTerminated()
     queries = [
-        to_table(score_messages(stream, model), sinks.table, sinks.checkpoint("table"), sinks.format, trigger),
+        to_predictions(score_messages(stream, model), sinks.table, sinks.checkpoint("table"), sinks.format, trigger),
         to_table(corrupt_messages(stream), quarantine, sinks.checkpoint("quarantine"), sinks.format, trigger),
     ]
     run_until_stopped(queries, all_of_them=bounded)

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from borrowlens import spec
 from borrowlens.functions.messages import bytes_text, fields_of, is_json_object, parsed_message
 from borrowlens.operators.requests import model_ready, score_rows
+from borrowlens.sources.predictions import append_predictions, create_predictions
 
 POSITION = ("partition_id", "msg_offset")
 
@@ -50,6 +51,26 @@ def score_messages(messages: DataFrame, model: PipelineModel, keep=()) -> DataFr
     return score_rows(decode_typed(messages, keep), model, keep=(*keep, spec.ID))
 
 
+def newest_scores(scored: DataFrame) -> DataFrame:
+    """One row per record id: its newest message's place and score, and how many messages named it.
+
+    ``scored`` carries partition_id, msg_offset and msg_ts. The newest message has the latest
+    time, then the highest partition and offset, so arrival order doesn't matter. Works on a
+    stream too, whose state then holds one row per id. Rows without an id are left out.
+    """
+    newest = F.max(F.struct("msg_ts", "partition_id", "msg_offset", "probability", "prediction"))
+    per_id = scored.where(F.col(spec.ID).isNotNull()).groupBy(spec.ID).agg(newest.alias("newest"), F.count(F.lit(1)).alias("n_messages"))
+    place = [F.col(f"newest.{c}") for c in ("partition_id", "msg_offset", "msg_ts")]
+    return per_id.select(spec.ID, *place, "n_messages", "newest.probability", "newest.prediction")
+
+
+def latest_updates(updates: DataFrame) -> DataFrame:
+    """One row per id from all rows ever written for it: the one that counted most messages."""
+    rest = [c for c in updates.columns if c not in (spec.ID, "n_messages")]
+    latest = updates.groupBy(spec.ID).agg(F.max(F.struct("n_messages", *rest)).alias("latest"))
+    return latest.select(spec.ID, *[f"latest.{c}" for c in updates.columns if c != spec.ID])
+
+
 def corrupt_messages(messages: DataFrame) -> DataFrame:
     """Messages whose payload is not one JSON object, with the payload as text."""
     return messages.filter(~is_json_object(F.col("msg_value"))).select(
@@ -75,6 +96,24 @@ def to_table(stream: DataFrame, path: str, checkpoint: str, format: str = "parqu
     return _trigger(writer, trigger).start(path)
 
 
+def to_predictions(stream: DataFrame, path: str, checkpoint: str, format: str = "parquet", trigger: str | None = None, mode: str = "append") -> StreamingQuery:
+    """Append the stream to a prediction table that other writers may share, exactly once per batch.
+
+    A batch carries the stream's own id, which its checkpoint keeps over restarts, so a batch
+    tried again after a crash is recognised.
+    """
+    if format != "parquet":
+        return to_table(stream, path, checkpoint, format, trigger)
+    create_predictions(stream.sparkSession, path, stream.schema)
+    context = stream.sparkSession.sparkContext
+
+    def append(rows: DataFrame, number: int) -> None:
+        append_predictions(rows, path, batch=f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
+
+    writer = stream.writeStream.foreachBatch(append).outputMode(mode).option("checkpointLocation", checkpoint)
+    return _trigger(writer, trigger).start()
+
+
 def to_console(stream: DataFrame, checkpoint: str, trigger: str | None = "10 seconds", rows: int = 20, name: str | None = None) -> StreamingQuery:
     """Print each micro-batch to the console in update mode (append, for a stateless stream)."""
     writer = (

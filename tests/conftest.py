@@ -19,6 +19,7 @@ TABLES = [
     "scoring_messages",
     "prediction_history",
     "code_dictionary",
+    "scoring_runs",
 ]
 
 

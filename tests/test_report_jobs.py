@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from borrowlens.plans import customer_queries as c
 from borrowlens.plans import message_queries as q
 from borrowlens.plans import message_sql as sql
 from tests.conftest import assert_same_rows, duck, table_dir
@@ -19,6 +20,10 @@ CASES = [
     (q.prediction_class_mix, sql.PREDICTION_CLASS_MIX_SQL),
     (q.validate_prediction_table, sql.VALIDATE_PREDICTION_TABLE_SQL),
     (q.dedupe_predictions, sql.DEDUPE_PREDICTIONS_SQL),
+    (q.prediction_table_growth, sql.PREDICTION_TABLE_GROWTH_SQL),
+    (c.borrower_profiles, c.BORROWER_PROFILES_SQL),
+    (c.credit_class_migration, c.CREDIT_CLASS_MIGRATION_SQL),
+    (c.loan_type_risk, c.LOAN_TYPE_RISK_SQL),
     (q.topic_partition_offsets, sql.TOPIC_PARTITION_OFFSETS_SQL),
 ]
 
