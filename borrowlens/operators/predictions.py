@@ -7,7 +7,7 @@ prediction, features equal to the feature columns) and can be de-duplicated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borrowlens import spec
@@ -22,10 +22,8 @@ def class_mix(df: DataFrame) -> DataFrame:
     """
     conf = F.try_element_at(F.col("probability"), (F.col("prediction").cast("int") + 1))
     per_class = df.groupBy("prediction").agg(F.count(F.lit(1)).alias("n"), F.avg(conf).alias("mean_probability"))
-    total = df.agg(F.count(F.lit(1)).alias("total")).collect()[0]["total"]
-    return per_class.select(
-        "prediction", "n", (F.col("n") / F.lit(total)).cast("double").alias("share"), "mean_probability"
-    )
+    total = F.sum("n").over(Window.partitionBy())  # over one row per class
+    return per_class.select("prediction", "n", (F.col("n") / total).alias("share"), "mean_probability")
 
 
 def _argmax(arr) -> F.Column:
