@@ -47,7 +47,7 @@ class ByteBpe:
         }
         self._pair_keys = np.array(sorted(pairs), np.int64)
         self._pair_ranks = np.array([pairs[k] for k in self._pair_keys.tolist()], np.int64)
-        self.word_ids = WordIds(self.encode_words, spaces=True)
+        self.word_ids = WordIds(self.encode_words)
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of each joined pair, ``NONE`` where there is no such token or no right side."""

@@ -58,32 +58,40 @@ def numbered(df: DataFrame, group: list[str], order: list[str], into: str, name:
     return rows.join(F.broadcast(spans), same).select(*df.columns, (F.col(place) + F.col("shift")).alias(into))
 
 
+LONG_RUN = re.compile(r"\s (?!\S)").search
+
+
+def cut_at_spaces(text: str) -> tuple[str, list[str]]:
+    """The start of a text and the words after it, each of which follows a single space.
+
+    Byte-level vocabularies encode a word together with the space before it, so a text's ids
+    are those of its parts in a row. A text where cutting would split a longer run of white
+    space stays whole.
+    """
+    if LONG_RUN(text):
+        return text, []
+    first, *rest = text.split(" ")
+    return first, rest
+
+
 class WordIds:
     """Token ids of texts, put together from the ids of their space-separated words.
 
-    Both vocabularies used here never merge across a space that follows a word, so a text's
-    ids are its words' ids in a row. Each distinct word is encoded once and remembered, up
-    to ``limit`` words. ``encode_words`` maps a list of strings to a list of ids as bytes.
-    With ``spaces`` a word is encoded together with the space before it, and texts for which
-    cutting at single spaces would split a longer run of white space are encoded whole.
-    When ``limit`` is reached, words not met since the last time are forgotten.
+    Each distinct word is encoded once, many at a time, and remembered, up to ``limit``
+    words. ``encode_words`` maps a list of strings to a list of ids as bytes. When ``limit``
+    is reached, words not met since the last time are forgotten.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], spaces: bool, limit: int = 200_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 200_000):
         self._encode_words = encode_words
-        self._spaces = spaces
         self._limit = limit
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
-        self._long_run = re.compile(r"\s (?!\S)").search
 
-    def _cut(self, text: str) -> list[str]:
+    @staticmethod
+    def _cut(text: str) -> list[str]:
         """Keys of a text's words; a key that starts with a space stands for text with none before it."""
-        if not self._spaces:
-            return text.split()
-        if self._long_run(text):
-            return [" " + text]
-        first, *rest = text.split(" ")
+        first, rest = cut_at_spaces(text)
         return [" " + first, *rest]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
@@ -95,6 +103,6 @@ class WordIds:
         again = missing & self._older.keys()
         self._known.update((k, self._older[k]) for k in again)
         missing = list(missing - again)
-        plain = [k[1:] if k[:1] == " " else " " + k for k in missing] if self._spaces else missing
+        plain = [k[1:] if k[:1] == " " else " " + k for k in missing]
         self._known.update(zip(missing, self._encode_words(plain), strict=True))
         return [b"".join(map(self._known.__getitem__, keys)) for keys in cut]

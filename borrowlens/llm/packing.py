@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from borrowlens.llm.common import numbered, slices, stored, text_or_empty
-from borrowlens.llm.word_codec import word_ids
+from borrowlens.llm.word_codec import text_encoder
 
 CAPACITY = 4096
 
@@ -36,12 +36,12 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int =
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_ids(vocabulary, False)
+        encode = text_encoder(vocabulary, False)
         for part in slices(batches):
             rows = [
                 (doc_id, at // 4, len(piece := ids[at : at + 4 * capacity]) // 4, len(ids) // 4, piece)
-                for doc_id, text_ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True)
-                for ids in (text_ids + end,)
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True)
+                for ids in (encode(text) + end,)
                 for at in range(0, len(ids), 4 * capacity)
             ]
             columns = zip(*rows)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens.llm.common import slices, text_or_empty
-from borrowlens.llm.word_codec import word_ids
+from borrowlens.llm.word_codec import text_encoder
 
 SEQUENCE = 2048
 ROWS_PER_BATCH = 256
@@ -91,11 +91,11 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         files.create_dir(root, recursive=True)
         name = f"{root}/tokens-{TaskContext.get().partitionId():06d}.arrow"
         draft = f"{name}.{uuid.uuid4().hex}"
-        encode, end, rows, total = word_ids(vocabulary, True), np.array([end_id], ID_TYPE), _Rows(), 0
+        encode, end, rows, total = text_encoder(vocabulary, True), np.array([end_id], ID_TYPE), _Rows(), 0
         with files.open_output_stream(draft) as out, pa.ipc.new_file(out, FILE_SCHEMA) as writer:
             for part in slices(batches):
-                for doc_id, ids in zip(part.column(0).to_pylist(), encode(part.column(1).to_pylist()), strict=True):
-                    tokens = np.concatenate([np.frombuffer(ids, "<u4").astype(ID_TYPE), end])
+                for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    tokens = np.concatenate([np.frombuffer(encode(text), "<u4").astype(ID_TYPE), end])
                     rows.add(doc_id, tokens)
                     total += len(tokens)
                     if rows.waiting >= ROWS_PER_BATCH * SEQUENCE:

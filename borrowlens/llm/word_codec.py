@@ -4,14 +4,20 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 
 import numpy as np
 
-from borrowlens.llm.common import WordIds
+from borrowlens.llm.common import cut_at_spaces
 
-#: Set between words that are encoded on one line; it is a token of its own in either vocabulary.
-MARK = " |"
-WORDS_PER_LINE = 64
+#: A word of Latin letters, perhaps with punctuation after it. Both vocabularies encode the two
+#: parts separately, and no letter among these is changed by Unicode normalisation.
+PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+#: The characters that stand for bytes in byte-level vocabularies, where they aren't the same as in Latin-1.
+BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+SPACE = chr(BYTE_CHARACTERS[ord(" ")])
+#: Words that a worker remembers; some 200 bytes each.
+REMEMBERED = 500_000
 
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -19,40 +25,72 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-@functools.lru_cache(maxsize=2)
-def word_ids(path: str, spaces: bool) -> WordIds:
-    """Encoder of texts to 32-bit ids, built once per Python worker.
+class _Remembered(dict):
+    """Values of a function, remembered until there are too many."""
+
+    def __init__(self, function):
+        self._function = function
+
+    def __missing__(self, key: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        value = self[key] = self._function(key)
+        return value
+
 
-    Strings of special tokens in a text are ordinary text. ``spaces`` says whether the
-    vocabulary keeps white space (see ``WordIds``).
+class TextEncoder:
+    """Encoder of texts to little-endian unsigned 32-bit ids, equal to the library's for the whole text.
+
+    ``spaces`` says whether the vocabulary keeps white space and capitals. A text's ids are
+    its words' ids in a row, so each distinct word is encoded once. Plain words go straight
+    to the vocabulary's merge model; all others take the library's whole way. Strings of
+    special tokens in a text are ordinary text.
     """
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
-
-    (mark,) = tokenizer.encode(MARK, add_special_tokens=False).ids
-
-    def encode_lines(lines: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(lines, add_special_tokens=False)]
-
-    def encode_words(words: list[str]) -> list[bytes]:
-        """Ids of each word. Most go through the library many at a time, on lines with a mark after each."""
-        alone = [i for i, w in enumerate(words) if "|" in w or (spaces and w[:1] != " ")]
-        taken = set(alone)
-        together = [i for i in range(len(words)) if i not in taken]
-        out = [b""] * len(words)
-        for i, ids in zip(alone, encode_lines([words[i] for i in alone])):
-            out[i] = ids.tobytes()
-        groups = [together[i : i + WORDS_PER_LINE] for i in range(0, len(together), WORDS_PER_LINE)]
-        join = (MARK if spaces else f"{MARK} ").join
-        for group, ids in zip(groups, encode_lines([join([*(words[i] for i in group), ""]) for group in groups])):
-            raw, ends = ids.tobytes(), (np.flatnonzero(ids == mark) * 4).tolist()
-            start = 0
-            for i, end in zip(group, ends, strict=True):
-                out[i] = raw[start:end]
-                start = end + 4
-        return out
-
-    return WordIds(encode_words, spaces, limit=300_000)
+
+    def __init__(self, path: str, spaces: bool):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = True
+        self._merge = self._tokenizer.model.tokenize
+        self._spaces = spaces
+        self._letters = _Remembered(self._encode_letters)
+        self._words = _Remembered(self._encode_spaced if spaces else self._encode_word)
+
+    def _encode_whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _encode_letters(self, letters: str) -> bytes:
+        if letters.isascii():
+            characters = letters.replace(" ", SPACE)
+        else:
+            characters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return b"".join([token.id.to_bytes(4, "little") for token in self._merge(characters)])
+
+    def _encode_word(self, word: str) -> bytes:
+        plain = PLAIN_WORD(word)
+        if not plain:
+            return self._encode_whole(word)
+        letters, marks = plain.groups()
+        ids = self._letters[letters if self._spaces else letters.lower()]
+        return ids + self._marks(marks) if marks else ids
+
+    @functools.lru_cache(maxsize=1000)
+    def _marks(self, marks: str) -> bytes:
+        return self._encode_whole(marks)
+
+    def _encode_spaced(self, word: str) -> bytes:
+        return self._encode_word(" " + word)
+
+    def __call__(self, text: str) -> bytes:
+        if not self._spaces:
+            return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
+        first, rest = cut_at_spaces(text)
+        return self._encode_word(first) + b"".join(map(self._words.__getitem__, rest))
+
+
+@functools.lru_cache(maxsize=2)
+def text_encoder(path: str, spaces: bool) -> TextEncoder:
+    """The encoder of a vocabulary file, built once per Python worker."""
+    return TextEncoder(path, spaces)
