@@ -14,14 +14,14 @@ from borrowlens import session
 SLICE_ROWS = 256
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to a new folder of the shared checkpoint folder and read it back.
 
     Later steps then start from stored rows: a lost executor costs no recomputation of
     what came before, and values that depend on how rows were dealt out stay fixed.
     """
     path = session.fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

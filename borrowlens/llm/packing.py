@@ -89,16 +89,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     Every piece keeps its columns and gets a place of its own; in a sequence, offsets run
     from 0 without gaps and end at ``capacity`` at most. Lengths must lie between 1 and
-    ``capacity``. Pieces of one length are ranked by document and start.
+    ``capacity``. Pieces of one length are ranked by document and start. Only these keys are
+    sorted; the other columns are stored once and exchanged once, to meet their places.
     """
-    pieces = stored(pieces, "pieces")  # so that sampling for the range exchange doesn't encode them again
-    ranked = numbered(pieces, ["length"], ["doc_id", "start"], "length_rank", "packing")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("piece", F.monotonically_increasing_id()), "pieces", compression="zstd")
+    ranked = numbered(pieces.select("piece", "length", "doc_id", "start"), ["length"], ["doc_id", "start"], "length_rank", "packing").select("piece", "length", "length_rank")
     histogram = dict(map(tuple, ranked.groupBy("length").count().collect()))
     if histogram and not 1 <= min(histogram) <= max(histogram) <= capacity:
         raise ValueError(f"lengths must lie between 1 and {capacity}")
     table = np.array(placements(histogram, capacity), np.int64).reshape(-1, 5)
     shared = pieces.sparkSession.sparkContext.broadcast(table)
-    names = [*pieces.columns, "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, ranks, each, first, offset = shared.value.T
@@ -108,7 +109,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             at = np.searchsorted(keys, (length << 48) | rank, "right") - 1
             nth = rank - ranks[at]
             places = [pa.array(first[at] + nth // each[at]), pa.array(offset[at] + nth % each[at] * length)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], *places], names)
+            yield pa.RecordBatch.from_arrays([batch.column(0), *places], ["piece", "sequence_id", "offset"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInArrow(run, f"{schema}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(run, "piece long, sequence_id long, offset long")
+    return pieces.join(placed.hint("shuffle_hash"), "piece").select(*columns, "sequence_id", "offset")

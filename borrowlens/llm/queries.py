@@ -63,15 +63,15 @@ def write_and_read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_corpus(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents' tokens packed into sequences of 4096, one row for each piece."""
-    return packed_pieces(table(spark, folder, "documents"))
+    """All documents' tokens packed into sequences of 4096, one row for each piece with a digest of its ids."""
+    return packed_pieces(table(spark, folder, "documents")).select(
+        "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
-    """The place of each piece of ``docs`` in the packed sequences, with a digest of its ids."""
-    pieces = packing.token_pieces(docs, word_codec.vocabulary_file("word_bpe_49k.json"), END_ID)
-    digests = pieces.select("doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack(digests)
+    """The token ids of each piece of ``docs`` with their place in the packed sequences."""
+    return packing.pack(packing.token_pieces(docs, word_codec.vocabulary_file("word_bpe_49k.json"), END_ID))
 
 
 def find_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The remaining documents' tokens, packed into sequences of 4,096."""
+    """The remaining documents' token ids, each piece with its sequence of 4,096 and its offset there."""
     return queries.packed_pieces(docs)
 
 

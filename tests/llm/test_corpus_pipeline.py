@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
+from itertools import accumulate
 
 import corpus_pipeline
 
@@ -20,3 +22,10 @@ def test_stages_pass_documents_on(spark):
     assert len(set(texts)) == len(texts)
     packed = corpus_pipeline.run(spark, folder)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+    sequences = defaultdict(dict)
+    for r in packed.collect():
+        assert len(r.token_ids) == 4 * r.length
+        sequences[r.sequence_id][r.offset] = bytes(r.token_ids)
+    for pieces in sequences.values():
+        ends = list(accumulate(len(pieces[at]) // 4 for at in sorted(pieces)))
+        assert sorted(pieces) == [0, *ends[:-1]] and ends[-1] <= 4096
