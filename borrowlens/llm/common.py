@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -37,13 +38,14 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterato
             yield batch.slice(start, rows)
 
 
-def numbered(df: DataFrame, group: list[str], order: list[str], into: str, name: str) -> DataFrame:
+def numbered(df: DataFrame, group: list[str], order: list[str], into: str, name: str, few_groups: bool = True) -> DataFrame:
     """Number the rows of each group from 0 without gaps, in ``order``, and store the result.
 
     One range exchange sorts the rows by group and order, so a hot group spreads over many
     partitions. A group's rows lie side by side there: its number of spans is bounded by the
     number of partitions, and adding up span sizes turns places in a partition into numbers.
     Equal rows get numbers in any order; null sorts first and forms a group like any value.
+    The spans are broadcast, unless ``few_groups`` is false because groups grow with the data.
     """
     keys = [*group, *order]
     row, part, place = f"{into}_row", f"{into}_part", f"{into}_place"
@@ -55,7 +57,34 @@ def numbered(df: DataFrame, group: list[str], order: list[str], into: str, name:
     same = F.col(part) == F.col("span_part")
     for g in group:
         same &= F.col(g).eqNullSafe(F.col(f"span_{g}"))
-    return rows.join(F.broadcast(spans), same).select(*df.columns, (F.col(place) + F.col("shift")).alias(into))
+    return rows.join(F.broadcast(spans) if few_groups else spans, same).select(*df.columns, (F.col(place) + F.col("shift")).alias(into))
+
+
+class Remembered(dict):
+    """Values of a function, remembered up to ``most_bytes`` of memory; then all are forgotten.
+
+    Keys and values of more than ``LARGE`` bytes are computed again each time.
+    """
+
+    LARGE = 1024
+    #: Of a dictionary entry, besides its key and value.
+    ENTRY = 100
+
+    def __init__(self, function: Callable, most_bytes: int = 128 << 20):
+        self._function = function
+        self._most_bytes = most_bytes
+        self.held_bytes = 0
+
+    def __missing__(self, key):
+        value = self._function(key)
+        size = self.ENTRY + sys.getsizeof(key) + sys.getsizeof(value)
+        if size <= self.LARGE:
+            if self.held_bytes + size > self._most_bytes:
+                self.clear()
+                self.held_bytes = 0
+            self[key] = value
+            self.held_bytes += size
+        return value
 
 
 LONG_RUN = re.compile(r"\s (?!\S)").search

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import session
-from borrowlens.llm import byte_bpe, digests, exact_dedup, near_dedup, packing, page_text, sharding, token_files, toxicity, url_cascade, word_codec
+from borrowlens.llm import byte_bpe, digests, exact_dedup, manifest, near_dedup, packing, page_text, sentence_pieces, sharding, token_files, toxicity, url_cascade, whitening, word_codec
 
 URL_RULES = [
     ("allow", "com", "/"),
@@ -106,3 +106,33 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= toxicity.TOXIC_SCORE).cast("int").alias("predicted"),
     )
+
+
+def verify_tampered_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in the corpus manifest, and whether a copy of it still belongs there.
+
+    Copies of documents with an even checksum of their id have lost their line breaks.
+    """
+    fields = [F.col(c) for c in manifest.FIELDS]
+    even = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = manifest.leaf_digest(*fields[:-1], F.when(even, F.translate("text", "\n", "")).otherwise(F.col("text")))
+    proven = manifest.build_manifest(table(spark, folder, "documents"), copy).withColumn("folded_root", manifest.folded_root(F.col("copy_leaf"), F.col("witness")))
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("witness")).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of SentencePiece tokens, with digests of its ids and of the decoded text."""
+    path = sentence_pieces.model_file()
+    encoded = sentence_pieces.encode_texts(table(spark, folder, "documents"), path)
+    return sentence_pieces.decode_ids(encoded, path).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whiten_embedding_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened values of each embedding, with what they explain of the variance."""
+    values = whitening.whiten_embeddings(table(spark, folder, "embeddings").select("vec_id", "embedding"))
+    return values.withColumn("deviation", F.col("deviation").try_cast("long"))
