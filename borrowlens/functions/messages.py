@@ -31,6 +31,7 @@ def message_schema(fields=spec.MESSAGE_FIELDS) -> T.StructType:
 #: Holds the text of a message that the JSON reader could not read to its end.
 UNREADABLE = "_unreadable"
 NESTED_OBJECT = r"(?<=[:\[,])\s*\{[^{}]*\}"
+BARE_NUMBER = r":\s*-?[0-9]"
 
 
 def parsed_message(value, fields=spec.MESSAGE_FIELDS) -> Column:
@@ -60,39 +61,47 @@ def is_json_object(value) -> Column:
     return is_readable(parsed_message(value, spec.MESSAGE_FIELDS[:1]))
 
 
+def number_text(value) -> Column:
+    """The message as text, nested objects taken out, if it may hold a number without quotes; else NULL.
+
+    Messages hold strings, as a rule, so one look at a message spares all its fields the search for literals.
+    """
+    text = _col(value).cast("string")
+    return F.when(text.rlike(BARE_NUMBER), F.regexp_replace(text, NESTED_OBJECT, "null"))
+
+
 def _number_literal(text: Column, wire: str, field: Column) -> Column:
     """The literal text of a bare JSON number under key ``wire``, or NULL.
 
-    Spark's JSON reader re-renders numbers (42.50 becomes 42.5). ``text`` has nested
-    objects taken out, and a literal counts only if it equals the field as a number.
+    Spark's JSON reader re-renders numbers (42.50 becomes 42.5). ``text`` comes from
+    ``number_text``, and a literal counts only if it equals the field as a number.
     """
     pattern = r'(?<!\\)"' + wire + r'"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}]'
     literal = F.regexp_extract(text, pattern, 1)
     return F.when(literal.try_cast("double") == field.try_cast("double"), literal)
 
 
-def fields_of(parsed: Column, value=None, fields=spec.MESSAGE_FIELDS) -> list[Column]:
+def fields_of(parsed: Column, numbers: Column | None = None, fields=spec.MESSAGE_FIELDS) -> list[Column]:
     """Text fields of a ``parsed_message``, one column per field, named in lower case.
 
     Field names match exactly and case-sensitively. A JSON string gives its text, JSON
     null or an absent field NULL; unknown fields are ignored. A payload that is not one
     JSON object gives NULL in every field. A bare number comes as Spark renders it, or
-    as its literal text if the message ``value`` is given too.
+    as its literal text if the message's ``number_text`` is given too.
     """
     ok, out = is_readable(parsed), []
-    text = None if value is None else F.regexp_replace(_col(value).cast("string"), NESTED_OBJECT, "null")
     for f in fields:
         wire = spec.WIRE_NAMES[f]
         field = parsed.getField(wire)
-        if text is not None:
-            field = F.when(field.isNotNull(), F.coalesce(_number_literal(text, wire, field), field))
+        if numbers is not None:
+            field = F.when(field.isNotNull(), F.coalesce(F.when(numbers.isNotNull(), _number_literal(numbers, wire, field)), field))
         out.append(F.when(ok, field).alias(f))
     return out
 
 
 def decoded_fields(value, fields=spec.MESSAGE_FIELDS) -> list[Column]:
     """``fields_of`` a message value, numbers with their literal text, as plain expressions."""
-    return fields_of(parsed_message(value, fields), value, fields)
+    return fields_of(parsed_message(value, fields), number_text(value), fields)
 
 
 def message_json(fields=spec.MESSAGE_FIELDS) -> Column:

@@ -1,8 +1,8 @@
-"""Reports and clean-up over the stored prediction table.
+"""Reports over the stored prediction table.
 
 The table may hold repeated rows left by restarted scoring runs; it is checked
 against the laws of the scoring job (vector lengths, probabilities, arg-max
-prediction, features equal to the feature columns) and can be de-duplicated.
+prediction, features equal to the feature columns).
 """
 
 from __future__ import annotations
@@ -68,8 +68,3 @@ def validate_table(df: DataFrame) -> DataFrame:
     ).select(*[F.coalesce(F.col(c), F.lit(0).cast("long")).alias(c) for c in [
         "n_rows", "n_null_id", "n_repeated", "n_bad_length", "n_bad_probability", "n_bad_prediction", "n_feature_mismatch"
     ]])
-
-
-def dedupe(df: DataFrame) -> DataFrame:
-    """Each distinct row once (lists compared element by element, NULL equal to NULL)."""
-    return df.distinct()

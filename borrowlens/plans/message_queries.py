@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from borrowlens import spec
 from borrowlens.operators.model import assemble
-from borrowlens.operators.predictions import class_mix, dedupe, validate_table
+from borrowlens.operators.predictions import class_mix, validate_table
 from borrowlens.operators.quality import junk_values, label_mix, quality_profile, validate
 from borrowlens.operators.requests import cast_failures, decode_features, fill_missing_zero
 from borrowlens.operators.topic import parse_report, partition_offsets, rows_per_run
 from borrowlens.functions.codes import encode
 from borrowlens.session import fresh_dir
 from borrowlens.sources.messages import publish_messages
-from borrowlens.sources.predictions import append_predictions, clean_predictions, preview, read_predictions
+from borrowlens.sources import predictions
+from borrowlens.sources.predictions import append_predictions, preview, read_predictions
 from borrowlens.sources.tables import (
     PREDICTION_HISTORY,
     borrower_records,
@@ -141,5 +142,5 @@ def dedupe_predictions(spark: SparkSession, folder: str, table: str | None = Non
     if table is None:
         table = fresh_dir(spark, "prediction_table")
         append_predictions(prediction_history(spark, folder), table)
-    clean_predictions(spark, table, dedupe)
+    predictions.dedupe_predictions(spark, table)
     return read_predictions(spark, table)

@@ -1,95 +1,65 @@
 """The prediction table: appended by streams and backfills, cleaned up, read at any time.
 
-A stored table is a folder with two parts. ``rows/<write>`` holds what one write added, and
-``commits/write=<write>`` holds one row about it, written once its rows are complete. Readers
-take the rows of committed writes only. A clean-up is a write that names the writes it
-replaces, so its commit switches readers from the old rows to the new ones in one step. Files
-of replaced writes stay where they are: running readers still need them.
-
-Any number of writers may append at once; run one clean-up at a time. With
-``format="delta"`` the Delta log gives the same guarantees and its own layout is used.
+The table is a Parquet folder with one partition for each write. A write that is tried again
+after a crash replaces its own partition, so it adds nothing twice, and the cost of a write
+doesn't depend on how many there were before. Any Parquet reader sees the right rows.
+
+``format="delta"`` appends to a Delta table instead, whose log also makes clean-ups atomic.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from borrowlens.session import stored
 from borrowlens.sources.tables import PREDICTIONS_SCHEMA
 
-COMMIT_SCHEMA = "batch string, replaces array<string>, write string"
-
-
-def _commits(spark: SparkSession, path: str) -> list | None:
-    """The table's commits, a small row for each write; None where no such table is stored."""
-    try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{path}/commits").collect()
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-
-
-def _current(commits: list) -> list[str]:
-    """The writes whose rows readers see."""
-    replaced = {write for commit in commits for write in commit["replaces"]}
-    return sorted({commit["write"] for commit in commits} - replaced)
-
+#: Partition column that names the write a row came with.
+BATCH = "batch"
 
-def _rows_of(spark: SparkSession, path: str, writes: list[str], schema: T.StructType | str) -> DataFrame:
-    if not writes:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*[f"{path}/rows/{write}" for write in writes])
 
-
-def _write(df: DataFrame, path: str, batch: str | None, replaces: list[str]) -> None:
-    write = uuid.uuid4().hex
-    df.write.parquet(f"{path}/rows/{write}")
-    commit = df.sparkSession.createDataFrame([(batch, replaces)], "batch string, replaces array<string>")
-    commit.coalesce(1).write.parquet(f"{path}/commits/write={write}")
+def write_partitions(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions (by column ``by``) that ``df`` has rows for, each in one step; keep all others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def read_predictions(spark: SparkSession, path: str, format: str = "parquet", schema: T.StructType | str = PREDICTIONS_SCHEMA) -> DataFrame:
-    """The latest committed content of a prediction table, or of a plain Parquet file or folder."""
+    """The rows of a prediction table, or of a plain Parquet file or folder."""
     if format != "parquet":
         return spark.read.format(format).load(path)
-    commits = _commits(spark, path)
-    if commits is None:
-        return spark.read.schema(schema).parquet(path)
-    return _rows_of(spark, path, _current(commits), schema)
-
-
-def create_predictions(spark: SparkSession, path: str, schema: T.StructType | str = PREDICTIONS_SCHEMA) -> None:
-    """Make an empty table unless there is one, so that it can be read before its first rows."""
-    if _commits(spark, path) is None:
-        _write(spark.createDataFrame([], schema), path, None, [])
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def append_predictions(df: DataFrame, path: str, format: str = "parquet", batch: str | None = None) -> None:
     """Add ``df``'s rows to the table, which is made if need be.
 
-    ``batch`` names a write that may be tried again: once committed, it is not repeated,
-    even if a clean-up has replaced its rows since.
+    ``batch`` names a write that may be tried again; its last try is the one that counts.
     """
     if format != "parquet":
         df.write.format(format).mode("append").save(path)
         return
-    if batch is not None and any(c["batch"] == batch for c in _commits(df.sparkSession, path) or []):
-        return
-    _write(df, path, batch, [])
+    write_partitions(df.withColumn(BATCH, F.lit(batch or f"write-{uuid.uuid4().hex}")), path, BATCH)
+
 
+def dedupe_predictions(spark: SparkSession, path: str, format: str = "parquet", schema: T.StructType | str = PREDICTIONS_SCHEMA) -> None:
+    """Replace the table's content with its distinct rows, in a single partition.
 
-def clean_predictions(spark: SparkSession, path: str, change: Callable[[DataFrame], DataFrame], format: str = "parquet", schema: T.StructType | str = PREDICTIONS_SCHEMA) -> None:
-    """Replace the table's rows by ``change(rows)``; rows appended meanwhile are kept as they are."""
+    The distinct rows are stored apart first. Let no other job write to a Parquet table
+    meanwhile, and don't read it: its files are replaced one after the other. A stream may go
+    on afterwards. If it has to repeat its last batch, the rows of that batch are there twice
+    until the next clean-up.
+    """
+    rows = read_predictions(spark, path, format, schema).distinct()
     if format != "parquet":
-        change(read_predictions(spark, path, format)).write.format(format).mode("overwrite").save(path)
+        rows.write.format(format).mode("overwrite").save(path)
         return
-    writes = _current(_commits(spark, path) or [])
-    _write(change(_rows_of(spark, path, writes, schema)), path, None, writes)
+    distinct = stored(rows, "distinct_predictions").withColumn(BATCH, F.lit(f"clean-{uuid.uuid4().hex}"))
+    distinct.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(BATCH).parquet(path)
 
 
 def preview(df: DataFrame, n: int = 20, order_by=None) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +23,11 @@ from borrowlens.streaming.scoring import (
     corrupt_messages,
     decode_typed,
     fan_out,
-    latest_updates,
     newest_scores,
     run_until_stopped,
     score_messages,
     to_console,
+    to_current_scores,
     to_predictions,
     to_table,
 )
@@ -35,6 +36,25 @@ CONSOLE_TRIGGER = "10 seconds"
 CURRENT_SCORES_SCHEMA = (
     "id string, partition_id int, msg_offset bigint, msg_ts timestamp, n_messages bigint, probability array<double>, prediction double"
 )
+POSITIONS_SCHEMA = "partition_id int, start_offset bigint"
+
+
+def kept_positions(spark: SparkSession, path: str, delivered: DataFrame, since: datetime | None) -> DataFrame:
+    """(partition_id, start_offset) of the first run, chosen and stored by it and read by all later ones.
+
+    The row without a partition is written with the others, in one file. So a folder without
+    it was left by a run that crashed before its choice was complete, and the choice is made anew.
+    """
+    try:
+        known = spark.read.schema(POSITIONS_SCHEMA).parquet(path)
+        if not known.isEmpty():
+            return known
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    complete = spark.createDataFrame([(None, 0)], POSITIONS_SCHEMA)
+    start_positions(delivered, since).union(complete).coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(POSITIONS_SCHEMA).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -63,10 +83,8 @@ class MessageSource:
                 "startingTimestamp": str(int(moment.timestamp() * 1000)), "startingOffsetsByTimestampStrategy": "latest"
             }
             return replace(self, options={**self.options, **where}).stream(spark)
-        delivered = read_messages(spark, self.path, self.format, self.glob)
-        start_positions(delivered, moment).coalesce(1).write.mode("ignore").parquet(positions)
-        known = spark.read.schema("partition_id int, start_offset bigint").parquet(positions)
-        rows = self.stream(spark).join(known, "partition_id", "left")
+        delivered = read_messages(spark, self.path, self.format, self.glob, **self.options)
+        rows = self.stream(spark).join(kept_positions(spark, positions, delivered, moment), "partition_id", "left")
         return rows.where(F.col("msg_offset") >= F.coalesce("start_offset", F.lit(0))).drop("start_offset")
 
 
@@ -127,17 +145,16 @@ def score_available(spark: SparkSession, source: MessageSource, model_path: str,
 def current_scores_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, bounded: bool = True) -> None:
     """Keep the newest score of every record id, updated as messages arrive.
 
-    Each batch appends the rows of the ids it touched; ``read_current_scores`` shows the
-    latest of each.
+    Each batch replaces the rows of the ids it touched.
     """
     scored = score_messages(source.stream(spark), load_model(model_path), keep=("partition_id", "msg_offset", "msg_ts"))
     trigger = "availableNow" if bounded else None
-    run_until_stopped([to_predictions(newest_scores(scored), sinks.table, sinks.checkpoint("current"), trigger=trigger, mode="update")])
+    run_until_stopped([to_current_scores(newest_scores(scored), sinks.table, sinks.checkpoint("current"), trigger)])
 
 
 def read_current_scores(spark: SparkSession, table: str) -> DataFrame:
-    """One row per record id, as of the last committed batch."""
-    return latest_updates(read_predictions(spark, table, schema=CURRENT_SCORES_SCHEMA))
+    """One row per record id, as of the last batch."""
+    return read_predictions(spark, table, schema=CURRENT_SCORES_SCHEMA)
 
 
 def decode_stream_job(spark: SparkSession, source: MessageSource, sinks: Sinks, bounded: bool = True) -> None:

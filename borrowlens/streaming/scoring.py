@@ -5,9 +5,9 @@ features, and apply the forest; one output row per message, replays and unreadab
 payloads included (an unreadable message is scored as all zeros with a NULL id).
 There is no shuffle, so every micro-batch is a single narrow stage.
 
-Each sink is its own query with its own checkpoint. The table sink appends each
+Each sink is its own query with its own checkpoint. The table sink adds each
 micro-batch exactly once: after a stop or crash the query resumes from its
-checkpoint, and readers only see committed batches. Triggers are arguments: a
+checkpoint, and a batch that is tried again replaces its own rows. Triggers are arguments: a
 continuous run, a 10-second console view, or ``availableNow`` for a scheduled run
 that scores what has arrived and stops.
 """
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from borrowlens import spec
-from borrowlens.functions.messages import bytes_text, fields_of, is_json_object, parsed_message
+from borrowlens.functions.messages import bytes_text, fields_of, is_json_object, number_text, parsed_message
 from borrowlens.operators.requests import model_ready, score_rows
-from borrowlens.sources.predictions import append_predictions, create_predictions
+from borrowlens.sources.predictions import BATCH, append_predictions, write_partitions
 
 POSITION = ("partition_id", "msg_offset")
+#: Partitions of a table of current scores.
+SCORE_BUCKETS = 64
 
 
 def message_text(messages: DataFrame, keep=POSITION) -> DataFrame:
@@ -34,16 +36,16 @@ def message_text(messages: DataFrame, keep=POSITION) -> DataFrame:
     return messages.select(*keep, bytes_text(F.col("msg_key")).alias("key_text"), bytes_text(F.col("msg_value")).alias("value_text"))
 
 
-def decode_messages(messages: DataFrame, keep=POSITION, number_literals: bool = True) -> DataFrame:
-    """(partition_id, msg_offset, id, 20 features as text) per message."""
+def decode_messages(messages: DataFrame, keep=POSITION) -> DataFrame:
+    """(partition_id, msg_offset, id, 20 features as text) per message; a number without quotes keeps its text."""
     value = F.col("msg_value")
-    parsed = messages.select(*keep, value, parsed_message(value).alias("parsed_message"))
-    return parsed.select(*keep, *fields_of(F.col("parsed_message"), value if number_literals else None))
+    parsed = messages.select(*keep, parsed_message(value).alias("parsed_message"), number_text(value).alias("number_text"))
+    return parsed.select(*keep, *fields_of(F.col("parsed_message"), F.col("number_text")))
 
 
 def decode_typed(messages: DataFrame, keep=POSITION) -> DataFrame:
     """Decoded messages cast to scoring types, NULL and NaN features set to 0."""
-    return model_ready(decode_messages(messages, keep, number_literals=False), keep=(*keep, spec.ID))
+    return model_ready(decode_messages(messages, keep), keep=(*keep, spec.ID))
 
 
 def score_messages(messages: DataFrame, model: PipelineModel, keep=()) -> DataFrame:
@@ -64,11 +66,18 @@ def newest_scores(scored: DataFrame) -> DataFrame:
     return per_id.select(spec.ID, *place, "n_messages", "newest.probability", "newest.prediction")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """One row per id from all rows ever written for it: the one that counted most messages."""
-    rest = [c for c in updates.columns if c not in (spec.ID, "n_messages")]
-    latest = updates.groupBy(spec.ID).agg(F.max(F.struct("n_messages", *rest)).alias("latest"))
-    return latest.select(spec.ID, *[f"latest.{c}" for c in updates.columns if c != spec.ID])
+def update_scores(updates: DataFrame, path: str, buckets: int = SCORE_BUCKETS) -> None:
+    """Put one row per record id into a table of current scores, in place of the id's earlier row.
+
+    The table has one partition for each bucket of ids, and only those with updates are
+    written anew. Doing it twice changes nothing. More buckets mean less to write for a few updates.
+    """
+    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(spec.ID), F.lit(buckets)).cast("int")).persist()
+    touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
+    before = updates.sparkSession.read.schema(updates.schema).parquet(path).where(F.col("bucket").isin(touched))
+    kept = before.join(updates.select(spec.ID), spec.ID, "left_anti").select(*updates.columns)
+    write_partitions(kept.union(updates).repartition("bucket"), path, "bucket")
+    updates.unpersist()
 
 
 def corrupt_messages(messages: DataFrame) -> DataFrame:
@@ -96,22 +105,32 @@ def to_table(stream: DataFrame, path: str, checkpoint: str, format: str = "parqu
     return _trigger(writer, trigger).start(path)
 
 
-def to_predictions(stream: DataFrame, path: str, checkpoint: str, format: str = "parquet", trigger: str | None = None, mode: str = "append") -> StreamingQuery:
+def to_predictions(stream: DataFrame, path: str, checkpoint: str, format: str = "parquet", trigger: str | None = None) -> StreamingQuery:
     """Append the stream to a prediction table that other writers may share, exactly once per batch.
 
-    A batch carries the stream's own id, which its checkpoint keeps over restarts, so a batch
-    tried again after a crash is recognised.
+    A batch is named by the stream's own id, which its checkpoint keeps over restarts, so a
+    batch tried again after a crash replaces its rows.
     """
     if format != "parquet":
         return to_table(stream, path, checkpoint, format, trigger)
-    create_predictions(stream.sparkSession, path, stream.schema)
     context = stream.sparkSession.sparkContext
 
     def append(rows: DataFrame, number: int) -> None:
-        append_predictions(rows, path, batch=f"{context.getLocalProperty('sql.streaming.queryId')}/{number}")
+        append_predictions(rows, path, batch=f"stream-{context.getLocalProperty('sql.streaming.queryId')}-{number}")
 
-    writer = stream.writeStream.foreachBatch(append).outputMode(mode).option("checkpointLocation", checkpoint)
-    return _trigger(writer, trigger).start()
+    return to_batches(stream, append, path, BATCH, checkpoint, trigger)
+
+
+def to_current_scores(scores: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep the stream's newest row of each record id in a table that always shows one row per id."""
+    return to_batches(scores, lambda rows, _number: update_scores(rows, path), path, "bucket", checkpoint, trigger, mode="update")
+
+
+def to_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], path: str, by: str, checkpoint: str, trigger: str | None = None, mode: str = "append") -> StreamingQuery:
+    """Hand each micro-batch to ``write``; the table, partitioned by ``by``, can be read from the start."""
+    nothing = stream.sparkSession.createDataFrame([], stream.schema).withColumn(by, F.lit(None).cast("string"))
+    write_partitions(nothing, path, by)
+    return _trigger(stream.writeStream.foreachBatch(write).outputMode(mode).option("checkpointLocation", checkpoint), trigger).start()
 
 
 def to_console(stream: DataFrame, checkpoint: str, trigger: str | None = "10 seconds", rows: int = 20, name: str | None = None) -> StreamingQuery:

@@ -8,11 +8,11 @@ from datetime import datetime
 import pytest
 
 from borrowlens.__main__ import main
-from borrowlens.operators.predictions import dedupe
 from borrowlens.plans import model_queries, stream_queries
-from borrowlens.sources.predictions import append_predictions, clean_predictions, create_predictions, read_predictions
+from borrowlens.sources.predictions import append_predictions, dedupe_predictions, read_predictions
 from borrowlens.sources.tables import scoring_messages
-from borrowlens.streaming.scoring import score_messages
+from borrowlens.streaming.jobs import score_available
+from borrowlens.streaming.scoring import score_messages, update_scores
 from tests.conftest import table_dir
 from tests.test_scoring import GOOD, HEADER
 
@@ -24,21 +24,54 @@ def test_appends_replays_and_clean_ups(spark, tmp_path):
         append_predictions(spark.createDataFrame([(i, 1.0) for i in ids], schema), table, batch=batch)
 
     def seen() -> str:
-        return "".join(sorted(r.id for r in read_predictions(spark, table, schema=schema).collect()))
+        rows = "".join(sorted(r.id for r in read_predictions(spark, table, schema=schema).collect()))
+        assert rows == "".join(sorted(r.id for r in spark.read.schema(schema).parquet(table).collect()))
+        return rows
 
-    create_predictions(spark, table, spark.createDataFrame([], schema).schema)
+    add("")
     assert seen() == ""
-    add("aab", batch="stream/0")
+    add("aab", batch="stream-0")
     add("bc")
     assert seen() == "aabbc"
-    reader = read_predictions(spark, table, schema=schema)
-    clean_predictions(spark, table, dedupe, schema=schema)
-    assert seen() == "abc" and reader.count() == 5
-    add("aab", batch="stream/0")  # tried again after a crash
-    add("d", batch="stream/1")
+    add("aab", batch="stream-0")  # tried again after a crash
+    assert seen() == "aabbc"
+    dedupe_predictions(spark, table, schema=schema)
+    assert seen() == "abc"
+    add("d", batch="stream-1")
+    add("d", batch="stream-1")
     assert seen() == "abcd"
 
 
+def test_current_scores_are_replaced_in_place(spark, tmp_path):
+    table = str(tmp_path / "scores")
+
+    def update(**scores: int) -> dict[str, int]:
+        update_scores(spark.createDataFrame(list(scores.items()), "id string, n int"), table, buckets=4)
+        return {r.id: r.n for r in spark.read.parquet(table).collect()}
+
+    (tmp_path / "scores").mkdir()
+    assert update(a=1, b=1, c=1) == {"a": 1, "b": 1, "c": 1}
+    assert update(b=2, d=1) == update(b=2, d=1) == {"a": 1, "b": 2, "c": 1, "d": 1}
+    assert spark.read.parquet(table).count() == 4
+
+
+def test_a_start_position_is_complete_or_chosen_anew(spark, tmp_path):
+    folder = table_dir("sf0.001")
+    path = model_queries.model_path(spark, folder)
+    sinks = stream_queries.Sinks(str(tmp_path / "table"), str(tmp_path / "checkpoints"))
+    # What a run leaves that crashed while it stored its start position.
+    (tmp_path / "checkpoints" / "start_positions" / "_temporary" / "0").mkdir(parents=True)
+    landing = tmp_path / "topic"
+    messages = scoring_messages(spark, folder)
+    source = stream_queries.MessageSource(path=str(landing), options={"recursiveFileLookup": "true"})
+    messages.where("msg_offset < 50").write.parquet(str(landing / "old"))
+    score_available(spark, source, path, sinks, "latest")
+    assert read_predictions(spark, sinks.table).count() == 0
+    messages.where("msg_offset >= 50").write.parquet(str(landing / "new"))
+    score_available(spark, source, path, sinks, "latest")
+    assert read_predictions(spark, sinks.table).count() == messages.where("msg_offset >= 50").count() > 0
+
+
 @pytest.fixture(scope="module")
 def scored(spark):
     """(partition, offset) -> (time, id, probability) for the whole topic."""

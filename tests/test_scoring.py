@@ -62,15 +62,20 @@ def test_stream_equals_batch_and_restarts_add_nothing(spark):
     _check_model_columns(streamed.collect())
 
 
-def test_scheduled_run_with_nothing_new_commits_nothing(spark):
+def _writes(spark, table):
+    """Names of the writes that the table's rows came with."""
+    return {r.batch for r in spark.read.parquet(table).select("batch").distinct().collect()}
+
+
+def test_scheduled_run_with_nothing_new_writes_nothing(spark):
     folder = table_dir(SMALL)
     stream_queries.credit_model(spark, folder)
     sinks = stream_queries.run_sinks(spark, "daily_test")
     path = model_queries.model_path(spark, folder)
     score_available(spark, stream_queries.topic_source(folder), path, sinks)
-    writes = spark.read.parquet(f"{sinks.table}/commits").count()
+    writes = _writes(spark, sinks.table)
     score_available(spark, stream_queries.topic_source(folder), path, sinks)
-    assert spark.read.parquet(f"{sinks.table}/commits").count() == writes
+    assert _writes(spark, sinks.table) == writes
     assert read_predictions(spark, sinks.table).count() == scoring_messages(spark, folder).count()
 
 
@@ -152,7 +157,7 @@ def test_scheduled_runs_score_only_new_files(spark, tmp_path):
     path = model_queries.model_path(spark, folder)
     credit_model(spark, folder)
     score_available(spark, source, path, sinks)
-    assert spark.read.parquet(f"{sinks.table}/commits").where("batch IS NOT NULL").count() >= 3
+    assert len(_writes(spark, sinks.table)) >= 3
     assert read_predictions(spark, sinks.table).count() == first.count()
     second.write.parquet(f"{landing}/slice=2")
     score_available(spark, source, path, sinks)
