@@ -60,16 +60,21 @@ def numbered(df: DataFrame, group: list[str], order: list[str], into: str, name:
     return rows.join(F.broadcast(spans) if few_groups else spans, same).select(*df.columns, (F.col(place) + F.col("shift")).alias(into))
 
 
+#: Bytes of a key and its value; larger ones aren't remembered.
+LARGE = 1024
+
+
+def memory_of(key, value) -> int:
+    """Bytes that an entry takes in a dictionary."""
+    return 100 + sys.getsizeof(key) + sys.getsizeof(value)
+
+
 class Remembered(dict):
     """Values of a function, remembered up to ``most_bytes`` of memory; then all are forgotten.
 
-    Keys and values of more than ``LARGE`` bytes are computed again each time.
+    What is large by itself is computed again each time.
     """
 
-    LARGE = 1024
-    #: Of a dictionary entry, besides its key and value.
-    ENTRY = 100
-
     def __init__(self, function: Callable, most_bytes: int = 128 << 20):
         self._function = function
         self._most_bytes = most_bytes
@@ -77,8 +82,8 @@ class Remembered(dict):
 
     def __missing__(self, key):
         value = self._function(key)
-        size = self.ENTRY + sys.getsizeof(key) + sys.getsizeof(value)
-        if size <= self.LARGE:
+        size = memory_of(key, value)
+        if size <= LARGE:
             if self.held_bytes + size > self._most_bytes:
                 self.clear()
                 self.held_bytes = 0
@@ -88,34 +93,40 @@ class Remembered(dict):
 
 
 LONG_RUN = re.compile(r"\s (?!\S)").search
+SPACE_BEFORE_WORD = re.compile(r" (?=\S)").split
 
 
 def cut_at_spaces(text: str) -> tuple[str, list[str]]:
     """The start of a text and the words after it, each of which follows a single space.
 
     Byte-level vocabularies encode a word together with the space before it, so a text's ids
-    are those of its parts in a row. A text where cutting would split a longer run of white
-    space stays whole.
+    are those of its parts in a row. Of a longer run of white space, all but the last space
+    stays with the word before it.
     """
-    if LONG_RUN(text):
-        return text, []
-    first, *rest = text.split(" ")
+    first, *rest = SPACE_BEFORE_WORD(text) if LONG_RUN(text) else text.split(" ")
     return first, rest
 
 
 class WordIds:
     """Token ids of texts, put together from the ids of their space-separated words.
 
-    Each distinct word is encoded once, many at a time, and remembered, up to ``limit``
-    words. ``encode_words`` maps a list of strings to a list of ids as bytes. When ``limit``
-    is reached, words not met since the last time are forgotten.
+    Each distinct word is encoded once, many at a time, and remembered, in ``most_bytes`` of
+    memory at most. ``encode_words`` maps a list of strings to a list of ids as bytes. When
+    half of the memory is used, words not met since the last time are forgotten. Long words,
+    such as texts in scripts without spaces, are encoded anew each time.
     """
 
-    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], limit: int = 200_000):
+    def __init__(self, encode_words: Callable[[list[str]], list[bytes]], most_bytes: int = 128 << 20):
         self._encode_words = encode_words
-        self._limit = limit
+        self._most_bytes = most_bytes
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
+        self._size = self._older_size = 0
+
+    @property
+    def held_bytes(self) -> int:
+        """Memory in use between calls."""
+        return self._size + self._older_size
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -125,13 +136,28 @@ class WordIds:
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         cut = [self._cut(t) for t in texts]
-        wanted = set().union(*cut)
-        if len(self._known) > self._limit:
-            self._known, self._older = {}, self._known
-        missing = wanted - self._known.keys()
+        missing = set().union(*cut) - self._known.keys()
         again = missing & self._older.keys()
-        self._known.update((k, self._older[k]) for k in again)
+        added = {k: self._older[k] for k in again}
         missing = list(missing - again)
         plain = [k[1:] if k[:1] == " " else " " + k for k in missing]
-        self._known.update(zip(missing, self._encode_words(plain), strict=True))
-        return [b"".join(map(self._known.__getitem__, keys)) for keys in cut]
+        added.update(zip(missing, self._encode_words(plain), strict=True))
+        self._known.update(added)
+        out = [b"".join(map(self._known.__getitem__, keys)) for keys in cut]
+        self._keep(added)
+        return out
+
+    def _keep(self, added: dict[str, bytes]) -> None:
+        """Account for words just added; start anew with them where they would take more than half of the memory."""
+        sizes = {key: memory_of(key, ids) for key, ids in added.items()}
+        for key in [key for key, size in sizes.items() if size > LARGE]:
+            del self._known[key], sizes[key]
+        size = sum(sizes.values())
+        if 2 * (self._size + size) > self._most_bytes:
+            for key in sizes:
+                del self._known[key]
+            self._older, self._older_size = self._known, self._size
+            fits = 2 * size <= self._most_bytes
+            self._known, self._size = ({key: added[key] for key in sizes}, size) if fits else ({}, 0)
+        else:
+            self._size += size

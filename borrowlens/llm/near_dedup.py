@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from borrowlens.llm.common import slices, stored, text_or_empty
+from borrowlens.llm.common import Remembered, slices, stored, text_or_empty
 from borrowlens.llm.components import components
 
 WORDS = 5
@@ -47,17 +47,7 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _WordHashes(dict):
-    """64-bit hashes of words, remembered up to a limit."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 300_000:
-            self.clear()
-        value = self[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        return value
-
-
-HASHES = _WordHashes()
+HASHES = Remembered(lambda word: int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little"), 64 << 20)
 
 
 def shingles(text: str) -> np.ndarray:

@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from borrowlens.llm.common import cut_at_spaces
+from borrowlens.llm.common import Remembered, cut_at_spaces
 
 #: A word of Latin letters, perhaps with punctuation after it. Both vocabularies encode the two
 #: parts separately, and no letter among these is changed by Unicode normalisation.
@@ -16,8 +16,8 @@ PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
 #: The characters that stand for bytes in byte-level vocabularies, where they aren't the same as in Latin-1.
 BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 SPACE = chr(BYTE_CHARACTERS[ord(" ")])
-#: Words that a worker remembers; some 200 bytes each.
-REMEMBERED = 500_000
+#: Memory for words, and for words without the punctuation after them, in each worker.
+WORD_BYTES = 80 << 20
 
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -25,19 +25,6 @@ def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
-class _Remembered(dict):
-    """Values of a function, remembered until there are too many."""
-
-    def __init__(self, function):
-        self._function = function
-
-    def __missing__(self, key: str) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        value = self[key] = self._function(key)
-        return value
-
-
 class TextEncoder:
     """Encoder of texts to little-endian unsigned 32-bit ids, equal to the library's for the whole text.
 
@@ -55,8 +42,8 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
         self._spaces = spaces
-        self._letters = _Remembered(self._encode_letters)
-        self._words = _Remembered(self._encode_spaced if spaces else self._encode_word)
+        self._letters = Remembered(self._encode_letters, WORD_BYTES)
+        self._words = Remembered(self._encode_spaced if spaces else self._encode_word, WORD_BYTES)
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
