@@ -7,18 +7,23 @@
    reached it. After 128 rounds, round 128 + i throws everything into coordinate i, so no
    coordinate stays empty, however few shingles there are. Two sketches agree in a
    coordinate as often as their sets are similar.
-3. Four coordinates make a band. Classes that share a band are candidates, and candidates
-   of candidates make a neighbourhood. A pair at similarity 0.75 misses all 32 bands with
-   a probability of 5 in a million.
-4. In a neighbourhood every pair is compared on its full sets by counting common shingles
-   with matrix products. Large neighbourhoods are dealt into blocks, and each pair of
-   blocks is compared in a task of its own. A task returns who is connected, not pairs.
+3. Four coordinates make a band. Classes that share a band are candidates. A pair at
+   similarity 0.75 misses all 32 bands with a probability of 5 in a million.
+4. The whole sketches of candidates are compared. Only those that agree in half of their
+   coordinates stay linked; at similarity 0.75 fewer do with a probability below one in a
+   hundred million. So texts that merely share boilerplate aren't joined into chains. What is
+   still connected makes a neighbourhood.
+5. In a neighbourhood every pair is compared on its full sets by counting common shingles
+   with matrix products.
+
+Large groups are dealt into blocks in both comparisons, and each pair of blocks is compared
+in a task of its own. A task returns who is connected, not pairs.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +37,9 @@ WORDS = 5
 SIMILAR_PERCENT = 75
 COORDINATES = 128
 BAND = 4
+#: Coordinates in which two sketches must agree to be compared on their full sets.
+LEAST_AGREEING = COORDINATES // 2
+BLOCK_SKETCHES = 1024
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1 << 20
 COLUMNS = 4096
@@ -111,8 +119,17 @@ def _lowest(linked: np.ndarray) -> np.ndarray:
     return lowest
 
 
-def _connected(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Compare every set of ``left`` with every one of ``right``; lowest connected position of each set."""
+def _alike(sketches: list[list[int]], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which sketches of ``left`` agree with which of ``right`` in enough coordinates?"""
+    coordinates = np.array(sketches, "<i8").view("<u2")
+    rows = max(1, (1 << 23) // (COORDINATES * len(right)))
+    parts = [left[i : i + rows] for i in range(0, len(left), rows)]
+    return np.concatenate([(coordinates[part][:, None] == coordinates[right]).sum(2) >= LEAST_AGREEING for part in parts])
+
+
+def _similar(texts: list[str], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Which texts of ``left`` are similar to which of ``right``, by their full sets?"""
+    sets = list(map(shingles, texts))
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
     owners = np.repeat(np.arange(len(sets)), sizes)
     _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -132,15 +149,24 @@ def _connected(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> n
         both = has[in_left] @ has[in_right].T
         common[np.ix_(np.searchsorted(left, present[in_left]), np.searchsorted(right, present[in_right]))] += both.astype(np.int64)
     union = sizes[left][:, None] + sizes[right] - common
-    linked = np.zeros((len(sets), len(sets)), bool)
-    linked[np.ix_(left, right)] = 100 * common >= SIMILAR_PERCENT * union
-    return _lowest(linked | linked.T)
+    return 100 * common >= SIMILAR_PERCENT * union
 
 
-def _compare_blocks(members: DataFrame) -> DataFrame:
-    """Links (a, b) that connect what is similar among the members of each ``task``.
+def _in_tasks(members: DataFrame) -> DataFrame:
+    """Deal each ``group`` of classes into its number of ``blocks``; one task for each pair of blocks.
 
-    Members have task, block, crossed (compare blocks with each other only), doc_id and text.
+    A class comes back once for each task that it belongs to.
+    """
+    placed = members.withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int"))
+    paired = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    task = F.xxhash64("group", F.least("block", "other"), F.greatest("block", "other")).alias("task")
+    return paired.select(task, "block", (F.col("block") != F.col("other")).alias("crossed"), "class_id")
+
+
+def _compare(members: DataFrame, content: str, linked: Callable[[list, np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
+    """Links (a, b) that connect whatever is ``linked`` among the members of each task.
+
+    Members have task, block, crossed (compare blocks with each other only), class_id and the column ``content``.
     """
 
     def links(rows: list[tuple]) -> tuple[list[int], list[int]]:
@@ -150,7 +176,9 @@ def _compare_blocks(members: DataFrame) -> DataFrame:
         left, right = (np.flatnonzero(blocks == blocks.min()), np.flatnonzero(blocks != blocks.min())) if rows[0][2] else (everyone, everyone)
         if len(rows) < 2 or not len(right):
             return [], []
-        lowest = _connected([shingles(r[4]) for r in rows], left, right)
+        matrix = np.zeros((len(rows), len(rows)), bool)
+        matrix[np.ix_(left, right)] = linked([r[4] for r in rows], left, right)
+        lowest = _lowest(matrix | matrix.T)
         moved = np.flatnonzero(lowest != everyone)
         return [ids[i] for i in moved], [ids[i] for i in lowest[moved]]
 
@@ -168,7 +196,7 @@ def _compare_blocks(members: DataFrame) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in links(rows)], ["a", "b"])
 
-    dealt = members.select("task", "block", "crossed", "doc_id", "text").repartition("task").sortWithinPartitions("task", "doc_id")
+    dealt = members.select("task", "block", "crossed", "class_id", content).repartition("task").sortWithinPartitions("task", "class_id")
     return dealt.mapInArrow(run, "a long, b long")
 
 
@@ -186,22 +214,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(features.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "classes")
     named = classes.where("class_id IS NOT NULL")
     banded = named.select("class_id", F.posexplode("bands").alias("band", "value"))
-    buckets = banded.groupBy("band", "value").agg(F.min("class_id").alias("b"), F.max("class_id").alias("last")).where("b != last")
-    candidates = banded.join(buckets, ["band", "value"]).where("class_id != b").select(F.col("class_id").alias("a"), "b")
-    near = components(candidates).withColumnsRenamed({"node": "class_id", "component": "hood"})
+    # A group of near copies fills many buckets with the same members; one of them is enough.
+    members = [F.min("class_id").alias("first"), F.max("class_id").alias("last"), F.count(F.lit(1)).alias("size"), F.bit_xor(F.xxhash64("class_id")).alias("mixed")]
+    buckets = banded.groupBy("band", "value").agg(*members).where("first != last")
+    buckets = buckets.groupBy("first", "last", "size", "mixed").agg(F.min(F.struct("band", "value")).alias("bucket"))
+    buckets = buckets.select("bucket.*", F.ceil(F.col("size") / BLOCK_SKETCHES).cast("int").alias("blocks"))
+    candidates = banded.join(buckets, ["band", "value"]).select("class_id", F.xxhash64("band", "value").alias("group"), "blocks")
+    # What is compared grows with the corpus, so it is never broadcast: one plan for every size.
+    sketches = named.select("class_id", "bands").join(_in_tasks(candidates).hint("merge"), "class_id")
+    near = components(_compare(sketches, "bands", _alike)).withColumnsRenamed({"node": "class_id", "component": "group"})
 
     # Blocks of a neighbourhood: few enough documents and shingles for one task to hold two.
     sized = stored(near.join(named.select("class_id", "n_shingles"), "class_id"), "neighbourhoods")
     needed = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
-    blocks = sized.groupBy("hood").agg(needed.alias("blocks"))
-    placed = sized.join(blocks, "hood").withColumn("block", F.pmod(F.xxhash64("class_id"), "blocks").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    tasks = placed.select("class_id", "hood", "block", other).select(
-        "class_id", "block", F.xxhash64("hood", F.least("block", "other"), F.greatest("block", "other")).alias("task"), (F.col("block") != F.col("other")).alias("crossed")
-    )
+    tasks = _in_tasks(sized.join(sized.groupBy("group").agg(needed.alias("blocks")), "group"))
     texts = docs.select(F.col("doc_id").cast("long").alias("class_id"), text_or_empty().alias("text"))
-    # The members grow with the corpus, so they are never broadcast: one plan for every size.
-    links = _compare_blocks(texts.join(tasks.hint("merge"), "class_id").withColumnRenamed("class_id", "doc_id"))
+    links = _compare(texts.join(tasks.hint("merge"), "class_id"), "text", _similar)
     found = components(links)
 
     classed = features.select("doc_id", "n_shingles", "set_key").join(classes.select("set_key", "class_id"), "set_key", "left")
