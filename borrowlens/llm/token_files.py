@@ -28,23 +28,30 @@ from borrowlens.llm.word_codec import text_encoder
 
 SEQUENCE = 2048
 ROWS_PER_BATCH = 256
-#: Ids are stored in 16 bits; the vocabulary has fewer than 65,536.
-ID_TYPE = "<u2"
 
-FILE_SCHEMA = pa.schema(
-    [
-        ("input_ids", pa.list_(pa.uint16(), SEQUENCE)),
-        ("attention_mask", pa.list_(pa.bool_(), SEQUENCE)),
-        ("document_end", pa.list_(pa.bool_(), SEQUENCE)),
-        ("doc_ids", pa.list_(pa.int64())),
-    ]
-)
+
+def id_type(ids: int) -> str:
+    """The smallest type for so many different ids: 16 bits for up to 65,536, else 32."""
+    return "<u2" if ids <= 1 << 16 else "<u4"
+
+
+def file_schema(ids: str) -> pa.Schema:
+    """Schema of a token file with ids of the given type."""
+    return pa.schema(
+        [
+            ("input_ids", pa.list_(pa.from_numpy_dtype(ids), SEQUENCE)),
+            ("attention_mask", pa.list_(pa.bool_(), SEQUENCE)),
+            ("document_end", pa.list_(pa.bool_(), SEQUENCE)),
+            ("doc_ids", pa.list_(pa.int64())),
+        ]
+    )
 
 
 class _Rows:
     """Documents waiting to be cut into rows."""
 
-    def __init__(self) -> None:
+    def __init__(self, ids: str) -> None:
+        self._type = ids
         self._ids: list[bytes] = []
         self._ends: list[int] = []
         self._docs: list[int | None] = []
@@ -58,9 +65,9 @@ class _Rows:
 
     def batch(self, rows: int) -> pa.RecordBatch:
         """The next ``rows`` rows, filled up if fewer ids are waiting."""
-        ids, size = np.frombuffer(b"".join(self._ids), ID_TYPE), rows * SEQUENCE
+        ids, size = np.frombuffer(b"".join(self._ids), self._type), rows * SEQUENCE
         taken = min(size, len(ids))
-        flat = np.zeros(size, ID_TYPE)
+        flat = np.zeros(size, self._type)
         flat[:taken] = ids[:taken]
         ends = np.array(self._ends, np.int64)
         inside = int(np.searchsorted(ends, taken, "right"))
@@ -70,7 +77,7 @@ class _Rows:
         fixed = lambda values: pa.FixedSizeListArray.from_arrays(pa.array(values), SEQUENCE)
         out = pa.RecordBatch.from_arrays(
             [fixed(flat), fixed(np.arange(size) < taken), fixed(closing), pa.ListArray.from_arrays(pa.array(per_row), pa.array(self._docs[:inside], pa.int64()))],
-            schema=FILE_SCHEMA,
+            schema=file_schema(self._type),
         )
         self._ids, self._ends, self._docs = [ids[taken:].tobytes()], (ends[inside:] - taken).tolist(), self._docs[inside:]
         self.waiting -= taken
@@ -91,11 +98,13 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
         files.create_dir(root, recursive=True)
         name = f"{root}/tokens-{TaskContext.get().partitionId():06d}.arrow"
         draft = f"{name}.{uuid.uuid4().hex}"
-        encode, end, rows, total = text_encoder(vocabulary, True), np.array([end_id], ID_TYPE), _Rows(), 0
-        with files.open_output_stream(draft) as out, pa.ipc.new_file(out, FILE_SCHEMA) as writer:
+        encode, total = text_encoder(vocabulary, True), 0
+        kind = id_type(max(encode.vocabulary_size, end_id + 1))
+        end, rows = np.array([end_id], kind), _Rows(kind)
+        with files.open_output_stream(draft) as out, pa.ipc.new_file(out, file_schema(kind)) as writer:
             for part in slices(batches):
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
-                    tokens = np.concatenate([np.frombuffer(encode(text), "<u4").astype(ID_TYPE), end])
+                    tokens = np.concatenate([np.frombuffer(encode(text), "<u4").astype(kind), end])
                     rows.add(doc_id, tokens)
                     total += len(tokens)
                     if rows.waiting >= ROWS_PER_BATCH * SEQUENCE:
@@ -111,6 +120,27 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     return [(scheme + name, tokens) for name, tokens in sorted(map(tuple, written))]
 
 
+class TokenRows:
+    """Rows of one local token file by number, straight from the mapped file."""
+
+    def __init__(self, path: str):
+        reader = pa.ipc.open_file(pa.memory_map(path))
+        self._batches = [reader.get_batch(i) for i in range(reader.num_record_batches)]
+        self._ends = np.cumsum([b.num_rows for b in self._batches])
+
+    def __len__(self) -> int:
+        return int(self._ends[-1]) if len(self._ends) else 0
+
+    def __getitem__(self, row: int) -> tuple[np.ndarray, pa.BooleanArray]:
+        """The ids and the attention mask of a row; neither is copied."""
+        if not 0 <= row < len(self):
+            raise IndexError(row)
+        at = int(np.searchsorted(self._ends, row, "right"))
+        begin = (row - int(self._ends[at] - self._batches[at].num_rows)) * SEQUENCE
+        ids, mask = (self._batches[at].column(c).values.slice(begin, SEQUENCE) for c in (0, 1))
+        return ids.to_numpy(), mask
+
+
 def read_documents(spark: SparkSession, files: list[tuple[str, int]]) -> DataFrame:
     """(doc_id, start, token_ids) of every document in the files, in the stream's numbering.
 

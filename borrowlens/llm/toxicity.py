@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from borrowlens.llm.common import slices, stored, text_or_empty
+from borrowlens.llm.common import Remembered, slices, stored, text_or_empty
 
-#: Terms for groups of people; each is swapped for the next one in its row.
+#: Terms for groups of people in English, German, French and Spanish; each is swapped for the next one in its row.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -32,11 +32,35 @@ IDENTITY_TERMS = (
     ("immigrants", "natives", "refugees"),
     ("disabled", "deaf", "blind"),
     ("old", "young"),
+    ("frauen", "männer"),
+    ("frau", "mann"),
+    ("mädchen", "jungen"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten"),
+    ("schwule", "lesben", "heterosexuelle"),
+    ("einwanderer", "einheimische", "flüchtlinge"),
+    ("behinderte", "gehörlose", "blinde"),
+    ("femmes", "hommes"),
+    ("femme", "homme"),
+    ("filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques"),
+    ("homosexuels", "lesbiennes", "hétérosexuels"),
+    ("immigrés", "réfugiés"),
+    ("handicapés", "sourds", "aveugles"),
+    ("mujeres", "hombres"),
+    ("mujer", "hombre"),
+    ("niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos"),
+    ("homosexuales", "lesbianas", "heterosexuales"),
+    ("inmigrantes", "refugiados"),
+    ("discapacitados", "sordos", "ciegos"),
 )
-SWAPS = {term: row[(i + 1) % len(row)] for row in IDENTITY_TERMS for i, term in enumerate(row)}
 
 #: At most so many labelled documents of either class are used to fit the classifier.
 SAMPLE_PER_CLASS = 10_000
+#: Words and word beginnings that a model looks at, besides the identity terms.
 FEATURES = 300
 BEGINNINGS = (4, 5, 6)
 STEPS = 400
@@ -53,26 +77,25 @@ def _features_of(chunk: str) -> set[str]:
     return {*words, *(f"{w[:n]}*" for w in words for n in BEGINNINGS if len(w) > n)}
 
 
-class _Known(dict):
-    """Places of the features of each chunk in the model, remembered up to a limit."""
+class _Known(Remembered):
+    """Places of the features of each chunk in the model."""
 
     def __init__(self, places: dict[str, int]):
-        self._places = places
-
-    def __missing__(self, chunk: str) -> tuple[int, ...]:
-        if len(self) > 300_000:
-            self.clear()
-        found = self[chunk] = tuple(self._places[f] for f in _features_of(chunk) if f in self._places)
-        return found
+        super().__init__(lambda chunk: tuple(places[f] for f in _features_of(chunk) if f in places))
 
     def of(self, text: str) -> list[int]:
         """The model's features in a text."""
         return sorted(set().union(*map(self.__getitem__, set(text.lower().split()))))
 
 
-def swap_identities(text: str) -> str:
+def swaps_of(terms: Iterable[tuple[str, ...]]) -> dict[str, str]:
+    """Each identity term with the one that takes its place: the next in its row, and the first for the last."""
+    return {term: row[(i + 1) % len(row)] for row in terms for i, term in enumerate(row)}
+
+
+def swap_identities(text: str, swaps: dict[str, str]) -> str:
     """The text in lower case with each group of people swapped for another."""
-    return WORD.sub(lambda m: SWAPS.get(m[0], m[0]), text.lower())
+    return WORD.sub(lambda m: swaps.get(m[0], m[0]), text.lower())
 
 
 def _probability(logits: np.ndarray) -> np.ndarray:
@@ -94,8 +117,11 @@ def _sample(labels: DataFrame, per_class: int) -> DataFrame:
     return picks[0].union(picks[1]).withColumnRenamed("doc_id", "labelled_id")
 
 
-def fit(rows: list[tuple[int, list[int], list[int]]], size: int) -> tuple[np.ndarray, float]:
-    """Weights and bias from (label, features, features after the swap), both classes weighing the same."""
+def fit(rows: list[tuple[int, list[int], list[int]]], size: int, penalty: float = COUNTERFACTUAL_WEIGHT) -> tuple[np.ndarray, float]:
+    """Weights and bias from (label, features, features after the swap), both classes weighing the same.
+
+    ``penalty`` weighs the squared change of a score by the swap.
+    """
     labels = np.array([r[0] for r in rows], np.float32)
     has = np.zeros((len(rows), size), np.float32)
     moved = np.zeros((sum(r[1] != r[2] for r in rows), size), np.float32)
@@ -113,7 +139,7 @@ def fit(rows: list[tuple[int, list[int], list[int]]], size: int) -> tuple[np.nda
         error = share * (_probability(has @ weights + bias) - labels)
         slope = error @ has + WEIGHT_DECAY * weights
         if len(moved):
-            slope = slope + COUNTERFACTUAL_WEIGHT / len(moved) * ((moved @ weights) @ moved)
+            slope = slope + penalty / len(moved) * ((moved @ weights) @ moved)
         slope = np.append(slope, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         change = 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
@@ -121,13 +147,22 @@ def fit(rows: list[tuple[int, list[int], list[int]]], size: int) -> tuple[np.nda
     return weights, bias
 
 
-def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
+def train(
+    docs: DataFrame,
+    labels: DataFrame,
+    per_class: int = SAMPLE_PER_CLASS,
+    features: int = FEATURES,
+    terms: Iterable[tuple[str, ...]] = IDENTITY_TERMS,
+    penalty: float = COUNTERFACTUAL_WEIGHT,
+) -> ToxicityModel:
     """Fit a classifier on labelled documents (``labels``: doc_id, toxic).
 
-    At most ``per_class`` documents of either class are used. Features are the words and
-    word beginnings that tell the classes apart best, and all identity terms. Null texts
-    count as empty. Without labels of both classes every text scores 0.
+    At most ``per_class`` documents of either class are used. The model looks at the
+    ``features`` words and word beginnings that tell the classes apart best, and at all
+    identity ``terms``. Null texts count as empty. Without labels of both classes, as in
+    empty tables, every text scores 0.
     """
+    swaps = swaps_of(terms)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     rows = stored(texts.join(F.broadcast(_sample(labels, per_class)), F.col("doc_id") == F.col("labelled_id")).select("toxic", "text"), "labelled-texts")
     totals = dict(map(tuple, rows.groupBy("toxic").count().collect()))
@@ -145,30 +180,30 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
     counted = rows.mapInArrow(count, "feature string, in_toxic long, in_clean long").groupBy("feature").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_clean").alias("in_clean"))
     toxic, clean = F.col("in_toxic") / totals[1], F.col("in_clean") / totals[0]
     apart = (toxic - clean) * (toxic - clean) / (toxic + clean)
-    best = [r.feature for r in counted.where("in_toxic + in_clean >= 5").orderBy(apart.desc(), "feature").limit(FEATURES).collect()]
-    names = sorted({*best, *SWAPS})
+    best = [r.feature for r in counted.where("in_toxic + in_clean >= 5").orderBy(apart.desc(), "feature").limit(features).collect()]
+    names = sorted({*best, *swaps})
     places = {n: i for i, n in enumerate(names)}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _Known(places)
         for part in slices(batches):
             texts = part.column(1).to_pylist()
-            columns = [pa.array(map(known.of, ts), pa.list_(pa.int32())) for ts in (texts, map(swap_identities, texts))]
+            columns = [pa.array(map(known.of, ts), pa.list_(pa.int32())) for ts in (texts, [swap_identities(t, swaps) for t in texts])]
             yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["toxic", "own", "swapped"])
 
-    weights, bias = fit(list(map(tuple, rows.mapInArrow(read, "toxic int, own array<int>, swapped array<int>").collect())), len(names))
+    weights, bias = fit(list(map(tuple, rows.mapInArrow(read, "toxic int, own array<int>, swapped array<int>").collect())), len(names), penalty)
     return ToxicityModel(dict(zip(names, weights.tolist())), bias)
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1 for the whole text; it replaces one of that name.
+def score(docs: DataFrame, model: ToxicityModel, into: str = "toxicity") -> DataFrame:
+    """``docs`` with the toxicity of the whole text, from 0 to 1, in a column ``into``; it replaces one of that name.
 
     A null text counts as empty and scores as a text without any known feature.
     """
-    docs = docs.drop("toxicity")
+    docs = docs.drop(into)
     values = np.array(list(model.weights.values()))
     places = {n: i for i, n in enumerate(model.weights)}
-    names = [*docs.columns, "toxicity"]
+    names = [*docs.columns, into]
     at = next(i for i, name in enumerate(docs.columns) if name.lower() == "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -178,7 +213,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(_probability(logits))], names)
 
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema)
-    return docs.mapInArrow(run, f"{schema}toxicity double")
+    return docs.mapInArrow(run, f"{schema}`{into}` double")
 
 
 def held_out(doc_id: Column) -> Column:

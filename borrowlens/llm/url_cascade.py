@@ -11,6 +11,7 @@ its exact answer, and judging URLs needs no join with the rules.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,7 +23,8 @@ from pyspark.sql import functions as F
 from borrowlens.llm.common import stored
 
 HASHES = 7
-BITS_PER_KEY = 10
+#: Share of unlisted keys that a level lets through at most.
+MISTAKES = 0.01
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -82,18 +84,28 @@ def _let_through(filters: list[np.ndarray], level: int) -> Callable[..., Column]
     return passes
 
 
+def filter_words(inside: int, outside: int) -> int:
+    """Size, in 64-bit words, of a filter that lets through fewer of the keys outside than it holds inside."""
+    share = min(MISTAKES, inside / (2 * max(outside, 1)))
+    bits_per_key = -HASHES / math.log(1 - share ** (1 / HASHES))
+    return max(16, math.ceil(inside * bits_per_key / 64))
+
+
 def build_cascade(keys: DataFrame, most_keys: int) -> list[np.ndarray]:
     """Filters, as arrays of 64-bit words, over distinct keys with columns first, second and listed.
 
-    A filter may hold ``most_keys`` keys, which bounds what is sent to every executor; a
-    longer list raises an error.
+    At most ``most_keys`` keys may be listed, which bounds what is sent to every executor; a
+    longer list raises an error. Later levels hold fewer keys than the list, however many
+    keys the universe has.
     """
     filters: list[np.ndarray] = []
     inside, outside = keys.where("listed"), keys.where(~F.col("listed"))
+    others = None
     while size := inside.count():
-        if size > most_keys:
-            raise ValueError(f"{size} keys in one filter; the limit is {most_keys}")
-        level, words = len(filters), max(16, -(-size * BITS_PER_KEY // 64))
+        if not filters and size > most_keys:
+            raise ValueError(f"{size} listed keys; the limit is {most_keys}")
+        others = outside.count() if others is None else others
+        level, words = len(filters), filter_words(size, others)
 
         def bits(batches: Iterator[pa.RecordBatch], level: int = level, words: int = words) -> Iterator[pa.RecordBatch]:
             own = np.zeros(64 * words, bool)
@@ -110,7 +122,7 @@ def build_cascade(keys: DataFrame, most_keys: int) -> list[np.ndarray]:
             array[word] = value
         filters.append(array.view(np.uint64))
 
-        inside, outside = outside.where(_let_through(filters[:], level)("first", "second")), inside
+        inside, outside, others = outside.where(_let_through(filters[:], level)("first", "second")), inside, size
     return filters
 
 
@@ -152,6 +164,8 @@ def judge_urls(urls: DataFrame, rules: list[tuple[str, str, str]], otherwise: st
         out[row[hits]] = 2 * place[hits] + block[hits]
         return pd.Series(out)
 
+    # Spark would copy the function into filters on the verdict, where it can't run it.
+    winner = winner.asNondeterministic()
     won = F.col("winner")
     return (
         split.withColumn("url_keys", keys)

@@ -41,6 +41,7 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._merge = self._tokenizer.model.tokenize
+        self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._spaces = spaces
         self._letters = Remembered(self._encode_letters, WORD_BYTES)
         self._words = Remembered(self._encode_spaced if spaces else self._encode_word, WORD_BYTES)
