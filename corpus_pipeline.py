@@ -15,8 +15,9 @@ from borrowlens.llm.common import stored
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject; it learns from the folder's labels."""
-    scored = toxicity.score(docs, queries.toxicity_model(spark, folder))
-    return scored.where(F.col("toxicity") < toxicity.TOXIC_SCORE).select(docs.columns)
+    score = "_".join(["toxicity", *docs.columns])  # longer than any column of the table
+    scored = toxicity.score(docs, queries.toxicity_model(spark, folder), into=score)
+    return scored.where(F.col(score) < toxicity.TOXIC_SCORE).select(docs.columns)
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
