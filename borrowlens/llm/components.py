@@ -36,15 +36,14 @@ def components(links: DataFrame) -> DataFrame:
     node it knows. The number of links never grows, and few passes are needed even for long
     chains. Each pass is stored, so a lost executor repeats one pass at most.
     """
-    degree = F.count(F.lit(1)).alias("degree")
     links = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct(), "links")
     before, n_links = None, links.count()
     while True:
         near = _ways(links)
-        lowest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), degree)
+        lowest = near.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"), F.count(F.lit(1)).alias("degree"))
         larger = _told(near, lowest, n_links).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        lowest = larger.groupBy("a").agg(F.min("b").alias("low"), degree)
-        smaller = _told(larger, lowest, n_links).select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", "low")).where("a != b").distinct()
+        lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
+        smaller = larger.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).union(lowest.select("a", "low")).where("a != b").distinct()
         links = stored(smaller, "links")
         now = tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
         if now == before:
