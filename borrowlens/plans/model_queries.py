@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from borrowlens import spec
 from borrowlens.operators.model import assembler, forest, load_model, save_model, score, train, training_summary, with_classes
 from borrowlens.operators.requests import model_ready, score_rows
+from borrowlens.operators.risk_bands import risk_bands
 from borrowlens.plans.prepare import prepare_job
 from borrowlens.plans.preparation_queries import prepare_csv_files
 from borrowlens.session import fresh_dir
@@ -191,6 +192,13 @@ def holdout_confusion(spark: SparkSession, folder: str) -> DataFrame:
     return score(holdout, model).groupBy(spec.LABEL, "prediction").agg(F.count(F.lit(1)).alias("n"))
 
 
+def risk_decile_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out rows in ten bands of falling risk, with the share of Poor borrowers that each captures."""
+    _train_rows, holdout, model = _holdout_fit(spark, folder)
+    poor = spec.CREDIT_SCORE_CODES["Poor"]
+    return risk_bands(score(holdout, model).select(spec.ID, F.get("probability", F.lit(poor)).alias("risk"), (F.col(spec.LABEL) == poor).alias("poor")))
+
+
 def label_vs_prediction_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
     """Per occupation code and credit class: share of rows with that label and share predicted.
 

@@ -33,6 +33,7 @@ from borrowlens.streaming.jobs import (
     Sinks,
     current_scores_job,
     decode_stream_job,
+    hourly_classes_job,
     quarantine_job,
     read_current_scores,
     score_available,
@@ -113,6 +114,13 @@ def current_scores(spark: SparkSession, folder: str) -> DataFrame:
     return read_current_scores(spark, sinks.table)
 
 
+def hourly_class_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of each hour by predicted credit class, late ones included."""
+    sinks = run_sinks(spark, "hourly_classes")
+    hourly_classes_job(spark, topic_source(folder), model_path(spark, folder), sinks)
+    return read_predictions(spark, sinks.table, schema="hour timestamp, n_messages bigint, n_unreadable bigint, n_good bigint, n_standard bigint, n_poor bigint")
+
+
 def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the topic as a stream into typed, zero-filled rows (checkpointed)."""
     sinks = run_sinks(spark, "decoded_stream")

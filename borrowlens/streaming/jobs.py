@@ -23,11 +23,12 @@ from borrowlens.streaming.scoring import (
     corrupt_messages,
     decode_typed,
     fan_out,
+    hourly_classes,
     newest_scores,
     run_until_stopped,
     score_messages,
     to_console,
-    to_current_scores,
+    to_current_rows,
     to_predictions,
     to_table,
 )
@@ -149,7 +150,7 @@ def current_scores_job(spark: SparkSession, source: MessageSource, model_path: s
     """
     scored = score_messages(source.stream(spark), load_model(model_path), keep=("partition_id", "msg_offset", "msg_ts"))
     trigger = "availableNow" if bounded else None
-    run_until_stopped([to_current_scores(newest_scores(scored), sinks.table, sinks.checkpoint("current"), trigger)])
+    run_until_stopped([to_current_rows(newest_scores(scored), sinks.table, sinks.checkpoint("current"), trigger)])
 
 
 def read_current_scores(spark: SparkSession, table: str) -> DataFrame:
@@ -157,6 +158,12 @@ def read_current_scores(spark: SparkSession, table: str) -> DataFrame:
     return read_predictions(spark, table, schema=CURRENT_SCORES_SCHEMA)
 
 
+def hourly_classes_job(spark: SparkSession, source: MessageSource, model_path: str, sinks: Sinks, bounded: bool = True) -> None:
+    """Keep the counts of each hour's messages by predicted class, updated as messages arrive."""
+    counts = hourly_classes(source.stream(spark), load_model(model_path))
+    run_until_stopped([to_current_rows(counts, sinks.table, sinks.checkpoint("hourly"), "availableNow" if bounded else None, key="hour")])
+
+
 def decode_stream_job(spark: SparkSession, source: MessageSource, sinks: Sinks, bounded: bool = True) -> None:
     """Decode the topic into typed, zero-filled feature rows, appended to a table."""
     decoded = decode_typed(source.stream(spark))

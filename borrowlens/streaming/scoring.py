@@ -66,16 +66,28 @@ def newest_scores(scored: DataFrame) -> DataFrame:
     return per_id.select(spec.ID, *place, "n_messages", "newest.probability", "newest.prediction")
 
 
-def update_scores(updates: DataFrame, path: str, buckets: int = SCORE_BUCKETS) -> None:
-    """Put one row per record id into a table of current scores, in place of the id's earlier row.
+def hourly_classes(messages: DataFrame, model: PipelineModel) -> DataFrame:
+    """Per UTC hour of message time: all messages, unreadable ones, and the others by predicted class.
 
-    The table has one partition for each bucket of ids, and only those with updates are
+    Works on a stream too, whose state then holds one row per hour; late messages count in their own hour.
+    """
+    flagged = messages.withColumn("unreadable", ~is_json_object(F.col("msg_value")))
+    scored = score_messages(flagged, model, keep=("msg_ts", "unreadable"))
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("msg_ts") / 3600) * 3600).alias("hour")
+    of_class = lambda c: F.count_if(~F.col("unreadable") & (F.col("prediction") == spec.CREDIT_SCORE_CODES[c])).alias(f"n_{c.lower()}")
+    return scored.groupBy(hour).agg(F.count(F.lit(1)).alias("n_messages"), F.count_if("unreadable").alias("n_unreadable"), *map(of_class, ("Good", "Standard", "Poor")))
+
+
+def update_rows(updates: DataFrame, path: str, key: str = spec.ID, buckets: int = SCORE_BUCKETS) -> None:
+    """Put one row per key into a table of current values, in place of the key's earlier row.
+
+    The table has one partition for each bucket of keys, and only those with updates are
     written anew. Doing it twice changes nothing. More buckets mean less to write for a few updates.
     """
-    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(spec.ID), F.lit(buckets)).cast("int")).persist()
+    updates = updates.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")).persist()
     touched = [r.bucket for r in updates.select("bucket").distinct().collect()]
     before = updates.sparkSession.read.schema(updates.schema).parquet(path).where(F.col("bucket").isin(touched))
-    kept = before.join(updates.select(spec.ID), spec.ID, "left_anti").select(*updates.columns)
+    kept = before.join(updates.select(key), key, "left_anti").select(*updates.columns)
     write_partitions(kept.union(updates).repartition("bucket"), path, "bucket")
     updates.unpersist()
 
@@ -121,9 +133,9 @@ def to_predictions(stream: DataFrame, path: str, checkpoint: str, format: str =
     return to_batches(stream, append, path, BATCH, checkpoint, trigger)
 
 
-def to_current_scores(scores: DataFrame, path: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
-    """Keep the stream's newest row of each record id in a table that always shows one row per id."""
-    return to_batches(scores, lambda rows, _number: update_scores(rows, path), path, "bucket", checkpoint, trigger, mode="update")
+def to_current_rows(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = None, key: str = spec.ID) -> StreamingQuery:
+    """Keep the stream's newest row of each key in a table that always shows one row per key."""
+    return to_batches(stream, lambda rows, _number: update_rows(rows, path, key), path, "bucket", checkpoint, trigger, mode="update")
 
 
 def to_batches(stream: DataFrame, write: Callable[[DataFrame, int], None], path: str, by: str, checkpoint: str, trigger: str | None = None, mode: str = "append") -> StreamingQuery:

@@ -12,7 +12,7 @@ from borrowlens.plans import model_queries, stream_queries
 from borrowlens.sources.predictions import append_predictions, dedupe_predictions, read_predictions
 from borrowlens.sources.tables import scoring_messages
 from borrowlens.streaming.jobs import score_available
-from borrowlens.streaming.scoring import score_messages, update_scores
+from borrowlens.streaming.scoring import score_messages, update_rows
 from tests.conftest import table_dir
 from tests.test_scoring import GOOD, HEADER
 
@@ -46,7 +46,7 @@ def test_current_scores_are_replaced_in_place(spark, tmp_path):
     table = str(tmp_path / "scores")
 
     def update(**scores: int) -> dict[str, int]:
-        update_scores(spark.createDataFrame(list(scores.items()), "id string, n int"), table, buckets=4)
+        update_rows(spark.createDataFrame(list(scores.items()), "id string, n int"), table, buckets=4)
         return {r.id: r.n for r in spark.read.parquet(table).collect()}
 
     (tmp_path / "scores").mkdir()
