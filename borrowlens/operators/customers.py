@@ -55,15 +55,35 @@ def profiles(records: DataFrame) -> DataFrame:
     )
 
 
+def id_order() -> Column:
+    """Orders record ids as hexadecimal numbers of any length: without leading zeros, the longer one is larger."""
+    digits = F.regexp_replace(F.lower(F.col(spec.ID)), "^0x0*", "")
+    return F.struct(F.length(digits).alias("size"), digits.alias("digits"))
+
+
+def monthly_records(records: DataFrame) -> DataFrame:
+    """Each customer's latest record of each calendar month, with ``month_number`` and ``next_class``.
+
+    ``next_class`` is the customer's class in the month after, as ``class_migration`` reads it;
+    it is NULL without one, and always for December.
+    """
+    kept = records.select("customer_id", "month", spec.ID, *spec.KEPT_COLUMNS)
+    numbered = kept.withColumn("month_number", F.array_position(F.array(*map(F.lit, MONTHS)), F.col("month"))).where("month_number > 0")
+    rated = F.when(F.col("credit_score").isin(list(spec.CREDIT_SCORE_CODES)), F.struct(id_order().alias("id_order"), "credit_score"))
+    months = numbered.groupBy("customer_id", "month_number").agg(
+        F.max_by(F.struct("month", spec.ID, *spec.KEPT_COLUMNS), id_order()).alias("latest"), F.max(rated)["credit_score"].alias("class")
+    )
+    month_after = Window.partitionBy("customer_id").orderBy("month_number").rangeBetween(1, 1)
+    return months.select("customer_id", "month_number", "latest.*", F.max("class").over(month_after).alias("next_class"))
+
+
 def class_migration(records: DataFrame) -> DataFrame:
     """(from_class, to_class, n, share): moves between credit classes from one month to the next.
 
     A month's class comes from the customer's record with the highest hexadecimal id.
     """
-    digits = F.regexp_replace(F.lower(F.col(spec.ID)), "^0x0*", "")
     rated = records.where(F.col("credit_score").isin(list(spec.CREDIT_SCORE_CODES)))
-    # Without leading zeros, the longer number is the larger one.
-    latest = F.struct(F.length(digits).alias("size"), digits.alias("digits"), F.col("credit_score").alias("class"))
+    latest = F.struct(id_order().alias("id_order"), F.col("credit_score").alias("class"))
     by_month = F.array(*[F.max(F.when(F.col("month") == m, latest))["class"] for m in MONTHS])
     pairs = F.arrays_zip(F.slice("classes", 1, 11).alias("from_class"), F.slice("classes", 2, 11).alias("to_class"))
     moves = rated.groupBy("customer_id").agg(by_month.alias("classes")).select(F.inline(pairs).alias("from_class", "to_class"))

@@ -75,15 +75,20 @@ def donors(df: DataFrame, repairs: list[Repair], order: Column) -> dict[str, obj
     return {r.column: (row[f"d{i}"]["v"] if row[f"d{i}"] is not None else None) for i, r in enumerate(repairs)}
 
 
+def replace_bad(df: DataFrame, repairs: list[Repair], found: dict[str, object]) -> DataFrame:
+    """Replace bad values by their column's donor in ``found``; nothing changes where it is NULL."""
+    updates = {r.column: replace_where(r.column, r.bad, F.lit(found[r.column])) for r in repairs if found.get(r.column) is not None}
+    return df.withColumns(updates) if updates else df
+
+
 def repair(df: DataFrame, repairs: list[Repair], order: Column) -> DataFrame:
     """Replace bad values by their column's donor; nothing changes where the donor is NULL."""
-    found = donors(df, repairs, order)
-    updates = {}
-    for r in repairs:
-        d = found[r.column]
-        if d is not None:
-            updates[r.column] = replace_where(r.column, r.bad, F.lit(d))
-    return df.withColumns(updates) if updates else df
+    return replace_bad(df, repairs, donors(df, repairs, order))
+
+
+def category_repairs(ignore_nulls: bool = True, valid_donor: bool = False) -> list[Repair]:
+    """The credit preparation's repairs: occupation, then payment behaviour."""
+    return [sentinel_repair(ignore_nulls=ignore_nulls, valid_donor=valid_donor), invalid_repair(ignore_nulls=ignore_nulls, valid_donor=valid_donor)]
 
 
 def repair_categories(
@@ -98,13 +103,9 @@ def repair_categories(
     ``second_pass`` repeats the repair taking the very last row's value even when
     NULL; after the first pass it changes nothing, so preparation leaves it out.
     """
-    out = repair(
-        df,
-        [sentinel_repair(ignore_nulls=ignore_nulls, valid_donor=valid_donor), invalid_repair(ignore_nulls=ignore_nulls, valid_donor=valid_donor)],
-        order,
-    )
+    out = repair(df, category_repairs(ignore_nulls, valid_donor), order)
     if second_pass:
-        out = repair(out, [sentinel_repair(ignore_nulls=False), invalid_repair(ignore_nulls=False)], order)
+        out = repair(out, category_repairs(ignore_nulls=False), order)
     return out
 
 

@@ -114,7 +114,9 @@ def impute_mode(df: DataFrame, cols, ignore_nulls: bool = False) -> DataFrame:
 
     A column whose mode is NULL is left alone; non-NULL values never change.
     """
-    fills = mode_fill_values(df, cols, ignore_nulls)
-    return df.withColumns(
-        {c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items()}
-    )
+    return fill_values(df, mode_fill_values(df, cols, ignore_nulls))
+
+
+def fill_values(df: DataFrame, fills: dict) -> DataFrame:
+    """Fill NULLs with the given value of each column; columns that ``df`` lacks are left out."""
+    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v).cast(df.schema[c].dataType)) for c, v in fills.items() if c in df.columns})

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import spec
+from borrowlens.operators.cleaning import Cleaning, save_cleaning
 from borrowlens.operators.model import assembler, forest, load_model, save_model, score, train, training_summary, with_classes
 from borrowlens.operators.requests import model_ready, score_rows
 from borrowlens.operators.risk_bands import risk_bands
-from borrowlens.plans.prepare import prepare_job
+from borrowlens.plans.prepare import prepare_and_learn, prepare_job
 from borrowlens.plans.preparation_queries import prepare_csv_files
-from borrowlens.session import fresh_dir
+from borrowlens.session import fresh_dir, stored
 from borrowlens.sources.csv_files import read_csv_lines
 from borrowlens.sources.predictions import append_predictions, read_predictions
 from borrowlens.sources.tables import borrower_records, score_requests
@@ -36,10 +37,15 @@ def model_path(spark: SparkSession, folder: str) -> str:
     return _TRAINED[key]
 
 
-def train_job(spark: SparkSession, prepared: DataFrame, path: str) -> tuple[PipelineModel, DataFrame]:
-    """Fit the forest on every prepared row, save it (overwrite) and summarise it."""
+def train_job(spark: SparkSession, prepared: DataFrame, path: str, cleaning: Cleaning | None = None) -> tuple[PipelineModel, DataFrame]:
+    """Fit the forest on every prepared row, save it (overwrite) and summarise it.
+
+    ``cleaning`` is what the preparation learned; it is saved with the forest.
+    """
     model = train(prepared)
     save_model(model, path)
+    if cleaning:
+        save_cleaning(spark, cleaning, path)
     return model, training_summary(model, prepared)
 
 
@@ -49,9 +55,9 @@ def train_credit_model(spark: SparkSession, folder: str) -> DataFrame:
     Returns one row: num_trees, num_features, num_classes, max_depth_used,
     training_rows, training_accuracy.
     """
-    prepared = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared"), show=0)
+    prepared, cleaning = prepare_and_learn(borrower_records(spark, folder))
     path = fresh_dir(spark, "credit_forest")
-    _model, summary = train_job(spark, prepared, path)
+    _model, summary = train_job(spark, stored(prepared, "prepared"), path, cleaning)
     _TRAINED[(spark.sparkContext.applicationId, folder)] = path  # scoring jobs switch once it is complete
     return summary
 

@@ -21,10 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from borrowlens import spec
+from borrowlens.operators.cleaning import Cleaning
 from borrowlens.operators.columns import coerce_dirty_numbers, drop_columns, encode_categories, history_months
 from borrowlens.operators.outliers import remove_outliers
-from borrowlens.operators.repair import order_key, repair_categories
-from borrowlens.operators.stats import impute_mode
+from borrowlens.operators.repair import category_repairs, donors, order_key, replace_bad
+from borrowlens.operators.stats import fill_values, mode_fill_values
 from borrowlens.session import stored
 
 PREPARED_COLUMNS = spec.FEATURES + [spec.LABEL]
@@ -38,25 +39,43 @@ def prepare(
     relative_error: float = spec.QUANTILE_RELATIVE_ERROR,
     grammar: str = "positional",
     valid_donor: bool = False,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Prepared rows: the 20 features in model order and ``credit_score_numeric``.
 
     ``method="exact"`` uses exact discrete quartiles for the fences;
     ``grammar="units"`` reads credit history by unit words; ``valid_donor`` only
-    copies valid categories into bad rows. With ``keep_id`` the record id comes first.
+    copies valid categories into bad rows. With ``keep_id`` the record id comes first;
+    ``keep`` names identifying columns to carry along before it.
     """
-    df = drop_columns(raw, IDENTITY_COLUMNS)
-    df = impute_mode(df, spec.KEPT_COLUMNS)
+    return prepare_and_learn(raw, keep_id, method, relative_error, grammar, valid_donor, keep)[0]
+
+
+def prepare_and_learn(
+    raw: DataFrame,
+    keep_id: bool = False,
+    method: str = "approx",
+    relative_error: float = spec.QUANTILE_RELATIVE_ERROR,
+    grammar: str = "positional",
+    valid_donor: bool = False,
+    keep: tuple[str, ...] = (),
+) -> tuple[DataFrame, Cleaning]:
+    """The rows of ``prepare``, and the statistics that clean later records in the same way."""
+    df = drop_columns(raw, [c for c in IDENTITY_COLUMNS if c not in keep])
+    fills = mode_fill_values(df, spec.KEPT_COLUMNS)
+    df = fill_values(df, fills)
     # Stored, so that texts are read as numbers once and the fences reach the Parquet reader.
     df = stored(coerce_dirty_numbers(df), "typed_records")
     df = remove_outliers(df, spec.NUMERIC_COLUMNS, method=method, relative_error=relative_error)
-    df = repair_categories(df, order_key("age", spec.ID), valid_donor=valid_donor)
-    return encoded(df, keep_id, grammar).filter(F.col("credit_history_age_numeric").isNotNull())
+    repairs = category_repairs(valid_donor=valid_donor)
+    found = donors(df, repairs, order_key("age", spec.ID))
+    rows = encoded(replace_bad(df, repairs, found), keep_id, grammar, keep).filter(F.col("credit_history_age_numeric").isNotNull())
+    return rows, Cleaning(fills, found)
 
 
-def encoded(df: DataFrame, keep_id: bool = False, grammar: str = "positional") -> DataFrame:
+def encoded(df: DataFrame, keep_id: bool = False, grammar: str = "positional", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed records as features and label: categories as codes, credit history in months."""
-    cols = ([spec.ID] if keep_id else []) + PREPARED_COLUMNS
+    cols = [*keep, *([spec.ID] if keep_id else []), *PREPARED_COLUMNS]
     return history_months(encode_categories(df), grammar=grammar).select(*cols)
 
 

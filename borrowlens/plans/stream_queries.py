@@ -20,7 +20,9 @@ from borrowlens.session import fresh_dir
 from borrowlens.sources.messages import publish_messages
 from borrowlens.sources.predictions import read_predictions
 from borrowlens.sources.tables import (
+    BORROWER_CSV_LINES,
     BORROWER_RECORDS,
+    CSV_LINES_SCHEMA,
     MESSAGES_SCHEMA,
     PREDICTIONS_SCHEMA,
     SCORING_MESSAGES,
@@ -28,6 +30,7 @@ from borrowlens.sources.tables import (
     scoring_messages,
     table_path,
 )
+from borrowlens.streaming.intake import BorrowerStore, begin_store, load_arriving_files, read_store
 from borrowlens.streaming.jobs import (
     MessageSource,
     Sinks,
@@ -39,7 +42,7 @@ from borrowlens.streaming.jobs import (
     score_available,
     scoring_job,
 )
-from borrowlens.streaming.scoring import POSITION, corrupt_messages, decode_typed, score_messages, to_console
+from borrowlens.streaming.scoring import POSITION, corrupt_messages, decode_typed, run_until_stopped, score_messages, to_console
 
 TOPIC_FILE = f"{SCORING_MESSAGES}.parquet"
 # When the first scoring run over new arrivals started.
@@ -121,6 +124,15 @@ def hourly_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_predictions(spark, sinks.table, schema="hour timestamp, n_messages bigint, n_unreadable bigint, n_good bigint, n_standard bigint, n_poor bigint")
 
 
+def load_borrower_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored borrower export after all raw CSV intake files have arrived as a stream."""
+    store = BorrowerStore(fresh_dir(spark, "borrower_store"))
+    begin_store(borrower_records(spark, folder), store)
+    lines = spark.readStream.schema(CSV_LINES_SCHEMA).option("pathGlobFilter", f"{BORROWER_CSV_LINES}.parquet").parquet(folder)
+    run_until_stopped([load_arriving_files(lines, store)])
+    return read_store(spark, store)
+
+
 def stream_decode_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Decode the topic as a stream into typed, zero-filled rows (checkpointed)."""
     sinks = run_sinks(spark, "decoded_stream")
