@@ -16,8 +16,8 @@ PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
 #: The characters that stand for bytes in byte-level vocabularies, where they aren't the same as in Latin-1.
 BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 SPACE = chr(BYTE_CHARACTERS[ord(" ")])
-#: Memory for words, and for words without the punctuation after them, in each worker.
-WORD_BYTES = 80 << 20
+#: Memory for words in each worker.
+WORD_BYTES = 160 << 20
 
 
 def vocabulary_file(name: str, tokenizer_dir: str | None = None) -> str:
@@ -43,7 +43,7 @@ class TextEncoder:
         self._merge = self._tokenizer.model.tokenize
         self.vocabulary_size = self._tokenizer.get_vocab_size()
         self._spaces = spaces
-        self._letters = Remembered(self._encode_letters, WORD_BYTES)
+        self._id_bytes = [i.to_bytes(4, "little") for i in range(self.vocabulary_size)]
         self._words = Remembered(self._encode_spaced if spaces else self._encode_word, WORD_BYTES)
 
     def _encode_whole(self, text: str) -> bytes:
@@ -54,14 +54,18 @@ class TextEncoder:
             characters = letters.replace(" ", SPACE)
         else:
             characters = letters.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-        return b"".join([token.id.to_bytes(4, "little") for token in self._merge(characters)])
+        return b"".join([self._id_bytes[token.id] for token in self._merge(characters)])
 
     def _encode_word(self, word: str) -> bytes:
         plain = PLAIN_WORD(word)
         if not plain:
             return self._encode_whole(word)
         letters, marks = plain.groups()
-        ids = self._letters[letters if self._spaces else letters.lower()]
+        known = letters if self._spaces else letters.lower()
+        if known == word or (self._spaces and known[0] != " "):
+            ids = self._encode_letters(known)
+        else:
+            ids = self._words[known.removeprefix(" ")]
         return ids + self._marks(marks) if marks else ids
 
     @functools.lru_cache(maxsize=1000)
