@@ -1,73 +1,93 @@
 """Shards of near-equal size by histogram sort.
 
-Documents are ordered by a short hash of their text, then by id. The splitters between
-shards are found from exact counts: each pass counts the bytes between evenly spaced
-candidate boundaries and narrows down to the interval that holds the wanted boundary,
-until it is met within a tolerance. Only then are the rows exchanged, once.
+Documents are ordered by a hash of their text, then by id. The splitters between shards are
+found from exact counts: each pass counts the bytes between evenly spaced candidate
+boundaries and narrows down to the interval that holds the wanted boundary, until it is met
+within a tolerance. Boundaries are sought among texts first; only a group of copies that is
+too large by itself is divided by id. Only then are the rows exchanged, once.
 """
 
 from __future__ import annotations
 
 import functools
 import operator
-from itertools import accumulate
+from decimal import Decimal
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from borrowlens.llm.common import numbered, stored, text_or_empty
 
+TEXT_BITS = 62
 CELL_BITS = 16
 PROBES = 256
 
 
-def _splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, int | None]]:
-    """(cell, id) at which each shard but the first begins; without id it begins with the cell."""
-    cells = [tuple(r) for r in keys.groupBy("cell").agg(F.sum("size"), F.min("order_id"), F.max("order_id")).orderBy("cell").collect()]
-    ends = list(accumulate(size for _, size, _, _ in cells))
+class _Gap(NamedTuple):
+    """An interval of keys that a wanted boundary lies in, with the bytes before it and in it."""
+
+    within: int | Decimal  # the cell or text that all its rows belong to
+    low: int | Decimal
+    high: int | Decimal
+    below: int
+    size: int
+
+    def nearest(self, target: float) -> tuple[float, int | Decimal]:
+        """Distance in bytes from the nearer end to the target, and the key that a shard begins with there."""
+        return min((target - self.below, self.low), (self.below + self.size - target, self.high + 1))
+
+
+def _narrowed(keys: DataFrame, group: str, column: str, gaps: dict[int, _Gap], targets: dict[int, float], slack: float) -> dict[int, _Gap]:
+    """Narrow the gaps by ``column`` until an end is close enough to the target or one value is left."""
+    kinds = {field.name: field.dataType.simpleString() for field in keys.schema}
+    schema = f"shard int, within {kinds[group]}, low {kinds[column]}, high {kinds[column]}, step {kinds[column]}"
+    gaps = dict(gaps)
+    while open_ := {shard: gap for shard, gap in gaps.items() if gap.low < gap.high and gap.nearest(targets[shard])[0] > slack}:
+        rows = [(shard, gap.within, gap.low, gap.high, (gap.high - gap.low) // PROBES + 1) for shard, gap in open_.items()]
+        wanted = F.broadcast(keys.sparkSession.createDataFrame(rows, schema))
+        inside = keys.join(wanted, (F.col(group) == F.col("within")) & F.col(column).between(F.col("low"), F.col("high")))
+        probes = inside.groupBy("shard", F.expr(f"({column} - low) div step").alias("probe")).agg(F.min(column), F.max(column), F.sum("size"))
+        counted = probes.orderBy("shard", "probe").collect()
+        for shard, gap in open_.items():
+            below = gap.below
+            for _, _, low, high, size in (row for row in counted if row.shard == shard):
+                gaps[shard] = _Gap(gap.within, low, high, below, size)
+                below += size
+                if below >= targets[shard]:
+                    break
+    return gaps
+
+
+def _splitters(keys: DataFrame, shards: int, tolerance: float) -> list[tuple[int, Decimal | None]]:
+    """(text key, id) at which each shard but the first begins; without id it begins with the text."""
+    cells = keys.groupBy("cell").agg(F.min("text_key"), F.max("text_key"), F.sum("size")).orderBy("cell").collect()
+    total = sum(row[3] for row in cells)
     if not cells:
         return []
-    slack = tolerance * ends[-1] / shards
-    found: dict[int, tuple[int, int | None]] = {}
-    open_: dict[int, tuple[int, int, int, int]] = {}  # shard -> cell, lowest id, highest id, bytes below
-    at = 0
-    for shard in range(1, shards):
-        target = shard * ends[-1] / shards
-        while ends[at] < target:
-            at += 1
-        cell, size, low, high = cells[at]
-        if ends[at] - target <= slack:
-            found[shard] = (cell + 1, None)
-        elif target - (ends[at] - size) <= slack or low == high:
-            found[shard] = (cell, None) if target - (ends[at] - size) <= size / 2 else (cell + 1, None)
-        else:
-            open_[shard] = (cell, low, high, ends[at] - size)
-    while open_:
-        spark = keys.sparkSession
-        rows = [(shard, cell, low, high, (high - low) // PROBES + 1) for shard, (cell, low, high, _) in open_.items()]
-        wanted = F.broadcast(spark.createDataFrame(rows, "shard int, in_cell int, low decimal(20,0), high decimal(20,0), step decimal(20,0)"))
-        inside = keys.join(wanted, (F.col("cell") == F.col("in_cell")) & F.col("order_id").between(F.col("low"), F.col("high")))
-        counted = inside.groupBy("shard", F.expr("(order_id - low) div step").alias("probe")).agg(F.sum("size")).collect()
-        for shard, (cell, low, high, below) in list(open_.items()):
-            target, step = shard * ends[-1] / shards, (high - low) // PROBES + 1
-            for probe, size in sorted((p, s) for k, p, s in counted if k == shard):
-                start, stop = low + probe * step, min(high, low + (probe + 1) * step - 1)
-                if below + size >= target:
-                    break
-                below += size
-            if min(target - below, below + size - target) <= slack or start == stop:
-                found[shard] = (cell, start if target - below <= below + size - target else stop + 1)
-                del open_[shard]
-            else:
-                open_[shard] = (cell, start, stop, below)
-    return [found[shard] for shard in range(1, shards)]
+    targets = {shard: shard * total / shards for shard in range(1, shards)}
+    slack = tolerance * total / shards
+    gaps: dict[int, _Gap] = {}
+    below = 0
+    for cell, low, high, size in cells:
+        gaps |= {shard: _Gap(cell, low, high, below, size) for shard, target in targets.items() if below < target <= below + size}
+        below += size
+    gaps = _narrowed(keys, "cell", "text_key", gaps, targets, slack)
+
+    # What is still too far from both ends is one group of copies.
+    large = {shard: gap for shard, gap in gaps.items() if gap.nearest(targets[shard])[0] > slack}
+    texts = keys.where(F.col("text_key").isin(sorted({gap.low for gap in large.values()})))
+    ids = {row[0]: row[1:] for row in texts.groupBy("text_key").agg(F.min("order_id"), F.max("order_id")).collect()} if large else {}
+    copies = {shard: _Gap(gap.low, *ids[gap.low], gap.below, gap.size) for shard, gap in large.items()}
+    copies = _narrowed(keys, "text_key", "order_id", copies, targets, slack)
+    return [(copies[s].within, copies[s].nearest(targets[s])[1]) if s in copies else (gaps[s].nearest(targets[s])[1], None) for s in targets]
 
 
-def _from(splitter: tuple[int, int | None]) -> Column:
-    cell, order_id = splitter
+def _from(splitter: tuple[int, Decimal | None]) -> Column:
+    text_key, order_id = splitter
     if order_id is None:
-        return F.col("cell") >= cell
-    return (F.col("cell") > cell) | ((F.col("cell") == cell) & (F.col("order_id") >= F.lit(order_id)))
+        return F.col("text_key") >= text_key
+    return (F.col("text_key") > text_key) | ((F.col("text_key") == text_key) & (F.col("order_id") >= F.lit(order_id)))
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.002) -> DataFrame:
@@ -87,11 +107,11 @@ def shard_documents(docs: DataFrame, shards: int = 16, tolerance: float = 0.002)
             F.col("doc_id").cast("long").alias("doc_id"),
             (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
             F.crc32(text.cast("binary")).alias("text_crc32"),
-            F.shiftrightunsigned(F.xxhash64(text), 64 - CELL_BITS).cast("int").alias("cell"),
+            F.shiftrightunsigned(F.xxhash64(text), 64 - TEXT_BITS).alias("text_key"),
             F.coalesce(F.col("doc_id").cast("long"), F.lit(0)).cast("decimal(20,0)").alias("order_id"),
-        ),
+        ).withColumn("cell", F.shiftright("text_key", TEXT_BITS - CELL_BITS)),
         "shard-keys",
     )
     begun = [_from(s).cast("int") for s in _splitters(keys, shards, tolerance)]
     placed = keys.withColumn("shard", functools.reduce(operator.add, begun, F.lit(0)))
-    return numbered(placed, ["shard"], ["cell", "order_id"], "slot", "shards").select("doc_id", "size", "text_crc32", "shard", "slot")
+    return numbered(placed, ["shard"], ["text_key", "order_id"], "slot", "shards").select("doc_id", "size", "text_crc32", "shard", "slot")
