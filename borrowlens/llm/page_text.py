@@ -1,8 +1,9 @@
 """Main text of web pages, from templates deduced over the pages of each host.
 
 A page is read as elements with blocks of text. Its tokens are the elements and the word
-windows of each block, told apart by path and attributes. A token's occurrence vector is its
-count on each page of a sample of the host.
+windows of each block, told apart by path and attributes. A host's pages are compared in groups,
+and what recurs is counted over all groups. A token's occurrence vector is its count on each page
+of a group.
 
 1. Tokens with the same vector form a class. A class is valid if it recurs on most pages
    that have its elements; what changes its order from page to page is taken out of it.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 import functools
 import html
+import itertools
 import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
@@ -29,7 +31,7 @@ from collections.abc import Iterator
 from hashlib import blake2b
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from borrowlens.llm.common import slices, stored
@@ -62,8 +64,8 @@ ARTICLE = frozenset(("article", "main"))
 #: Elements that hold a paragraph, a heading or an entry of a list or table.
 TEXT_BLOCKS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 
-#: About so many pages of a host are compared; smaller hosts are compared whole.
-SAMPLE = 200
+#: About so many pages of a host are compared with each other at a time; smaller hosts are compared whole.
+GROUP_PAGES = 200
 #: A template needs so many distinct pages.
 LEAST_PAGES = 3
 #: Words in a token; a shorter run is one token.
@@ -198,36 +200,45 @@ def _in_order(places: list[int]) -> set[int]:
     return found
 
 
-def deduce_template(pages: list[str]) -> Template | None:
-    """The template of a host's pages, or None if there are too few distinct ones."""
+def count_tokens(pages: list[str], alone: bool = False) -> Iterator[tuple[str, str, int, int]]:
+    """(element, window, pages, fixed): how many distinct ones of some pages hold a token, and as a fixed part.
+
+    There is a row without a window for each element, and one for each window on more than a
+    third of the pages with its element. With ``alone``, no other pages will be counted, and
+    windows that don't recur here are left out. Too few distinct pages give no rows.
+    """
     distinct: list[Page] = []
-    articles: list[set[str]] = []
+    sizes: list[int] = []
+    articles: defaultdict[str, list[int]] = defaultdict(list)  # those with a window
     for page in map(Page, pages):
         own = {window for words in page.article() for window in _windows(words)}
-        if own and not any(2 * len(own & other) >= min(len(own), len(other)) for other in articles):
-            articles.append(own)
+        shared = Counter(itertools.chain.from_iterable(map(articles.__getitem__, own & articles.keys())))
+        if own and not any(2 * n >= min(len(own), sizes[other]) for other, n in shared.items()):
+            for window in own:
+                articles[window].append(len(distinct))
+            sizes.append(len(own))
             distinct.append(page)
     if len(distinct) < LEAST_PAGES:
-        return None
+        return
 
-    having: Counter[str] = Counter()
+    listed = [page.tokens() for page in distinct]
+    held = Counter(itertools.chain.from_iterable(map(set, listed)))
+    having = lambda token: held[token[0], ""] if token[1] else len(distinct)
+    recurring = {token for token, n in held.items() if n >= LEAST_PAGES and 2 * n > having(token)}
     vectors: defaultdict[tuple[str, str], list[tuple[int, int]]] = defaultdict(list)
     places: list[dict[tuple[str, str], int]] = []
-    for n, page in enumerate(distinct):
-        tokens = page.tokens()
-        having.update(set(page.keys))
-        places.append({token: place for place, token in reversed(list(enumerate(tokens)))})
-        for token, count in Counter(tokens).items():
+    for n, tokens in enumerate(listed):
+        found = [(token, place) for place, token in enumerate(tokens) if token in recurring]
+        places.append(dict(reversed(found)))
+        for token, count in Counter(token for token, _ in found).items():
             vectors[token].append((n, count))
     classes: defaultdict[tuple[tuple[int, int], ...], list[tuple[str, str]]] = defaultdict(list)
     for token, vector in vectors.items():
-        recurs = 2 * len(vector) > (having[token[0]] if token[1] else len(distinct))
-        if recurs and len(vector) >= LEAST_PAGES:
-            classes[tuple(vector)].append(token)
+        classes[tuple(vector)].append(token)
 
     frame: list[tuple[str, str]] = []
     frame_pages: set[int] = set()
-    template: defaultdict[str, set[str]] = defaultdict(set)
+    moving = set(recurring)
     for vector, members in sorted(classes.items(), key=lambda c: (-len(c[1]), c[0])):
         members.sort(key=places[vector[0][0]].__getitem__)
         for n, _ in vector[1:]:
@@ -239,9 +250,21 @@ def deduce_template(pages: list[str]) -> Template | None:
             slots = [[places[n][token] for token in frame] for n, _ in vector if n in frame_pages]
             common = [places[n] for n, _ in vector if n in frame_pages]
             members = [token for token in members if len({bisect_left(slot, place[token]) for slot, place in zip(slots, common)}) <= 1]
-        for key, window in members:
+        moving.difference_update(members)
+    for token, n in held.items():
+        if not token[1] or (n >= LEAST_PAGES and token in recurring) or (not alone and 3 * n > having(token)):
+            yield *token, n, 0 if token in moving else n
+
+
+def deduce_template(pages: list[str]) -> Template | None:
+    """The template of a few pages, or None if there are too few distinct ones."""
+    counts = list(count_tokens(pages, alone=True))
+    having = {key: n for key, window, n, _ in counts if not window}
+    template: defaultdict[str, set[str]] = defaultdict(set)
+    for key, window, _, fixed in counts:
+        if fixed >= LEAST_PAGES and 2 * fixed > having[key if window else ""]:
             template[key].update([window] if window else [])
-    return {key: frozenset(windows) for key, windows in template.items()}
+    return {key: frozenset(windows) for key, windows in template.items()} or None
 
 
 def article_text(page: str, template: Template | None = None) -> str:
@@ -249,10 +272,6 @@ def article_text(page: str, template: Template | None = None) -> str:
     return " ".join(word for words in Page(page).article(template) for word in words)
 
 
-def _written(template: Template | None) -> str | None:
-    return None if template is None else "\n".join("\t".join((key, *sorted(windows))) for key, windows in sorted(template.items()))
-
-
 @functools.lru_cache(256)
 def _read(template: str | None) -> Template | None:
     if template is None:
@@ -261,21 +280,36 @@ def _read(template: str | None) -> Template | None:
 
 
 def host_templates(pages: DataFrame) -> DataFrame:
-    """(host, template): each host's template as text, null for hosts with too few distinct pages.
+    """(host, template): each host's template as text; hosts with too few distinct pages have none.
 
-    ``pages`` has page_id, url, host and html. The sample is picked by a hash of id and URL,
-    so a host's number of pages doesn't change what one task has to hold.
+    ``pages`` has host and html. All pages count. They are dealt into groups by a hash of
+    their html, so that a large host spreads over many tasks and equal pages meet. What the
+    groups count is added up for each host.
     """
-    keyed = pages.withColumn("pick", F.xxhash64("page_id", "url"))
-    hosts = stored(pages.groupBy("host").agg(F.count(F.lit(1)).alias("n_pages")), "page-hosts")
-    picked = F.pmod("pick", F.lit(1 << 31)) / F.lit(1 << 31) < F.lit(SAMPLE) / F.col("n_pages")
-    sample = keyed.join(hosts, "host").where((F.col("n_pages") <= SAMPLE) | picked).select("host", "pick", "html").dropDuplicates(["host", "pick"])
+    keyed = pages.select("host", "html", F.xxhash64("html").alias("copy"))
+    hosts = stored(pages.groupBy("host").agg(F.ceil(F.count(F.lit(1)) / GROUP_PAGES).alias("groups")), "page-hosts")
+    dealt = keyed.join(hosts, "host").withColumn("group", F.pmod("copy", "groups")).repartition("host", "group")
 
     def run(group: pa.Table) -> pa.Table:
-        template = deduce_template(group.sort_by("pick").column("html").to_pylist())
-        return pa.table({"host": group.column("host")[:1], "template": pa.array([_written(template)], pa.string())})
-
-    return stored(sample.groupBy("host").applyInArrow(run, "host string, template string"), "page-templates")
+        rows = list(count_tokens(group.sort_by("copy").column("html").to_pylist(), alone=group.column("groups")[0].as_py() == 1))
+        columns = zip(*rows) if rows else [[]] * 4
+        types = (pa.string(), pa.string(), pa.int64(), pa.int64())
+        host = pa.array([group.column("host")[0].as_py()] * len(rows), pa.string())
+        return pa.table([host, *(pa.array(c, t) for c, t in zip(columns, types))], ["host", "element", "words", "pages", "fixed"])
+
+    distinct = dealt.dropDuplicates(["host", "group", "copy"])
+    counted = distinct.groupBy("host", "group").applyInArrow(run, "host string, element string, words string, pages long, fixed long")
+    counts = stored(counted, "page-tokens")
+
+    # The page itself is the element without a name.
+    totals = counts.where("element = '' AND words = ''").groupBy("host").agg(F.sum("pages").alias("host_pages"))
+    tokens = counts.groupBy("host", "element", "words").agg(F.sum("pages").alias("pages"), F.sum("fixed").alias("fixed")).join(totals, "host")
+    having = F.max(F.when(F.col("words") == "", F.col("pages"))).over(Window.partitionBy("host", "element"))
+    tokens = tokens.withColumn("having", F.when(F.col("words") == "", F.col("host_pages")).otherwise(having))
+    fixed = tokens.where((F.col("fixed") >= LEAST_PAGES) & (2 * F.col("fixed") > F.col("having")))
+    lines = fixed.groupBy("host", "element").agg(F.array_sort(F.collect_list(F.nullif("words", F.lit("")))).alias("words"))
+    line = F.concat_ws("\t", "element", "words")
+    return stored(lines.groupBy("host").agg(F.concat_ws("\n", F.array_sort(F.collect_list(line))).alias("template")), "page-templates")
 
 
 def extract_articles(pages: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def test_what_recurs_on_a_host_is_left_out(spark):
     assert texts(spark, pages) == [story(i) for i in range(100)]
 
 
+def test_what_few_pages_of_a_large_host_share_is_left_out(spark):
+    offer = "<div class='offer'>Three months for the price of one</div>"
+    pages = [f"<body>{offer if i % 120 == 7 else ''}<div class='x7'><p>{story(i, 20)}</p></div></body>" for i in range(600)]
+    assert texts(spark, pages) == [story(i, 20) for i in range(600)]
+
+
 def test_copies_of_one_article_count_once(spark):
     pages = [f"<body><div>{story(1000 + i, 5)}</div><div class='x7'><p>{story(0 if i < 30 else i)}</p></div></body>" for i in range(40)]
     assert texts(spark, pages) == [f"{story(1000 + i, 5)} {story(0 if i < 30 else i)}" for i in range(40)]
