@@ -3,7 +3,7 @@
 Merging pair by pair looks at a text again for each merge. This encoder goes through it
 once, from left to right:
 
-1. An Aho-Corasick automaton over the pieces finds the longest piece at each position.
+1. The longest piece is looked up at each position that is reached.
 2. That piece is taken if merging it and the piece before it anew would leave both as they
    are. Merges are taken back from the end for this, the latest first; if the pieces that
    touch the boundary could ever have merged earlier, the two don't go together.
@@ -32,6 +32,10 @@ from borrowlens.llm.common import Remembered, slices, text_or_empty
 MODEL_FILE = "piece_bpe_32k.model"
 #: Stands for a space in pieces.
 SPACE = "▁"
+#: Letters of most texts in Latin script.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: What else stands between spaces.
+MARKS = f"^{LETTERS}{SPACE}"
 
 
 class PieceEncoder:
@@ -43,7 +47,6 @@ class PieceEncoder:
     """
 
     def __init__(self, path: str):
-        import ahocorasick
         from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
         self._library = SentencePieceProcessor(model_file=path)
@@ -78,15 +81,17 @@ class PieceEncoder:
                     self._order[piece] = order
                     break
         self._shorter = {piece: next((piece[:n] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self._order), None) for piece in self._order}
-        self._automaton = ahocorasick.Automaton()
+        #: Length of the longest piece that starts with the same four letters.
+        self._reach: dict[str, int] = {}
         for piece in self._order:
-            self._automaton.add_word(piece, piece)
-        self._automaton.make_automaton()
+            self._reach[piece[:4]] = max(self._reach.get(piece[:4], 3), len(piece))
         self._pairs = Remembered(lambda pair: self.go_together(*pair))
         self._words = Remembered(self._encode_word)
-        # No piece holds a space after another letter, so words merge on their own.
-        apart = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
-        self._cut = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+" if apart else "(?s).+").findall
+        # No piece holds a space after another letter, so words merge on their own. Neither do
+        # letters merge with the marks around them, if no piece holds both.
+        within = lambda pattern: any(map(re.compile(pattern).search, self._ids))
+        word = f"[^{SPACE}]+" if within(f"[{LETTERS}][{MARKS}]|[{MARKS}][{LETTERS}]") else f"(?:[{LETTERS}]+|[{MARKS}]+)"
+        self._cut = re.compile("(?s).+" if within(f"[^{SPACE}]{SPACE}") else f"{SPACE}*{word}|{SPACE}+").findall
         self._merges_last = re.compile("|".join(map(re.escape, self._last)) or "(?!)").search
 
     def go_together(self, left: str, right: str) -> bool:
@@ -108,23 +113,30 @@ class PieceEncoder:
             else:
                 before_right, right = last_right, self._halves[right][0]
 
+    def _longest_at(self, word: str, at: int) -> str:
+        """The longest piece at a position before the word's end."""
+        piece = word[at : at + self._reach.get(word[at : at + 4], 3)]
+        while piece not in self._order:
+            piece = piece[:-1]
+        return piece
+
     def _pieces(self, word: str) -> list[str]:
         """The pieces of a word, all of whose letters occur in pieces."""
         if word in self._order:
             return [word]
-        longest = [""] * (len(word) + 1)
-        for end, piece in self._automaton.iter(word):
-            longest[end + 1 - len(piece)] = piece
-        failed = bytearray(len(word) + 1)
+        pairs, shorter, size = self._pairs, self._shorter, len(word)
+        failed = bytearray(size + 1)
         taken: list[str] = []
-        at, piece = 0, longest[0]
-        while at < len(word):
-            while piece and (failed[at + len(piece)] or (taken and not self._pairs[taken[-1], piece])):
-                piece = self._shorter[piece]
+        at, piece = 0, self._longest_at(word, 0)
+        while True:
+            while piece and (failed[at + len(piece)] or (taken and not pairs[taken[-1], piece])):
+                piece = shorter[piece]
             if piece:
                 taken.append(piece)
                 at += len(piece)
-                piece = longest[at]
+                if at == size:
+                    break
+                piece = self._longest_at(word, at)
             else:
                 failed[at] = 1
                 piece = taken.pop()
@@ -196,7 +208,8 @@ def decode_ids(encoded: DataFrame, path: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = piece_encoder(path).decode
         for part in slices(batches):
-            texts = [decode(ids) for ids in part.column(1).to_pylist()]
+            ids, ends = part.column(1).values.to_numpy(), part.column(1).offsets.to_numpy()
+            texts = [decode(ids[start:end].tolist()) for start, end in itertools.pairwise(ends)]
             yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "token_ids", "decoded"])
 
     return encoded.select("doc_id", "token_ids").mapInArrow(run, "doc_id long, token_ids array<int>, decoded string")
