@@ -10,7 +10,7 @@ reports hold plain arrays.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -48,6 +48,17 @@ def train(df: DataFrame, features=spec.FEATURES, label: str = spec.LABEL, seed:
     return Pipeline(stages=[assembler(features), forest(label, seed, **params)]).fit(with_classes(df, label))
 
 
+def alike_together(df: DataFrame, features=spec.FEATURES, label: str = spec.LABEL, depth: int = 10) -> DataFrame:
+    """The same rows, ordered within each partition by the leaf that they reach in one decision tree.
+
+    Neighbours then take much the same way through every tree of a forest. Large forests
+    are fitted faster on such rows, as the nodes in use stay in the processor's cache.
+    """
+    tree = DecisionTreeClassifier(featuresCol=VECTOR, labelCol=label, maxDepth=depth, leafCol="leaf", seed=spec.FOREST_SEED)
+    placed = Pipeline(stages=[assembler(features), tree]).fit(with_classes(df, label)).transform(df)
+    return placed.sortWithinPartitions("leaf").select(*df.columns)
+
+
 def save_model(model: PipelineModel, path: str) -> str:
     """Save the pipeline (feature order included), replacing what is there."""
     model.write().overwrite().save(path)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from borrowlens import spec
 from borrowlens.operators.cleaning import Cleaning, save_cleaning
-from borrowlens.operators.model import assembler, forest, load_model, save_model, score, train, training_summary, with_classes
+from borrowlens.operators.model import alike_together, assembler, forest, load_model, save_model, score, train, training_summary, with_classes
 from borrowlens.operators.requests import model_ready, score_rows
 from borrowlens.operators.risk_bands import risk_bands
 from borrowlens.plans.prepare import prepare_and_learn, prepare_job
@@ -136,8 +136,10 @@ def tune_credit_forest(spark: SparkSession, folder: str) -> DataFrame:
     The chosen forest is saved in a folder of its own; scoring jobs keep their model.
     """
     rows = prepare_job(spark, borrower_records(spark, folder), fresh_dir(spark, "prepared_with_ids"), keep_id=True, show=0)
+    rows = stored(alike_together(rows), "tuning_rows")
     rows = with_classes(rows.withColumn("fold", F.coalesce(id_remainder(TUNING_FOLDS), F.lit(0))))
-    classifier = forest()
+    # Each row's node is remembered from level to level: the same forests, without a walk from the root each time.
+    classifier = forest(cacheNodeIds=True, checkpointInterval=-1)
     grid = ParamGridBuilder().addGrid(classifier.numTrees, [20, 50]).addGrid(classifier.maxDepth, [5, 10]).build()
     # The validator keeps the first of equally good settings.
     grid.sort(key=lambda setting: (setting[classifier.numTrees], setting[classifier.maxDepth]))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from borrowlens.operators import quantiles
+from borrowlens.operators.model import alike_together, train
 from borrowlens.operators.outliers import remove_outliers
 from borrowlens.operators.quantiles import exact_quartiles, exact_rank_values, fences
 from borrowlens.operators.repair import invalid_repair, order_key, repair, sentinel_repair
@@ -196,3 +197,17 @@ def test_preparation_of_an_empty_export(spark, tmp_path):
     empty = spark.createDataFrame([], spec.RAW_SCHEMA)
     out = prepare_job(spark, empty, str(tmp_path / "prepared"), show=0)
     assert out.columns == PREPARED_COLUMNS and out.count() == 0
+
+
+def test_rows_alike_are_placed_together(spark):
+    rows = spark.range(0, 400, 1, 2).selectExpr("id", "double(id % 4) AS x", "double(id % 3) AS y", "int(id % 4) AS label")
+    placed = alike_together(rows, ["x", "y"], "label")
+    assert placed.schema == rows.schema and sorted(placed.collect()) == sorted(rows.collect())
+    for part in placed.rdd.map(lambda r: r.label).glom().collect():
+        assert len(part) == 200 and sum(a != b for a, b in zip(part, part[1:])) == 3
+
+
+def test_remembered_nodes_give_the_same_forest(spark):
+    rows = spark.range(0, 600, 1, 2).selectExpr("double(id % 17) AS x", "double(id % 23) AS y", "int(id % 17 + id % 23 > 20) AS label")
+    plain, remembered = (train(rows, ["x", "y"], "label", **options).stages[-1] for options in ({}, {"cacheNodeIds": True}))
+    assert [t.toDebugString.split("\n", 1)[1] for t in plain.trees] == [t.toDebugString.split("\n", 1)[1] for t in remembered.trees]
